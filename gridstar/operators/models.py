@@ -62,9 +62,11 @@ def prop_over_model(
 
     ``labelled`` holds props-versus-results rows without pushes, joined to
     the rolling form of the matched fact row.  Training and scoring run as
-    Spark ML stages, distributed over the rows.
+    Spark ML stages, distributed over the rows.  The feature table is
+    checkpointed first, so the optimizer's passes read materialised rows
+    instead of recomputing the joins behind them.
     """
-    rows = prop_features(labelled).withColumn("label", (F.col("result") == "over").cast("double"))
+    rows = prop_features(labelled).withColumn("label", (F.col("result") == "over").cast("double")).checkpoint()
     indexer = StringIndexer(inputCol="market", outputCol="market_ix", handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["market_ix"], outputCols=["market_vec"], handleInvalid="keep")
     nums = VectorAssembler(
@@ -149,7 +151,7 @@ def player_yards_projection(
             "f_has_form": F.col("form_target").isNotNull().cast("double"),
             "f_log_priors": F.log1p(F.col("prior_all").cast("double")),
         }
-    )
+    ).checkpoint()
     slot = StringIndexer(inputCol="time_slot", outputCol="slot_ix", handleInvalid="keep")
     pos = StringIndexer(inputCol="position", outputCol="pos_ix", handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["slot_ix", "pos_ix"], outputCols=["slot_vec", "pos_vec"], handleInvalid="keep")
