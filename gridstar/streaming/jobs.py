@@ -53,6 +53,11 @@ def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str, name: str)
     query.awaitTermination()
 
 
+def stream_identity(kind: str, checkpoint: str) -> str:
+    """Name under which a stream's commits are recorded; batch ids restart with a new checkpoint."""
+    return f"{kind}@{checkpoint.rstrip('/')}"
+
+
 def once_per_batch(table: StoredTable, stream: str, batch_id: int) -> bool:
     """True when ``batch_id`` is new for ``table`` (a replayed batch returns False)."""
     return table.last_batch(stream) < batch_id
@@ -71,7 +76,7 @@ def stream_game_lines(spark: SparkSession, landing: str, schedule: DataFrame, st
                       pattern: str = "game_lines.parquet", max_files: int | None = None,
                       books: Sequence[str] | None = lines_op.DEFAULT_BOOKS) -> StoredTable:
     """Load new line snapshots: per key the first landed row (smallest ``src_seq``); null keys set aside."""
-    name = "game_lines"
+    name = stream_identity("game_lines", checkpoint)
     table = game_lines_table(spark, store)
     quarantine = StoredTable(spark, f"{store}/_quarantine/{tables.LINES_TABLE}", LINES_WITH_SEQ, None)
     games = broadcast_if_small(schedule_op.distinct_games(schedule))
@@ -87,7 +92,7 @@ def stream_game_lines(spark: SparkSession, landing: str, schedule: DataFrame, st
             rows = pick_per_key(typed.where(~null_key), LINES_KEY, ["src_seq"], largest=False)
             table.append(null_safe_anti(rows, table.read(), LINES_KEY), name, batch_id)
 
-    run_until_caught_up(file_stream(spark, landing, pattern, schemas.LINES, max_files), batch, checkpoint, name)
+    run_until_caught_up(file_stream(spark, landing, pattern, schemas.LINES, max_files), batch, checkpoint, "game_lines")
     return table
 
 
@@ -112,7 +117,7 @@ def stream_latest_lines(spark: SparkSession, landing: str, schedule: DataFrame,
                         pattern: str = "game_lines.parquet", max_files: int | None = None,
                         books: Sequence[str] | None = lines_op.DEFAULT_BOOKS) -> StoredTable:
     """Board of each book's newest line per game; an older snapshot arriving late never replaces a newer one."""
-    name = "latest_lines"
+    name = stream_identity("latest_lines", checkpoint)
     board = StoredTable(spark, f"{store}/line_board", BOARD, "season")
     games = broadcast_if_small(schedule_op.distinct_games(schedule))
 
@@ -129,7 +134,8 @@ def stream_latest_lines(spark: SparkSession, landing: str, schedule: DataFrame,
                                 name, batch_id)
         newest.unpersist()
 
-    run_until_caught_up(file_stream(spark, landing, pattern, schemas.LINES, max_files), batch, checkpoint, name)
+    run_until_caught_up(file_stream(spark, landing, pattern, schemas.LINES, max_files), batch, checkpoint,
+                        "latest_lines")
     return board
 
 
@@ -193,7 +199,7 @@ def stream_player_fact(spark: SparkSession, landing: str, schedule: DataFrame, r
     Each batch aggregates its own lines (map-side combined), then only the
     seasons it touched are rewritten with the merged accumulators.
     """
-    name = "player_fact"
+    name = stream_identity("player_fact", checkpoint)
     acc = StoredTable(spark, f"{store}/fact_accumulators", ACCUMULATORS, "season")
     games = schedule_op.schedule_to_team_games(schedule)
     lookup = identity_op.player_id_resolver(rosters).persist()
@@ -216,7 +222,8 @@ def stream_player_fact(spark: SparkSession, landing: str, schedule: DataFrame, r
             acc.replace_parts(merged, touched, name, batch_id)
         part.unpersist()
 
-    run_until_caught_up(file_stream(spark, landing, pattern, schemas.WEEKLY, max_files), batch, checkpoint, name)
+    run_until_caught_up(file_stream(spark, landing, pattern, schemas.WEEKLY, max_files), batch, checkpoint,
+                        "player_fact")
     return acc
 
 
@@ -226,7 +233,7 @@ def stream_player_fact(spark: SparkSession, landing: str, schedule: DataFrame, r
 def stream_prop_lines(spark: SparkSession, landing: str, matched: DataFrame, store: str, checkpoint: str,
                       pattern: str = "odds_payloads.parquet", max_files: int | None = None) -> StoredTable:
     """Insert prop lines of newly landed odds documents where their key is new; bad documents are set aside."""
-    name = "prop_lines"
+    name = stream_identity("prop_lines", checkpoint)
     star = tables.StarSchema(spark, store)
     props = star.table(tables.PROPS_TABLE)
     bad_docs = StoredTable(
@@ -249,7 +256,7 @@ def stream_prop_lines(spark: SparkSession, landing: str, matched: DataFrame, sto
             tables.load_props(star, lines, stream=name, batch_id=batch_id)
 
     run_until_caught_up(file_stream(spark, landing, pattern, schemas.ODDS_PAYLOADS, max_files), batch, checkpoint,
-                        name)
+                        "prop_lines")
     return props
 
 
