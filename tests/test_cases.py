@@ -104,7 +104,8 @@ def test_resolver_picks_most_frequent_then_smallest(spark):
     assert identity_op.player_id_resolver(ids("b", "a", "b", "a", "c")).first().player_id == "a"
 
 
-def test_three_id_tiers(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["shuffle", "broadcast"])
+def test_three_id_tiers(spark, broadcast_rows):
     rows = [(1, 1, 2024, 1, "KC", "LV", " 00-1 ", "Pat Doe", "QB"), (2, 1, 2024, 1, "KC", "LV", "nan", " PAT DOE ", "QB"),
             (3, 1, 2024, 1, "KC", "LV", "nan", "Z. Nobody", "QB"), (4, 1, 2024, 1, "KC", "LV", None, None, "QB")]
     attached = spark.createDataFrame(rows, "src_seq long, game_src_seq long, season int, week int, team string, "
@@ -113,7 +114,7 @@ def test_three_id_tiers(spark):
                                     "src_seq long, player_id string, player_name string, team string, "
                                     "position string, season int")
     got = {r.src_seq: (r.player_id, r.tier) for r in
-           identity_op.resolve_player_ids(attached, identity_op.player_id_resolver(rosters)).collect()}
+           identity_op.resolve_player_ids(attached, identity_op.player_id_resolver(rosters), broadcast_rows).collect()}
     assert got[1] == (" 00-1 ", "own")
     assert got[2] == ("00-9", "roster")
     assert got[3] == ("legacy_05837c15464ecc16", "legacy")
