@@ -94,16 +94,22 @@ class StoredTable:
             raise
 
     def current(self) -> Version:
-        """The newest committed version (a handful of manifest rows)."""
-        m = self._manifest()
-        top = m.agg(F.max("version").alias("v")).first()["v"]
-        if top is None:
+        """The newest committed version: one small job over the manifest, newest version only."""
+        newest = (
+            self._manifest()
+            .groupBy("version")
+            .agg(F.collect_list(F.struct("part", "write_id", "schema_json")).alias("rows"))
+            .orderBy(F.desc("version"))
+            .limit(1)
+            .collect()
+        )
+        if not newest:
             return Version(0, [], None)
-        rows = m.where(F.col("version") == top).collect()
+        rows = newest[0]["rows"]
         schema_json = next((r["schema_json"] for r in rows if r["schema_json"]), None)
         schema = T.StructType.fromJson(json.loads(schema_json)) if schema_json else None
         entries = [(r["part"], r["write_id"]) for r in rows if r["write_id"] is not None]
-        return Version(int(top), entries, schema)
+        return Version(int(newest[0]["version"]), entries, schema)
 
     def last_batch(self, stream: str) -> int:
         """Greatest stream batch id committed to this table, -1 if none."""
