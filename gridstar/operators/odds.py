@@ -12,8 +12,8 @@ from gridstar import schemas
 from gridstar.functions.columns import game_id, kickoff, parse_commence, round_price, strip, utc_date
 from gridstar.operators.common import broadcast_if_small, pick_per_key
 
-# Fixed lower-case team names and the codes they stand for (the 32 teams of the
-# odds API's league, with former names and city-only forms); a feed name wins over these.
+# Fixed lower-case team names and the codes they stand for: 32 teams of the league the odds
+# feed covered, with former names and city-only forms.  A name from the team feed wins over these.
 FIXED_TEAM_ALIASES = {
     "arizona cardinals": "ARI", "atlanta falcons": "ATL", "baltimore ravens": "BAL", "buffalo bills": "BUF",
     "carolina panthers": "CAR", "chicago bears": "CHI", "cincinnati bengals": "CIN", "cleveland browns": "CLE",

@@ -10,7 +10,9 @@ from gridstar.operators import clusters as clusters_op
 from gridstar.operators import identity as identity_op
 from gridstar.operators import models as models_op
 from gridstar.operators import props as props_op
+from gridstar.operators import quality as quality_op
 from gridstar.plans import facts as facts_plan
+from gridstar.plans import lines as lines_plan
 from gridstar.plans import props as props_plan
 from gridstar.sources import feeds
 
@@ -97,3 +99,20 @@ def player_yards_projection(spark: SparkSession, root: str) -> DataFrame:
     """Projected yardage of every 2025-2026 fact row, learned from earlier seasons."""
     out, _ = models_op.player_yards_projection(_fact(spark, root))
     return out
+
+
+def stale_player_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Players whose stored team (first roster row) differs from the team on their latest stat line."""
+    return quality_op.stale_player_teams(
+        facts_plan.latest_player_snapshot(spark, root), facts_plan.roster_snapshot_first(spark, root)
+    ).select("player_id", "player_name", "roster_team", "latest_team")
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stat lines, game lines and odds documents that cannot be stored, counted per feed, reason and season."""
+    documents = props_plan.parse_odds_payloads_quarantine(spark, root).join(
+        props_plan.matched_events(spark, root).select("event_id", "season"), "event_id", "left"
+    )
+    return quality_op.quarantine_summary(
+        facts_plan.validate_weekly(spark, root), lines_plan.validate_lines(spark, root), documents
+    )

@@ -201,3 +201,23 @@ SELECT
     (SELECT count(DISTINCT season) FROM fact) AS seasons,
     (SELECT count(DISTINCT team) FROM fact) AS teams
 """
+
+STALE_PLAYER_TEAMS_SQL = f"""
+WITH {resolved_cte()},
+latest AS (
+    SELECT player_id, coalesce(player_name, 'Unknown') AS player_name, team AS latest_team FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY player_id ORDER BY season DESC, week DESC, src_seq DESC, game_src_seq DESC) AS rn
+        FROM resolved
+    ) WHERE rn = 1
+),
+first_roster AS (
+    SELECT player_id, team AS roster_team FROM (
+        SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY src_seq) AS rn
+        FROM rosters WHERE player_id IS NOT NULL AND player_name IS NOT NULL AND team IS NOT NULL
+    ) WHERE rn = 1
+)
+SELECT l.player_id, l.player_name, f.roster_team, l.latest_team
+FROM latest l JOIN first_roster f ON l.player_id = f.player_id
+WHERE f.roster_team IS DISTINCT FROM l.latest_team
+"""

@@ -116,9 +116,10 @@ class StoredTable:
         got = self._manifest().where(F.col("stream") == stream).agg(F.max("batch_id").alias("b")).first()["b"]
         return -1 if got is None else int(got)
 
-    def _commit(self, entries: Iterable[tuple[int | None, str]], schema: T.StructType,
+    def _commit(self, base: Version, entries: Iterable[tuple[int | None, str]], schema: T.StructType,
                 stream: str | None = None, batch_id: int | None = None) -> None:
-        version = self.current().number + 1
+        """Append the version after ``base`` listing ``entries``; a single writer is assumed."""
+        version = base.number + 1
         entries = sorted(set(entries), key=lambda e: (e[0] is None, e[0] or 0, e[1]))
         schema_json = schema.json()
         rows = [(version, p, w, schema_json, stream, batch_id) for p, w in entries] or [
@@ -181,27 +182,31 @@ class StoredTable:
 
     def create(self) -> None:
         """Create the table empty if it has no committed version."""
-        if self.current().number == 0:
-            self._commit([], self.schema)
+        v = self.current()
+        if v.number == 0:
+            self._commit(v, [], self.schema)
 
     def overwrite(self, df: DataFrame, stream: str | None = None, batch_id: int | None = None) -> None:
         """Make ``df`` the whole table."""
-        schema = self.stored_schema()
-        self._commit(self._write(df, schema), schema, stream, batch_id)
+        v = self.current()
+        schema = v.schema or self.schema
+        self._commit(v, self._write(df, schema), schema, stream, batch_id)
 
     def replace_parts(self, df: DataFrame, parts: Sequence[int], stream: str | None = None,
                       batch_id: int | None = None) -> None:
         """Replace the given partition values with ``df``'s rows; values left without rows disappear."""
         chosen = {int(p) for p in parts}
-        schema = self.stored_schema()
-        kept = [e for e in self.current().entries if e[0] not in chosen]
+        v = self.current()
+        schema = v.schema or self.schema
+        kept = [e for e in v.entries if e[0] not in chosen]
         new = self._write(df.where(F.col(self.part).isin(sorted(chosen))), schema) if chosen else []
-        self._commit(kept + new, schema, stream, batch_id)
+        self._commit(v, kept + new, schema, stream, batch_id)
 
     def append(self, df: DataFrame, stream: str | None = None, batch_id: int | None = None) -> None:
         """Add ``df``'s rows as new folders; stored folders are untouched."""
-        schema = self.stored_schema()
-        self._commit(self.current().entries + self._write(df, schema), schema, stream, batch_id)
+        v = self.current()
+        schema = v.schema or self.schema
+        self._commit(v, v.entries + self._write(df, schema), schema, stream, batch_id)
 
     def evolve(self, target: T.StructType) -> list[str]:
         """Add the columns of ``target`` the stored schema lacks; old rows read them as null.
@@ -214,7 +219,7 @@ class StoredTable:
         names = {f.name for f in have.fields}
         added = [f for f in target.fields if f.name not in names]
         if added:
-            self._commit(v.entries, T.StructType(have.fields + added))
+            self._commit(v, v.entries, T.StructType(have.fields + added))
         return [f.name for f in added]
 
 

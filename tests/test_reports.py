@@ -27,6 +27,7 @@ CASES = [
     ("player_season_summary", jobs.player_season_summary, sql.PLAYER_SEASON_SUMMARY_SQL),
     ("season_leaders", jobs.season_leaders, sql.SEASON_LEADERS_SQL),
     ("name_variants", jobs.name_variants, sql.NAME_VARIANTS_SQL),
+    ("stale_player_teams", jobs.stale_player_teams, sql.STALE_PLAYER_TEAMS_SQL),
 ]
 
 
@@ -35,3 +36,17 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, query):
     root = request.getfixturevalue(which)
     same_rows(job(spark, root), query, root, rel=1e-6)
+
+
+def test_quarantine_summary_adds_up(spark, odd):
+    from gridstar.plans import lines as line_jobs
+    from gridstar.plans import props as prop_jobs
+
+    got = {(r.feed, r.reason, r.season): r.rows for r in jobs.quarantine_summary(spark, odd).collect()}
+    weekly = fact_jobs.validate_weekly(spark, odd).count()
+    lines = line_jobs.validate_lines(spark, odd).count()
+    docs = prop_jobs.parse_odds_payloads_quarantine(spark, odd).count()
+    total = {}
+    for (feed, _, _), n in got.items():
+        total[feed] = total.get(feed, 0) + n
+    assert total == {"weekly_stats": weekly, "game_lines": lines, "odds_payloads": docs}
