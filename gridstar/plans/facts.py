@@ -161,7 +161,7 @@ def player_slot_averages(spark: SparkSession, root: str) -> DataFrame:
     """Per game, slot and spelling averages before one spelling is chosen per key."""
     avg = facts_op.player_slot_averages(resolved_lines(spark, root, DEFAULT_SEASONS))
     return avg.select(
-        *[c for c in facts_op.GROUP_KEY],
+        *facts_op.GROUP_KEY,
         "passing_yards_avg",
         "rushing_yards_avg",
         "receiving_yards_avg",
@@ -183,15 +183,6 @@ def build_roster_player_fact(
     kept = identity_op.filter_current_roster(resolved_lines(spark, root, DEFAULT_SEASONS), rosters, roster_season)
     fact = facts_op.build_player_fact(kept, DEFAULT_SEASONS, current_roster_only=True)
     return fact.select(
-        *facts_op.FACT_KEY[:7],
-        "player_name",
-        "position",
-        "passing_yards_avg",
-        "rushing_yards_avg",
-        "receiving_yards_avg",
-        "total_touchdowns_avg",
-        "current_roster_only",
-    ).select(
         "game_id", "season", "week", "team_abbr", "opponent_abbr", "time_slot", "player_id", "player_name",
         "position", "passing_yards_avg", "rushing_yards_avg", "receiving_yards_avg", "total_touchdowns_avg",
         "current_roster_only",

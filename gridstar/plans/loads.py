@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridstar import schemas
 from gridstar.operators import facts as facts_op
@@ -180,9 +181,9 @@ def backfill_legacy_ids(spark: SparkSession, root: str) -> DataFrame:
     tables.load_fact(star, fact, DEFAULT_SEASONS)
     tables.backfill_legacy_ids(star, lookup)
     return star.read(tables.FACT_TABLE).select(
-        *schemas.FACT_KEY[:7], "player_name", "position", "passing_yards_avg", "total_touchdowns_avg"
-    ).select("game_id", "season", "week", "team_abbr", "opponent_abbr", "time_slot", "player_id", "player_name",
-             "position", "passing_yards_avg", "total_touchdowns_avg")
+        "game_id", "season", "week", "team_abbr", "opponent_abbr", "time_slot", "player_id", "player_name",
+        "position", "passing_yards_avg", "total_touchdowns_avg",
+    )
 
 
 def upsert_player_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -217,15 +218,11 @@ OLD_FACT_DROPPED = ["game_id", "interceptions_avg", "def_interceptions_avg", "fu
 def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
     """Fact and prop tables written by an older version, brought up to the current columns."""
     base = work_dir(spark, "evolve")
-    old_fact_schema = schemas.STORED_FACT.__class__(
-        [f for f in schemas.STORED_FACT.fields if f.name not in OLD_FACT_DROPPED]
-    )
+    old_fact_schema = T.StructType([f for f in schemas.STORED_FACT.fields if f.name not in OLD_FACT_DROPPED])
     fact = StoredTable(spark, f"{base}/{tables.FACT_TABLE}", old_fact_schema, "season")
     fact.create()
     fact.overwrite(facts_plan.player_fact(spark, root).withColumn("load_ts", F.current_timestamp()))
-    old_props_schema = schemas.STORED_PROPS.__class__(
-        [f for f in schemas.STORED_PROPS.fields if f.name != "seasonweek"]
-    )
+    old_props_schema = T.StructType([f for f in schemas.STORED_PROPS.fields if f.name != "seasonweek"])
     props = StoredTable(spark, f"{base}/{tables.PROPS_TABLE}", old_props_schema, "season")
     props.create()
     props.overwrite(props_plan.stored_props(spark, root).drop("seasonweek").withColumn("load_ts", F.current_timestamp()))

@@ -19,10 +19,7 @@ def aliases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(schemas.ODDS_EVENTS).parquet(feeds.feed_path(root, "odds_events"))
-    except Exception:
-        return spark.createDataFrame([], schemas.ODDS_EVENTS)
+    return feeds.read_odds_events(spark, root)
 
 
 def resolved_events(spark: SparkSession, root: str) -> DataFrame:

@@ -125,15 +125,19 @@ def lines_landing(root: str) -> list[str]:
     return [feed_path(root, "game_lines"), feed_path(root, "betting_lines")]
 
 
-def scan_odds_events(spark: SparkSession, root: str) -> DataFrame:
-    """Landed event listing with a typed UTC commence time; absent listing gives an empty table."""
+def read_odds_events(spark: SparkSession, root: str) -> DataFrame:
+    """The event listing as landed; an absent listing is an empty table."""
     try:
-        df = spark.read.schema(schemas.ODDS_EVENTS).parquet(feed_path(root, "odds_events"))
+        return spark.read.schema(schemas.ODDS_EVENTS).parquet(feed_path(root, "odds_events"))
     except AnalysisException as err:
         if not _is_missing(err):
             raise
-        df = empty(spark, schemas.ODDS_EVENTS)
-    return df.select(
+        return empty(spark, schemas.ODDS_EVENTS)
+
+
+def scan_odds_events(spark: SparkSession, root: str) -> DataFrame:
+    """Landed event listing with a typed UTC commence time; absent listing gives an empty table."""
+    return read_odds_events(spark, root).select(
         "id",
         parse_commence("commence_time").alias("commence_utc"),
         "home_team",
