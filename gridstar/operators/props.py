@@ -97,32 +97,31 @@ def props_vs_results(latest: DataFrame, fact: DataFrame, keep_fact_key: bool = F
     """Each latest prop line joined to the player's averaged output in that game.
 
     Names match after trimming and lower-casing both sides; the market picks
-    the measure.  Result is over, under or push.
+    the measure.  Result is over, under or push.  The join is on game and
+    name only, and the measure is chosen per joined row, so fact rows are
+    never multiplied by the number of markets before the shuffle.
     """
     props = latest.where(F.col("line_value").isNotNull() & F.col("market").isin(list(MARKET_MEASURE))).withColumn(
         "name_key", F.lower(strip("player_name"))
     )
     fact_key = ["season", "week", "opponent_abbr", "time_slot", "position"]
-    stacked = fact.select(
+    measures = sorted(set(MARKET_MEASURE.values()))
+    facts = fact.select(
         "game_id",
         F.lower(strip("player_name")).alias("name_key"),
         "player_id",
         "team_abbr",
         *[F.col(c).alias(f"fact_{c}") for c in fact_key],
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(m).alias("market"), F.col(c).alias("actual"))
-                    for m, c in MARKET_MEASURE.items()
-                ]
-            )
-        ).alias("m"),
-    ).select(
-        "game_id", "name_key", "player_id", "team_abbr", *[f"fact_{c}" for c in fact_key], "m.market", "m.actual"
-    ).where(
+        *measures,
+    )
+    actual = None
+    for market, measure in MARKET_MEASURE.items():
+        pick = F.col(measure)
+        actual = F.when(F.col("market") == market, pick) if actual is None else actual.when(
+            F.col("market") == market, pick)
+    joined = props.join(facts, ["game_id", "name_key"], "inner").withColumn("actual", actual).where(
         F.col("actual").isNotNull()
     )
-    joined = props.join(stacked, ["game_id", "name_key", "market"], "inner")
     result = (
         F.when(F.col("actual") > F.col("line_value"), F.lit("over"))
         .when(F.col("actual") < F.col("line_value"), F.lit("under"))
