@@ -82,13 +82,15 @@ def run_full_load(spark: SparkSession, root: str, store: str | None = None,
     resolved = facts_plan.resolved_lines(spark, root, seasons, lookup)
     if roster_only:
         resolved = identity_op.filter_current_roster(resolved, rosters, roster_season)
-        players = identity_op.roster_snapshot_last(rosters, roster_season)
-    else:
-        players = identity_op.latest_player_snapshot(resolved)
-    tables.upsert_dimension(star.table(tables.PLAYER_TABLE), players, ["player_id"],
-                            star.quarantine(tables.PLAYER_TABLE, schemas.DIM_PLAYER))
-    fact = facts_op.build_player_fact(resolved, seasons, current_roster_only=roster_only)
-    tables.load_fact(star, fact, seasons, replace=replace, run_ts=run_ts)
+    with tables.held(resolved) as lines:
+        if roster_only:
+            players = identity_op.roster_snapshot_last(rosters, roster_season)
+        else:
+            players = identity_op.latest_player_snapshot(lines)
+        tables.upsert_dimension(star.table(tables.PLAYER_TABLE), players, ["player_id"],
+                                star.quarantine(tables.PLAYER_TABLE, schemas.DIM_PLAYER))
+        fact = facts_op.build_player_fact(lines, seasons, current_roster_only=roster_only)
+        tables.load_fact(star, fact, seasons, replace=replace, run_ts=run_ts)
     if _lines_feed_present(spark, root):
         tables.load_lines(star, lines_plan.typed_lines(spark, root, seasons), seasons, replace=replace, run_ts=run_ts)
     tables.load_props(star, props_plan.prop_lines(spark, root, keep_positions=True), run_ts=run_ts)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from functools import reduce
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +61,16 @@ def _stamp(df: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
     return df.withColumn("load_ts", ts)
 
 
+@contextmanager
+def held(df: DataFrame):
+    """Keep ``df`` materialised (memory, spilling to disk) while it feeds several writes; lost blocks recompute."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def _null_key(key: Sequence[str]):
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
 
@@ -85,13 +97,14 @@ def load_fact(schema_: StarSchema, fact: DataFrame, seasons: Sequence[int], repl
     """
     table = schema_.table(FACT_TABLE)
     quarantine = schema_.quarantine(FACT_TABLE, schemas.STORED_FACT)
-    rows = set_aside_null_keys(_stamp(fact, run_ts), schemas.FACT_KEY, quarantine)
-    rows = pick_per_key(rows, schemas.FACT_KEY, ["player_name"], largest=True)
-    if replace:
-        # Rows of the replaced seasons cannot clash with stored rows of other seasons: season is in the key.
-        table.replace_parts(rows, seasons)
-    else:
-        insert_if_absent(table, rows, schemas.FACT_KEY)
+    with held(_stamp(fact, run_ts)) as staged:
+        rows = set_aside_null_keys(staged, schemas.FACT_KEY, quarantine)
+        rows = pick_per_key(rows, schemas.FACT_KEY, ["player_name"], largest=True)
+        if replace:
+            # Rows of the replaced seasons cannot clash with stored rows of other seasons: season is in the key.
+            table.replace_parts(rows, seasons)
+        else:
+            insert_if_absent(table, rows, schemas.FACT_KEY)
 
 
 def load_lines(schema_: StarSchema, lines_with_seq: DataFrame, seasons: Sequence[int], replace: bool = True,
@@ -99,12 +112,13 @@ def load_lines(schema_: StarSchema, lines_with_seq: DataFrame, seasons: Sequence
     """Load typed game lines: per key the smallest landing sequence; stored keys win."""
     table = schema_.table(LINES_TABLE)
     quarantine = schema_.quarantine(LINES_TABLE, schemas.STORED_LINES)
-    rows = set_aside_null_keys(_stamp(lines_with_seq, run_ts), schemas.LINES_KEY, quarantine)
-    rows = pick_per_key(rows, schemas.LINES_KEY, ["src_seq"], largest=False).drop("src_seq")
-    if replace:
-        table.replace_parts(rows, seasons)
-    else:
-        insert_if_absent(table, rows, schemas.LINES_KEY)
+    with held(_stamp(lines_with_seq, run_ts)) as staged:
+        rows = set_aside_null_keys(staged, schemas.LINES_KEY, quarantine)
+        rows = pick_per_key(rows, schemas.LINES_KEY, ["src_seq"], largest=False).drop("src_seq")
+        if replace:
+            table.replace_parts(rows, seasons)
+        else:
+            insert_if_absent(table, rows, schemas.LINES_KEY)
 
 
 def load_props(schema_: StarSchema, props_with_pos: DataFrame, run_ts: dt.datetime | None = None,
@@ -118,10 +132,11 @@ def load_props(schema_: StarSchema, props_with_pos: DataFrame, run_ts: dt.dateti
     table = schema_.table(PROPS_TABLE)
     quarantine = schema_.quarantine(PROPS_TABLE, schemas.STORED_PROPS)
     required = [c for c in schemas.PROPS_KEY if c != "line_value"]
-    rows = set_aside_null_keys(_stamp(props_with_pos, run_ts), required, quarantine if stream is None else None)
-    rows = pick_per_key(rows, schemas.PROPS_KEY, ["book_pos", "market_pos", "event_id"], largest=False)
-    rows = rows.drop("book_pos", "market_pos", "event_id", "match_kind")
-    insert_if_absent(table, rows, schemas.PROPS_KEY, stream, batch_id)
+    with held(_stamp(props_with_pos, run_ts)) as staged:
+        rows = set_aside_null_keys(staged, required, quarantine if stream is None else None)
+        rows = pick_per_key(rows, schemas.PROPS_KEY, ["book_pos", "market_pos", "event_id"], largest=False)
+        rows = rows.drop("book_pos", "market_pos", "event_id", "match_kind")
+        insert_if_absent(table, rows, schemas.PROPS_KEY, stream, batch_id)
 
 
 def upsert_dimension(table: StoredTable, incoming: DataFrame, key: Sequence[str],
@@ -130,10 +145,11 @@ def upsert_dimension(table: StoredTable, incoming: DataFrame, key: Sequence[str]
 
     ``incoming`` must hold one row per key.  Rows without a key are set aside.
     """
-    rows = set_aside_null_keys(incoming, key, quarantine)
-    stored = table.read()
-    kept = stored.join(rows.select(*key), list(key), "left_anti")
-    table.overwrite(kept.unionByName(rows.select(*stored.columns)))
+    with held(incoming) as staged:
+        rows = set_aside_null_keys(staged, key, quarantine)
+        stored = table.read()
+        kept = stored.join(rows.select(*key), list(key), "left_anti")
+        table.overwrite(kept.unionByName(rows.select(*stored.columns)))
 
 
 def replace_seasons(schema_: StarSchema, seasons: Sequence[int],
