@@ -127,3 +127,19 @@ def test_clustered_layout_partitions_by_season(spark, scratch):
     plan = spark.sql("EXPLAIN SELECT * FROM clustered_fact WHERE season = 2024").first()[0]
     pruned = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert pruned and "2024" in pruned[0]
+
+
+def test_compaction_keeps_rows_and_merges_folders(spark, scratch):
+    t = StoredTable(spark, f"{scratch}/c", SEASONAL, "season")
+    t.create()
+    for i in range(3):
+        t.append(spark.createDataFrame([(2024, i, "x"), (2023, i, "y")], SEASONAL))
+    t.append(spark.createDataFrame([(2022, 9, "z")], SEASONAL))
+    before = rows(t.read(), "season", "k", "v")
+    assert t.compact() == [2023, 2024]
+    assert rows(t.read(), "season", "k", "v") == before
+    folders = {}
+    for p, _ in t.current().entries:
+        folders[p] = folders.get(p, 0) + 1
+    assert folders == {2022: 1, 2023: 1, 2024: 1}
+    assert t.compact() == []
