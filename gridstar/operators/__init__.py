@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps of the feed jobs."""

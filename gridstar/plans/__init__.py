@@ -1,0 +1 @@
+"""Jobs of (spark, landing folder) and the reference SQL that states their results."""

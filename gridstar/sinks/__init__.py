@@ -1,0 +1 @@
+"""Stored star-schema tables and file exports."""

@@ -1,0 +1 @@
+"""Structured Streaming loads of newly landed feed files."""
