@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridstar.functions.columns import identity_key
+from gridstar.operators.common import pick_per_key
+from gridstar.schemas import FACT_KEY
+
 
 def stale_player_teams(latest_snapshot: DataFrame, first_roster: DataFrame) -> DataFrame:
     """Players whose first roster row names a different team than their latest stat line.
@@ -33,3 +37,37 @@ def quarantine_summary(weekly_rejects: DataFrame, line_rejects: DataFrame, docum
     ]
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return rows.groupBy("feed", "reason", "season").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def surrogate_id_repairs(fact: DataFrame, resolver: DataFrame) -> DataFrame:
+    """What the id backfill does to each repairable surrogate row.
+
+    A row keyed by a ``legacy_`` id whose identity key now resolves gets the
+    roster id.  It is ``replaced`` when it keeps its place under that id, and
+    ``dropped`` when a row already holds the real id for the same table key
+    or a smaller surrogate id wins the key.
+    """
+    lookup = resolver.select("k", F.col("player_id").alias("resolved_id"))
+    is_legacy = F.col("player_id").startswith("legacy_")
+    repaired = (
+        fact.where(is_legacy)
+        .withColumn("k", identity_key("player_name", "team_abbr", "position"))
+        .join(lookup, "k", "inner")
+        .select(*[c for c in FACT_KEY if c != "player_id"], "player_name",
+                F.col("player_id").alias("legacy_id"), "resolved_id")
+    )
+    others = [c for c in FACT_KEY if c != "player_id"]
+    contenders = repaired.select(
+        *others, F.col("resolved_id").alias("player_id"), F.lit(True).alias("from_surrogate"),
+        F.col("legacy_id").alias("old_id"),
+    ).unionByName(
+        fact.where(~is_legacy).select(*others, "player_id", F.lit(False).alias("from_surrogate"),
+                                      F.col("player_id").alias("old_id"))
+    )
+    winners = pick_per_key(contenders, FACT_KEY, ["from_surrogate", "old_id"], largest=False).select(
+        *others, F.col("player_id").alias("resolved_id"), F.col("old_id").alias("winner")
+    )
+    return repaired.join(winners, [*others, "resolved_id"], "left").select(
+        *others, "player_name", "legacy_id", "resolved_id",
+        F.when(F.col("winner") == F.col("legacy_id"), F.lit("replaced")).otherwise(F.lit("dropped")).alias("outcome"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridstar.operators import analytics as analytics_op
 from gridstar.operators import clusters as clusters_op
+from gridstar.operators import facts as facts_op
 from gridstar.operators import identity as identity_op
 from gridstar.operators import models as models_op
 from gridstar.operators import props as props_op
@@ -116,3 +117,13 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality_op.quarantine_summary(
         facts_plan.validate_weekly(spark, root), lines_plan.validate_lines(spark, root), documents
     )
+
+
+def surrogate_id_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Surrogate ids in a fact built without roster lookup, with the roster id each now resolves to and the outcome."""
+    lookup = facts_plan.resolver(spark, root)
+    fact = facts_op.build_player_fact(
+        facts_plan.resolved_lines(spark, root, facts_plan.DEFAULT_SEASONS, lookup.where(F.lit(False))),
+        facts_plan.DEFAULT_SEASONS,
+    )
+    return quality_op.surrogate_id_repairs(fact, lookup)

@@ -71,3 +71,21 @@ def test_daily_load_keeps_history(spark, small, scratch):
     untouched = (F.col("season") != top) | (F.col("week") < window_start)
     assert rows(after.where(untouched), FACT_COLS) == rows(before.where(untouched), FACT_COLS)
     assert after.where(~untouched).count() > 0
+
+
+def test_surrogate_repairs_agree_with_the_backfill(spark, small):
+    from gridstar.plans import reports
+
+    repairs = reports.surrogate_id_repairs(spark, small).cache()
+    after = loads.backfill_legacy_ids(spark, small)
+    before = facts_op.build_player_fact(
+        fact_jobs.resolved_lines(spark, small, fact_jobs.DEFAULT_SEASONS,
+                                 fact_jobs.resolver(spark, small).where(F.lit(False))),
+        fact_jobs.DEFAULT_SEASONS)
+    dropped = repairs.where("outcome = 'dropped'").count()
+    assert repairs.count() > 0
+    assert after.count() == before.count() - dropped
+    key = ["game_id", "season", "week", "team_abbr", "opponent_abbr", "time_slot", "position"]
+    replaced = repairs.where("outcome = 'replaced'").select(*key, F.col("resolved_id").alias("player_id"))
+    assert replaced.join(after, [*key, "player_id"], "left_anti").count() == 0
+    assert after.where(F.col("player_id").isin([r.legacy_id for r in repairs.collect()])).count() == 0
