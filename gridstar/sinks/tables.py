@@ -76,9 +76,11 @@ def _null_key(key: Sequence[str]):
 
 
 def set_aside_null_keys(df: DataFrame, key: Sequence[str], quarantine: StoredTable | None) -> DataFrame:
-    """Rows with a null key column go to ``quarantine`` (when given); the rest are returned."""
+    """Rows with a null key column go to ``quarantine`` (when given and there are any); the rest are returned."""
     if quarantine is not None:
-        quarantine.append(df.where(_null_key(key)))
+        bad = df.where(_null_key(key))
+        if not bad.isEmpty():
+            quarantine.append(bad)
     return df.where(~_null_key(key))
 
 
