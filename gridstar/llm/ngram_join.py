@@ -15,9 +15,10 @@ from gridstar.llm.hashing import shingle_sets
 from gridstar.llm.shared import connected_components
 from gridstar.llm.shared import stored
 
-COMMON_IN = 2_000_000  # shingles that a task counts at a time to find common ones
+COMMON_IN = 4_000_000  # shingles that a task counts at a time to find common ones
 COMMON_FROM = 3  # a shingle found in so many texts of one such count is common
 COMMON_KEPT = 200_000  # common shingles that every task knows; the rest only makes the order less even
+NEIGHBOURS = 16  # sets sharing a shingle are compared with so many neighbours; farther ones are grouped unseen
 TREE_SHINGLES = 1_000_000  # shingles in one prefix tree, about; larger groups are cut in blocks
 
 
@@ -151,8 +152,30 @@ def _set_key(shingles: np.ndarray) -> int:
         return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each bin of shingles, telling an odd number from an even one; as many bins as shingles at least.
+
+    A shingle that only one of two sets has flips one bit, so the sketches
+    differ in no more bits than the sets differ in shingles.
+    """
+    bins = max(8, 1 << (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(bins - 1)).astype(np.int64), minlength=bins)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(a: bytes, b: bytes, size_a: int, size_b: int, percent: int) -> bool:
+    """False only if the sketches prove that the Jaccard similarity is below ``percent`` / 100."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    if len(x) < len(y):
+        x, y = y, x
+    while len(x) > len(y):
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    differ = int(np.bitwise_count(x ^ y).sum())
+    return differ * (100 + percent) <= (size_a + size_b) * (100 - percent)
+
+
 def _survey(n: int):
-    """Per text: its row key, set size and set key; per task: the shingles common in it, with their counts."""
+    """Per text: row key, set size, set key and sketch; per task: the shingles common in it, with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: list[np.ndarray] = []
@@ -165,26 +188,28 @@ def _survey(n: int):
 
         for batch in batches:
             size, key = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            sketch = [b""] * len(batch)
             for row, shingles in shingle_sets(batch.column("text"), n):
-                size[row], key[row] = len(shingles), _set_key(shingles)
-                gathered.append(shingles)
-                held += len(shingles)
+                if len(shingles):
+                    size[row], key[row], sketch[row] = len(shingles), _set_key(shingles), parity_sketch(shingles)
+                    gathered.append(shingles)
+                    held += len(shingles)
                 if held >= COMMON_IN:
                     yield common()
                     gathered, held = [], 0
-            yield _rows(row_key=batch.column("row_key"), doc_id=batch.column("doc_id"), size=size, set_key=key)
+            yield _rows(row_key=batch.column("row_key"), doc_id=batch.column("doc_id"), size=size, set_key=key, sketch=sketch)
         yield common()
 
     return run
 
 
-_SURVEY = pa.schema([(c, pa.int64()) for c in ("row_key", "doc_id", "size", "set_key", "shingle", "texts")])
+_SURVEY = pa.schema([(c, pa.int64()) for c in ("row_key", "doc_id", "size", "set_key", "shingle", "texts")] + [("sketch", pa.binary())])
 
 
 def _rows(**columns) -> pa.RecordBatch:
     length = len(next(iter(columns.values())))
     return pa.record_batch(
-        [pa.array(columns[f.name], pa.int64()) if f.name in columns else pa.nulls(length, pa.int64()) for f in _SURVEY], schema=_SURVEY
+        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type) for f in _SURVEY], schema=_SURVEY
     )
 
 
@@ -226,18 +251,40 @@ def _prefixes(n: int, percent: int, common: np.ndarray):
     return run
 
 
-def _chains(percent: int):
-    """Neighbours among the sets that share a shingle, in order of size; a gap too wide for any link ends a chain."""
+def _meetings(percent: int):
+    """Pairs of neighbours, in order of size, among the sets that share a shingle.
+
+    Pairs beyond ``NEIGHBOURS`` apart aren't listed. Instead, the ``sure``
+    pairs chain every set with all that lie so far from it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = [np.empty(0, np.int64)] * 3
+        for batch in batches:
+            new = [batch.column(c).to_numpy().astype(np.int64) for c in ("shingle", "size", "set_key")]
+            shingle, size, key = columns = [np.concatenate(x) for x in zip(last, new, strict=True)]
+            held, found = len(last[0]), [np.empty((0, 3), np.int64)]
+            crowded = np.zeros(len(shingle), dtype=bool)
+            crowded[NEIGHBOURS:] = shingle[NEIGHBOURS:] == shingle[:-NEIGHBOURS]
+            for step in range(1, min(NEIGHBOURS, len(shingle) - 1) + 1):
+                low, high = slice(None, -step), slice(step, None)
+                near = (shingle[high] == shingle[low]) & (100 * size[low] >= percent * size[high]) & (key[high] != key[low])
+                near[: max(0, held - step)] = False  # seen with the batch before
+                sure = crowded[high] & (step in (1, NEIGHBOURS))
+                found.append(np.stack([key[high], key[low], sure], axis=1)[near])
+            pairs = np.unique(np.concatenate(found), axis=0)
+            last = [x[-NEIGHBOURS:] for x in columns]
+            yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1]), "sure": pa.array(pairs[:, 2].astype(bool))})
+
+    return run
+
 
+def _promising(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
         for batch in batches:
-            columns = [np.concatenate([x, batch.column(c).to_numpy().astype(np.int64)]) for x, c in zip(last, ("shingle", "size", "set_key"), strict=True)]
-            shingle, size, key = columns
-            near = (shingle[1:] == shingle[:-1]) & (100 * size[:-1] >= percent * size[1:]) & (key[1:] != key[:-1])
-            pairs = np.unique(np.stack([key[1:][near], key[:-1][near]], axis=1), axis=0)
-            last = tuple(x[-1:] for x in columns)
-            yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+            columns = [batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "size_a", "size_b")]
+            keep = [may_be_similar(*pair, percent) for pair in zip(*columns, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -263,7 +310,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
 
     1. One pass over the texts gives every set's size and key, and finds common shingles.
     2. Two similar sets share one of their first shingles in any fixed order. Rare ones come first, so unrelated texts
-       seldom meet. Sets that meet form candidate groups.
+       seldom meet. Sketches part most of those that do; the others form candidate groups.
     3. Each group's texts are stored in a prefix tree, which finds the links. A group beyond ``TREE_SHINGLES`` is cut in
        blocks by key, and every pair of blocks gets a tree.
 
@@ -272,7 +319,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
     spark = docs.sparkSession
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     survey = stored(
-        texts.mapInArrow(_survey(n), "row_key bigint, doc_id bigint, size bigint, set_key bigint, shingle bigint, texts bigint"), "shingles"
+        texts.mapInArrow(_survey(n), "row_key bigint, doc_id bigint, size bigint, set_key bigint, shingle bigint, texts bigint, sketch binary"),
+        "shingles",
     )
     rows = survey.where("row_key is not null").select("row_key", "doc_id", "size", "set_key")
     common = (
@@ -280,13 +328,22 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
         .orderBy(F.desc("texts"), "shingle").limit(COMMON_KEPT).toPandas()
     )
     common = common["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
-    meeting = (
+    meeting = stored(
         texts.select("text").mapInArrow(_prefixes(n, percent, common), "shingle bigint, size int, set_key bigint")
         .repartition("shingle").sortWithinPartitions("shingle", "size", "set_key")
-        .mapInArrow(_chains(percent), "a bigint, b bigint")
+        .mapInArrow(_meetings(percent), "a bigint, b bigint, sure boolean").groupBy("a", "b").agg(F.max("sure").alias("sure")),
+        "meetings",
+    )
+    chosen = (
+        survey.where("size > 0").groupBy("set_key")
+        .agg(F.min_by(F.struct("row_key", "size", "sketch"), "row_key").alias("one")).select("set_key", "one.*")
+    )
+    seen = meeting.where("not sure")
+    for side in ("a", "b"):
+        seen = seen.join(chosen.select(F.col("set_key").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    groups = connected_components(
+        meeting.where("sure").select("a", "b").unionByName(seen.mapInArrow(_promising(percent), "a bigint, b bigint"))
     )
-    groups = connected_components(meeting)
-    chosen = rows.where("size > 0").groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.first("size").alias("size"))
     members = stored(groups.join(chosen, groups["node"] == chosen["set_key"]).select("root", "set_key", "row_key", "size"), "candidates")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / F.lit(TREE_SHINGLES)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
