@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
 from pyspark.sql import DataFrame
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from gridstar.llm import mixing
 from gridstar.llm import ngram_join
+from gridstar.llm import secrets
+from gridstar.llm import urls
+
+# Verdict, host and path of the rules for crawled pages.
+CRAWL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +28,29 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of similar documents that it belongs to."""
     return ngram_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def mixture_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a training mix takes of every document."""
+    return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts, positions and a digest of the positions of the three main kinds."""
+    found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    main = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in main],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(*main))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each crawled page may be used, by the rule that fits its URL best."""
+    return urls.judge_urls(_table(spark, folder, "pages"), CRAWL_RULES)
