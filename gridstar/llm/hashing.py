@@ -57,10 +57,10 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         low = high
 
 
-def word_bounds(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(text: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and each row's position in the list of words."""
     inside = np.zeros(len(text) + 2, dtype=bool)
-    inside[1:-1] = IS_WORD[text]
+    inside[1:-1] = is_word[text]
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     edge = offsets[(offsets > 0) & (offsets < len(text))]  # a word never runs on into the next row
@@ -79,9 +79,9 @@ def hash_spans(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((sums[end] - sums[start]) * inverse[start])
 
 
-def word_hashes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(text: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every lower-cased word, and each row's position in the list of words."""
-    start, end, rows = word_bounds(text, offsets)
+    start, end, rows = word_bounds(text, offsets, is_word)
     return hash_spans(LOWER[text], start, end), rows
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -42,8 +41,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 17,
-    size: Column | None = None,
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 17
 ) -> DataFrame:
     """Words to take of every document so that the sources meet their target weights.
 
@@ -59,10 +57,14 @@ def mix_sources(
     source misses its target by less than one word, and a rerun takes the same.
     A null text has no words, and repeated rows count separately.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint") if size is None else size
+    return _shares(docs, weights, share, max_epochs, seed).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _shares(docs: DataFrame, weights: Sequence[float], share: float, max_epochs: float, seed: int) -> DataFrame:
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     place = F.xxhash64(F.lit(seed), "doc_id", "source")
     sizes = stored(
-        docs.select("doc_id", "source", size.alias("size"), place.alias("place"), F.pmod(F.shiftright(place, 20), F.lit(SLICES)).cast("int").alias("slice")),
+        docs.select("doc_id", "source", F.xxhash64("doc_id", "source", "text").alias("row_key"), size.alias("size"), place.alias("place"), F.pmod(F.shiftright(place, 20), F.lit(SLICES)).cast("int").alias("slice")),
         "sizes",
     )
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # equal for null sources too
@@ -74,6 +76,27 @@ def mix_sources(
     in_slice = Window.partitionBy("key", "slice").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     left = F.floor(F.col("target") - whole * F.col("source_size")) - F.col("before") - F.coalesce(F.sum("size").over(in_slice), F.lit(0))
     return sizes.withColumn("key", key).join(slices, ["key", "slice"]).select(
-        "doc_id", "size", "source_size", "target",
+        "doc_id", "row_key", "size", "source_size", "target",
         (whole * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("bigint").alias("taken"),
     )
+
+
+def mixed_documents(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 17
+) -> DataFrame:
+    """The training mix itself: ``docs`` with every document as often as ``mix_sources`` takes it.
+
+    A document that is taken in part keeps its first words and the space
+    between them.  Documents that the mix leaves out, and those without words,
+    are dropped.  Equal rows share what they are given evenly.
+    """
+    shares = _shares(docs, weights, share, max_epochs, seed)
+    amounts = shares.groupBy(F.col("row_key").alias("_row_key")).agg(
+        F.first("size").alias("_size"), F.floor(F.avg("taken")).cast("bigint").alias("_taken")
+    ).where("_taken > 0")
+    copies = F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("_taken") / F.col("_size")).cast("bigint"))
+    taken = docs.withColumn("_row_key", F.xxhash64("doc_id", "source", "text")).join(amounts, "_row_key").withColumn("_copy", F.explode(copies))
+    words = F.least("_size", F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
+    parts = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])", -1)
+    text = F.when(words < F.col("_size"), F.array_join(F.slice(parts, F.lit(1), words), "")).otherwise(F.col("text"))
+    return taken.withColumn("text", text).select(*docs.columns)

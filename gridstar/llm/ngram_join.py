@@ -299,23 +299,8 @@ def _tree_links(n: int, percent: int):
     return run
 
 
-def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
-    """Group documents whose sets of n-word shingles have a Jaccard similarity of ``percent`` / 100 or more.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
-    Returns one row for each input row: ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest doc_id reachable over links.  Null and empty
-    texts have no shingles and stand alone, repeated rows stay, and a row
-    without doc_id takes part, with a null component if no member has an id.
-
-    1. One pass over the texts gives every set's size and key, and finds common shingles.
-    2. Two similar sets share one of their first shingles in any fixed order. Rare ones come first, so unrelated texts
-       seldom meet. Sketches part most of those that do; the others form candidate groups.
-    3. Each group's texts are stored in a prefix tree, which finds the links. A group beyond ``TREE_SHINGLES`` is cut in
-       blocks by key, and every pair of blocks gets a tree.
-
-    Equal sets count as one throughout, so thousands of copies cost one.
-    """
+def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``row_key``, ``doc_id``, ``size`` of the set and ``class`` (null without shingles) of every row."""
     spark = docs.sparkSession
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     survey = stored(
@@ -355,11 +340,44 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
         texts.join(placed, "row_key").groupBy("root", "pair").applyInPandas(_tree_links(n, percent), "a bigint, b bigint")
     )
     linked = connected_components(links)
-    labelled = rows.join(linked, rows["set_key"] == linked["node"], "left").select(
-        "doc_id", "size", F.when(F.col("size") > 0, F.coalesce("root", "set_key")).alias("class")
+    return rows.join(linked, rows["set_key"] == linked["node"], "left").select(
+        "row_key", "doc_id", "size", F.when(F.col("size") > 0, F.coalesce("root", "set_key")).alias("class")
     )
+
+
+def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """Group documents whose sets of n-word shingles have a Jaccard similarity of ``percent`` / 100 or more.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
+    Returns one row for each input row: ``doc_id``, ``n_shingles`` and
+    ``component_id``, the smallest doc_id reachable over links.  Null and empty
+    texts have no shingles and stand alone, repeated rows stay, and a row
+    without doc_id takes part, with a null component if no member has an id.
+
+    1. One pass over the texts gives every set's size and key, and finds common shingles.
+    2. Two similar sets share one of their first shingles in any fixed order. Rare ones come first, so unrelated texts
+       seldom meet. Sketches part most of those that do; the others form candidate groups.
+    3. Each group's texts are stored in a prefix tree, which finds the links. A group beyond ``TREE_SHINGLES`` is cut in
+       blocks by key, and every pair of blocks gets a tree.
+
+    Equal sets count as one throughout, so thousands of copies cost one.
+    """
+    labelled = _classes(docs, n, percent)
     smallest = labelled.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first_id"))
     return labelled.join(smallest, "class", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"),
     )
+
+
+def drop_similar(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with one document of each group of similar ones: the one with the smallest doc_id.
+
+    Documents without words all stay.  Of rows with equal id and text one
+    stays.  All columns of ``docs`` are kept.
+    """
+    rows = stored(_classes(docs, n, percent), "classes")
+    first = rows.where("class is not null").groupBy("class").agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("_row_key"))
+    kept = first.select("_row_key").unionByName(rows.where("class is null").select(F.col("row_key").alias("_row_key")).distinct())
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")

@@ -3,6 +3,7 @@
 import re
 
 from gridstar.llm.mixing import mix_sources
+from gridstar.llm.mixing import mixed_documents
 
 
 def reshared(sizes, weights, share, most):
@@ -46,3 +47,14 @@ def test_sources_meet_their_targets(spark):
 
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_mixed_documents_repeat_and_cut_texts(spark):
+    rows = [(i, f"  é{i}  w\n" + "x " * (i % 9), "ab"[i % 3 == 0], i) for i in range(200)] + [(900, None, "a", 1), (901, " ", "a", 1), (None, "q r", "b", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
+    words = {}
+    for r in mixed_documents(docs).collect():
+        words[r.doc_id] = words.get(r.doc_id, 0) + len(r.text.split())
+        whole = next(t for d, t, _, _ in rows if d == r.doc_id)
+        assert r.text == whole or whole.lstrip().startswith(r.text)
+    assert words == {r.doc_id: r.taken for r in mix_sources(docs).collect() if r.taken}

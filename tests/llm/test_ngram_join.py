@@ -3,6 +3,7 @@
 import random
 import re
 
+from gridstar.llm.ngram_join import drop_similar
 from gridstar.llm.ngram_join import similar_documents
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,3 +76,11 @@ def test_groups_cut_in_blocks_lose_no_link(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert result(spark, []) == []
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = made_up_rows()
+    docs = spark.createDataFrame([(d, t, 1) for d, t in rows], "doc_id long, text string, size int")
+    groups = brute_force(rows)
+    kept = sorted(r.doc_id for r in drop_similar(docs).collect() if r.doc_id is not None)
+    assert kept == sorted({c for d, n, c in groups if c is not None and n} | {d for d, n, c in groups if d is not None and not n})
