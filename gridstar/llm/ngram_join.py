@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from gridstar.llm.hashing import mix
 from gridstar.llm.hashing import shingle_sets
 from gridstar.llm.shared import connected_components
+from gridstar.llm.shared import may_be_among
 from gridstar.llm.shared import stored
 
 COMMON_IN = 4_000_000  # shingles that a task counts at a time to find common ones
 COMMON_FROM = 3  # a shingle found in so many texts of one such count is common
 COMMON_KEPT = 200_000  # common shingles that every task knows; the rest only makes the order less even
-NEIGHBOURS = 16  # sets sharing a shingle are compared with so many neighbours; farther ones are grouped unseen
+NEIGHBOURS = 32  # sets sharing a shingle are compared with so many neighbours; farther ones are grouped unseen
 TREE_SHINGLES = 1_000_000  # shingles in one prefix tree, about; larger groups are cut in blocks
 
 
@@ -337,7 +338,7 @@ def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
         F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))).alias("pair"),
     )
     links = (
-        texts.join(placed, "row_key").groupBy("root", "pair").applyInPandas(_tree_links(n, percent), "a bigint, b bigint")
+        may_be_among(texts, members, "row_key").join(placed, "row_key").groupBy("root", "pair").applyInPandas(_tree_links(n, percent), "a bigint, b bigint")
     )
     linked = connected_components(links)
     return rows.join(linked, rows["set_key"] == linked["node"], "left").select(
