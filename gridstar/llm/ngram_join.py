@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridstar.llm.hashing import mix
 from gridstar.llm.hashing import shingle_sets
 from gridstar.llm.shared import connected_components
-from gridstar.llm.shared import may_be_among
+from gridstar.llm.shared import mark_likely
 from gridstar.llm.shared import stored
 
 COMMON_IN = 4_000_000  # shingles that a task counts at a time to find common ones
@@ -338,7 +338,7 @@ def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
         F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))).alias("pair"),
     )
     links = (
-        may_be_among(texts, members, "row_key").join(placed, "row_key").groupBy("root", "pair").applyInPandas(_tree_links(n, percent), "a bigint, b bigint")
+        mark_likely(texts, members, "row_key").where("_likely").join(placed, "row_key").groupBy("root", "pair").applyInPandas(_tree_links(n, percent), "a bigint, b bigint")
     )
     linked = connected_components(links)
     return rows.join(linked, rows["set_key"] == linked["node"], "left").select(

@@ -107,9 +107,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
     return found.select(
         "doc_id",
-        *[F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in main],
+        *[number_of(kind).alias(f"n_{kind}") for kind in main],
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(*main))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )

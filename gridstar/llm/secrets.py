@@ -11,6 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridstar.llm.shared import mark_likely
+from gridstar.llm.shared import stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -116,12 +119,15 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Within a kind, matches are the leftmost ones that don't overlap.  Null and
     empty texts have none.  Rules with mandatory trigrams are confirmed only in
     texts whose postings meet the rule's query; the others search every text.
+    Only texts that may have such a rule to confirm are shuffled.
     """
     queries = {rule.kind: required_trigrams(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query[0]}
     keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
     postings = trigram_postings(keyed, sorted({t for query in indexed.values() for q in query for t in q}))
-    joined = keyed.join(candidates(postings, indexed), "_row_key", "left")
+    confirm = stored(candidates(postings, indexed), "secret-candidates")
+    marked = mark_likely(keyed, confirm, "_row_key")
+    joined = marked.where("_likely").join(confirm, "_row_key", "left").unionByName(marked.where("not _likely"), allowMissingColumns=True)
     found = [
         F.when(F.array_contains("_rules", rule.kind), spans(rule, i)) if rule.kind in indexed else spans(rule, i)
         for i, rule in enumerate(rules)

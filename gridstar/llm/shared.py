@@ -53,13 +53,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 WORDS = 1 << 19  # 64-bit words of a filter, which is never larger than that
 
 
-def may_be_among(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose bigint ``column`` may be in ``keys``; only few others pass while keys are below 30 million.
+def mark_likely(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``df`` with ``_likely``: false only if the bigint ``column`` is surely not in ``keys``.
 
-    Every key sets one bit.  The words of bits are broadcast, eight megabytes
-    at most, so wide rows that a join would drop needn't be shuffled for it.
+    Every key sets one bit, so few others are likely while keys are below 30
+    million.  The words of bits are broadcast, eight megabytes at most, so wide
+    rows that a join would drop needn't be shuffled for it.
     """
     word, bit = F.pmod(F.shiftright(column, 6), F.lit(WORDS)), F.col(column).bitwiseAND(63).cast("int")
     one = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     bits = keys.groupBy(word.alias("_word")).agg(F.bit_or(one).alias("_bits"))
-    return df.join(F.broadcast(bits), word == F.col("_word")).where(F.col("_bits").bitwiseAND(one) != 0).drop("_word", "_bits")
+    likely = F.coalesce(F.col("_bits").bitwiseAND(one) != 0, F.lit(False))
+    return df.join(F.broadcast(bits), word == F.col("_word"), "left").withColumn("_likely", likely).drop("_word", "_bits")
