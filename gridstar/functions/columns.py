@@ -146,7 +146,7 @@ def parse_rounded_int(text: str | Column) -> Column:
 
 def round_price(price: str | Column) -> Column:
     """American odds as INT, rounded half away from zero."""
-    return F.round(col_or_null(price).cast("decimal(38,6)"), 0).try_cast("int")
+    return F.round(col_or_null(price).try_cast("decimal(38,6)"), 0).try_cast("int")
 
 
 def parse_iso_utc(text: str | Column) -> Column:

@@ -87,11 +87,9 @@ def prop_over_model(
 
 
 def yardage_history(fact: DataFrame) -> DataFrame:
-    """Rows of positions with a yardage target, with features from the player's earlier rows only."""
+    """Rows of positions with a yardage target, with features from all of the player's earlier rows and no later ones."""
     order = ["season", "week", "game_id", "time_slot", "team_abbr", "opponent_abbr", "position"]
-    rows = fact.where(F.col("position").isin(list(POSITION_TARGET))).withColumn(
-        "target", _pick(POSITION_TARGET, "position")
-    )
+    rows = fact.withColumn("target", _pick(POSITION_TARGET, "position"))
     by_player = Window.partitionBy("player_id").orderBy(*order)
     last4 = by_player.rowsBetween(-4, -1)
     last8 = by_player.rowsBetween(-8, -1)
@@ -130,7 +128,7 @@ def yardage_history(fact: DataFrame) -> DataFrame:
             "career": same_target(before),
             "previous": prev_target(),
         }
-    )
+    ).where(F.col("position").isin(list(POSITION_TARGET)))
 
 
 def player_yards_projection(

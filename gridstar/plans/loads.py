@@ -110,7 +110,8 @@ def run_daily_load(spark: SparkSession, root: str, store: str | None = None, wee
 
     Weeks of the latest season before the window keep their stored fact
     rows; the window's weeks are rebuilt.  Lines and props are inserted
-    where their key is absent; dimensions are upserted.  Without a store a
+    where their key is absent; dimensions are upserted.  Surrogate ids whose
+    player has a roster id by now are repaired.  Without a store a
     full load is run first, so the daily run has history to keep.
     """
     if store is None:
@@ -128,14 +129,17 @@ def run_daily_load(spark: SparkSession, root: str, store: str | None = None, wee
     resolved = identity_op.resolve_player_ids(recent, lookup)
     fact = tables._stamp(facts_op.build_player_fact(resolved, [season]), run_ts)
     table = star.table(tables.FACT_TABLE)
+    table.evolve(schemas.STORED_FACT)
     kept = table.read([season]).where(F.col("week") < first_week)
     fresh = tables.set_aside_null_keys(fact, schemas.FACT_KEY, star.quarantine(tables.FACT_TABLE, schemas.STORED_FACT))
     table.replace_parts(kept.unionByName(fresh.select(*kept.columns)), [season])
     tables.upsert_dimension(star.table(tables.PLAYER_TABLE), identity_op.latest_player_snapshot(resolved),
                             ["player_id"])
+    tables.upsert_dimension(star.table(tables.TEAM_TABLE), team_dimension_rows(spark, root), ["team_abbr"])
     if _lines_feed_present(spark, root):
         tables.load_lines(star, lines_plan.typed_lines(spark, root, [season]), [season], replace=False, run_ts=run_ts)
     tables.load_props(star, props_plan.prop_lines(spark, root, keep_positions=True), run_ts=run_ts)
+    tables.backfill_legacy_ids(star, lookup)
     return _counts(star, [tables.LINES_TABLE, tables.FACT_TABLE, tables.PROPS_TABLE])
 
 
@@ -160,7 +164,7 @@ def load_lines_table(spark: SparkSession, root: str, run_ts: dt.datetime | None
     star = tables.StarSchema(spark, work_dir(spark, "lines"))
     star.create()
     if _lines_feed_present(spark, root):
-        tables.load_lines(star, lines_plan.typed_lines(spark, root), DEFAULT_SEASONS, run_ts=run_ts)
+        tables.load_lines(star, lines_plan.typed_lines(spark, root), None, run_ts=run_ts)
     return star.read(tables.LINES_TABLE)
 
 
@@ -251,7 +255,7 @@ def replace_seasons(spark: SparkSession, root: str, seasons: Sequence[int] = (20
     lookup = facts_plan.resolver(spark, root)
     tables.load_fact(star, facts_op.build_player_fact(facts_plan.resolved_lines(spark, root, DEFAULT_SEASONS, lookup),
                                                       DEFAULT_SEASONS), DEFAULT_SEASONS)
-    tables.load_lines(star, lines_plan.typed_lines(spark, root), DEFAULT_SEASONS)
+    tables.load_lines(star, lines_plan.typed_lines(spark, root), None)
     tables.load_props(star, props_plan.prop_lines(spark, root, keep_positions=True))
     tables.replace_seasons(star, seasons)
     return _counts(star, [tables.FACT_TABLE, tables.LINES_TABLE, tables.PROPS_TABLE]).where(

@@ -192,12 +192,20 @@ class StoredTable:
         schema = v.schema or self.schema
         self._commit(v, self._write(df, schema), schema, stream, batch_id)
 
-    def replace_parts(self, df: DataFrame, parts: Sequence[int], stream: str | None = None,
+    def replace_parts(self, df: DataFrame, parts: Sequence[int] | None, stream: str | None = None,
                       batch_id: int | None = None) -> None:
-        """Replace the given partition values with ``df``'s rows; values left without rows disappear."""
-        chosen = {int(p) for p in parts}
+        """Replace the given partition values with ``df``'s rows; values left without rows disappear.
+
+        ``parts`` of None stands for every value that ``df`` has.
+        """
         v = self.current()
         schema = v.schema or self.schema
+        if parts is None:
+            new = self._write(df, schema)
+            present = {part for part, _ in new}
+            self._commit(v, [e for e in v.entries if e[0] not in present] + new, schema, stream, batch_id)
+            return
+        chosen = {int(p) for p in parts}
         kept = [e for e in v.entries if e[0] not in chosen]
         new = self._write(df.where(F.col(self.part).isin(sorted(chosen))), schema) if chosen else []
         self._commit(v, kept + new, schema, stream, batch_id)

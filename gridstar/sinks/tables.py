@@ -98,6 +98,7 @@ def load_fact(schema_: StarSchema, fact: DataFrame, seasons: Sequence[int], repl
     Null-key rows are set aside; repeated keys in the batch keep one row.
     """
     table = schema_.table(FACT_TABLE)
+    table.evolve(schemas.STORED_FACT)
     quarantine = schema_.quarantine(FACT_TABLE, schemas.STORED_FACT)
     with held(_stamp(fact, run_ts)) as staged:
         rows = set_aside_null_keys(staged, schemas.FACT_KEY, quarantine)
@@ -109,10 +110,14 @@ def load_fact(schema_: StarSchema, fact: DataFrame, seasons: Sequence[int], repl
             insert_if_absent(table, rows, schemas.FACT_KEY)
 
 
-def load_lines(schema_: StarSchema, lines_with_seq: DataFrame, seasons: Sequence[int], replace: bool = True,
+def load_lines(schema_: StarSchema, lines_with_seq: DataFrame, seasons: Sequence[int] | None, replace: bool = True,
                run_ts: dt.datetime | None = None) -> None:
-    """Load typed game lines: per key the smallest landing sequence; stored keys win."""
+    """Load typed game lines: per key the smallest landing sequence; stored keys win.
+
+    With ``seasons`` of None, every season among the lines is replaced.
+    """
     table = schema_.table(LINES_TABLE)
+    table.evolve(schemas.STORED_LINES)
     quarantine = schema_.quarantine(LINES_TABLE, schemas.STORED_LINES)
     with held(_stamp(lines_with_seq, run_ts)) as staged:
         rows = set_aside_null_keys(staged, schemas.LINES_KEY, quarantine)
@@ -132,6 +137,7 @@ def load_props(schema_: StarSchema, props_with_pos: DataFrame, run_ts: dt.dateti
     are set aside.
     """
     table = schema_.table(PROPS_TABLE)
+    table.evolve(schemas.STORED_PROPS)
     quarantine = schema_.quarantine(PROPS_TABLE, schemas.STORED_PROPS)
     required = [c for c in schemas.PROPS_KEY if c != "line_value"]
     with held(_stamp(props_with_pos, run_ts)) as staged:
@@ -216,6 +222,7 @@ def publish_csv(df: DataFrame, path: str) -> None:
     """Headerless CSV a SQL database bulk-loads: ``\\N`` for null, ``t``/``f`` for booleans.
 
     Text holding a comma, quote or line break is quoted, quotes doubled.
+    White space around text is part of it.
     """
     out = df.select(
         *[
@@ -227,6 +234,8 @@ def publish_csv(df: DataFrame, path: str) -> None:
     )
     (
         out.write.option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "\\N")
         .option("emptyValue", '""')
         .option("quote", '"')

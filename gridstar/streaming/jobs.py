@@ -13,7 +13,10 @@ with a watermark and the exactly-once Parquet file sink.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fnmatch import fnmatch
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,11 +37,27 @@ from gridstar.sinks.store import StoredTable, null_safe_anti
 
 def file_stream(spark: SparkSession, landing: str, pattern: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
-    """New files under ``landing`` whose name matches ``pattern``, read with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """New files of a feed, read with a declared schema.
+
+    The feed is either the files under ``landing`` whose name matches
+    ``pattern``, or all part files of the folder of that name.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing)
+    if _is_folder(spark, f"{landing}/{pattern}", schema):
+        return reader.parquet(f"{landing}/{pattern}")
+    return reader.option("pathGlobFilter", pattern).parquet(landing)
+
+
+def _is_folder(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether the files read at ``path`` lie below it; false while nothing has landed."""
+    try:
+        files = spark.read.schema(schema).parquet(path).inputFiles()
+    except AnalysisException:
+        return False
+    leaf = path.rstrip("/").rpartition("/")[2]
+    return bool(files) and not any(fnmatch(unquote(f.rpartition("/")[2]), leaf) for f in files)
 
 
 def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str, name: str) -> None:
@@ -89,8 +108,16 @@ def stream_game_lines(spark: SparkSession, landing: str, schedule: DataFrame, st
         if once_per_batch(quarantine, name, batch_id):
             quarantine.append(typed.where(null_key), name, batch_id)
         if once_per_batch(table, name, batch_id):
-            rows = pick_per_key(typed.where(~null_key), LINES_KEY, ["src_seq"], largest=False)
-            table.append(null_safe_anti(rows, table.read(), LINES_KEY), name, batch_id)
+            rows = pick_per_key(typed.where(~null_key), LINES_KEY, ["src_seq"], largest=False).persist()
+            seasons = [r["season"] for r in rows.select("season").distinct().collect()]
+            stored = table.read(seasons).select(*rows.columns)
+            later = stored.select(*LINES_KEY, F.col("src_seq").alias("stored_seq"))
+            if rows.join(later, LINES_KEY).where("src_seq < stored_seq").isEmpty():
+                table.append(null_safe_anti(rows, stored, LINES_KEY), name, batch_id)
+            else:  # a file landed out of order: its rows take the place of stored ones
+                merged = pick_per_key(stored.unionByName(rows), LINES_KEY, ["src_seq"], largest=False)
+                table.replace_parts(merged, seasons, name, batch_id)
+            rows.unpersist()
 
     run_until_caught_up(file_stream(spark, landing, pattern, schemas.LINES, max_files), batch, checkpoint, "game_lines")
     return table

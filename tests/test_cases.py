@@ -164,3 +164,10 @@ def test_over_under_fold(spark):
     assert got[("Pat Doe", 250.5)] == (-120, -105)
     assert got[("Sam Roe", None)] == (None, None)
     assert got[("Over", 10.5)] == (-113, None)
+
+
+def test_prices_beyond_any_integer_are_null(spark):
+    from gridstar.functions.columns import round_price
+
+    prices = spark.createDataFrame([(1e40,), (-110.5,), (None,)], "price double")
+    assert [r[0] for r in prices.select(round_price("price")).collect()] == [None, -111, None]

@@ -143,3 +143,24 @@ def test_compaction_keeps_rows_and_merges_folders(spark, scratch):
         folders[p] = folders.get(p, 0) + 1
     assert folders == {2022: 1, 2023: 1, 2024: 1}
     assert t.compact() == []
+
+
+def test_loads_keep_every_season_and_bring_old_tables_up_to_date(spark, scratch):
+    old = T.StructType([f for f in schemas.STORED_LINES.fields if f.name != "favorite"])
+    table = StoredTable(spark, f"{scratch}/{tables.LINES_TABLE}", old, "season")
+    table.create()
+    star = tables.StarSchema(spark, scratch)
+    row = {"game_id": "2015_01_A_B", "season": 2015, "book": "FanDuel", "line_timestamp": dt.datetime(2015, 9, 1), "src_seq": 1}
+    schema = T.StructType([*[f for f in schemas.GAME_LINES.fields], T.StructField("src_seq", T.LongType())])
+    lines = spark.createDataFrame([{f.name: row.get(f.name) for f in schema.fields}], schema)
+    tables.load_lines(star, lines, None)
+    stored = star.read(tables.LINES_TABLE)
+    assert [r.season for r in stored.collect()] == [2015]
+    assert {f.name for f in schemas.STORED_LINES.fields} <= set(table.read().columns)
+
+
+def test_published_text_keeps_its_white_space(spark, scratch):
+    df = spark.createDataFrame([(" padded ", "\tx"), ("", None)], "a string, b string")
+    tables.publish_csv(df, f"{scratch}/csv")
+    back = tables.read_published(spark, f"{scratch}/csv", df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))

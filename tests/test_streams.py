@@ -74,6 +74,27 @@ def test_game_lines_stream_equals_batch(spark, odd, scratch):
     assert table.read().count() == again
 
 
+def test_game_lines_stream_ignores_landing_order(spark, odd, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    paths = list(reversed(land_in_pieces(odd, "game_lines", landing, 3)))
+    store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
+    schedule = feeds.scan_schedule(spark, odd)
+    run_in_two_stops(paths, lambda: jobs.stream_game_lines(spark, landing, schedule, store, ckpt,
+                                                           pattern="game_lines-*.parquet", max_files=1))
+    cols = [f.name for f in schemas.GAME_LINES.fields]
+    assert rows(jobs.game_lines_table(spark, store).read(), cols) == rows(line_jobs.stored_lines(spark, odd), cols)
+
+
+def test_stream_reads_a_feed_that_lands_as_a_folder(spark, odd, scratch):
+    landing = os.path.join(scratch, "landing")
+    spark.read.parquet(f"{odd}/game_lines.parquet").repartition(3).write.parquet(f"{landing}/game_lines.parquet")
+    store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
+    jobs.stream_game_lines(spark, landing, feeds.scan_schedule(spark, odd), store, ckpt)
+    cols = [f.name for f in schemas.GAME_LINES.fields]
+    assert rows(jobs.game_lines_table(spark, store).read(), cols) == rows(line_jobs.stored_lines(spark, odd), cols)
+
+
 def test_latest_lines_board_equals_batch(spark, odd, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
