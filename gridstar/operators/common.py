@@ -7,23 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped to every executor as a broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (counts no further than ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unhinted, so the planner (and AQE at run time)
-    falls back to a shuffle join.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
 
 def pick_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], largest: bool = True

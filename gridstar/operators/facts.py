@@ -58,6 +58,32 @@ def build_player_fact(
     return align(fact, FACT)
 
 
+def audit_fact(resolved: DataFrame, counted: DataFrame) -> DataFrame:
+    """One row of counts: those in the one-row ``counted``, then ids by tier, groups lost and fact rows."""
+    tiers = ["own", "roster", "legacy"]
+    groups = resolved.groupBy(*GROUP_KEY).agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col("tier") == t).alias(f"ids_{t}") for t in tiers]
+    )
+    groups = groups.withColumn("complete", F.greatest(*[F.col(c).isNull().cast("int") for c in GROUP_KEY]) == 0)
+    key = [c.removesuffix("_abbr") for c in FACT_KEY]
+    rows = groups.groupBy(*key, "complete").agg(
+        F.count(F.lit(1)).alias("names"), *[F.sum(c).alias(c) for c in ("lines", *(f"ids_{t}" for t in tiers))]
+    )
+    complete = F.col("complete")
+    totals = rows.agg(
+        *[F.sum(f"ids_{t}").alias(f"ids_{t}") for t in tiers],
+        F.sum(F.when(~complete, F.col("lines"))).alias("null_key_rows"),
+        F.sum(F.when(complete, F.col("names"))).alias("groups"),
+        F.count_if(complete).alias("fact_rows"),
+        F.sum(F.when(complete, F.col("names") - 1)).alias("name_collisions"),
+        F.count_if(complete & F.col("player_id").isNull()).alias("null_player_ids"),
+        F.count_distinct(F.when(complete, F.col("season"))).alias("seasons"),
+        F.count_distinct(F.when(complete, F.col("team"))).alias("teams"),
+    )
+    both = counted.unionByName(totals, allowMissingColumns=True)
+    return both.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in both.columns])
+
+
 def downcast_floats(df: DataFrame) -> DataFrame:
     """Every DOUBLE column narrowed to FLOAT (nearest single-precision value); others unchanged."""
     return df.select(

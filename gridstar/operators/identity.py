@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstar.functions.columns import identity_key, legacy_surrogate_id, strip, valid_player_id
-from gridstar.operators.common import BROADCAST_ROW_LIMIT, has_at_most, pick_per_key
+from gridstar.operators.common import pick_per_key
 
 
 def player_id_resolver(rosters: DataFrame) -> DataFrame:
@@ -26,29 +26,23 @@ def player_id_resolver(rosters: DataFrame) -> DataFrame:
     )
 
 
-def resolve_player_ids(attached: DataFrame, resolver: DataFrame,
-                       broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def resolve_player_ids(attached: DataFrame, resolver: DataFrame) -> DataFrame:
     """Fill ``player_id``: the row's own valid id, else the roster id for its key, else a surrogate.
 
-    When the resolver holds at most ``broadcast_rows`` keys (checked, not
-    assumed) it is broadcast and the stat lines pass through once with no
-    shuffle.  A larger resolver is joined by shuffle, and then only the few
-    lines without a valid id take part: lines that carry one bypass the join,
-    so no null join key piles into one task.  Adds ``raw_player_id`` and
-    ``tier`` (own, roster, legacy).
+    Spark broadcasts a small resolver.  Should it shuffle instead, lines with
+    an id of their own get a key that no resolver has and that spreads them,
+    so they don't pile up in one task.  Adds ``raw_player_id`` and ``tier``
+    (own, roster, legacy).
     """
-    base = attached.withColumn("raw_player_id", F.col("player_id"))
-    lookup = resolver.select("k", F.col("player_id").alias("roster_id"))
     valid = valid_player_id("player_id")
-    if has_at_most(lookup, broadcast_rows):
-        keyed = base.withColumn("k", F.when(~valid, identity_key("player_name", "team", "position")))
-        return _fill(keyed.join(F.broadcast(lookup), "k", "left"), valid)
-    own = base.where(valid).withColumn("tier", F.lit("own"))
-    need = base.where(~valid).withColumn("k", identity_key("player_name", "team", "position"))
-    return own.unionByName(_fill(need.join(lookup, "k", "left"), F.lit(False)))
-
-
-def _fill(joined: DataFrame, valid) -> DataFrame:
+    spread = F.concat(F.lit("own "), F.xxhash64(*attached.columns).cast("string"))
+    keyed = attached.withColumns(
+        {
+            "raw_player_id": F.col("player_id"),
+            "k": F.when(valid, spread).otherwise(identity_key("player_name", "team", "position")),
+        }
+    )
+    joined = keyed.join(resolver.select("k", F.col("player_id").alias("roster_id")), "k", "left")
     tier = F.when(valid, F.lit("own")).when(F.col("roster_id").isNotNull(), F.lit("roster")).otherwise(F.lit("legacy"))
     filled = F.when(valid, F.col("player_id")).otherwise(
         F.coalesce(F.col("roster_id"), legacy_surrogate_id("player_name", "season", "week", "team", "opponent"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridstar import schemas
 from gridstar.functions.columns import normalize_book, parse_decimal, parse_iso_utc, parse_rounded_int
-from gridstar.operators.common import align, broadcast_if_small, pick_per_key
+from gridstar.operators.common import align, pick_per_key
 
 # Target columns of the lines feed and their synonyms, in priority order (matched ignoring case).
 LINES_SYNONYMS = {
@@ -47,7 +47,8 @@ def conform_lines(raw: DataFrame) -> DataFrame:
 
 def normalize_books(raw: DataFrame) -> DataFrame:
     """Canonical book name per distinct raw provider spelling, with its row count."""
-    return raw.groupBy("provider").agg(F.count(F.lit(1)).alias("rows")).select(
+    providers = conform_lines(raw).select(F.col("book").alias("provider"))
+    return providers.groupBy("provider").agg(F.count(F.lit(1)).alias("rows")).select(
         "provider", normalize_book("provider").alias("book"), "rows"
     )
 
@@ -77,9 +78,9 @@ def typed_lines(conformed: DataFrame, games: DataFrame) -> DataFrame:
     """Conformed lines joined to their scheduled game, with canonical book and typed values.
 
     Keeps ``src_seq``.  ``games`` holds one row per (season, week, home, away)
-    with its game id; it is small and broadcast after a size check.
+    with its game id.
     """
-    joined = conformed.join(broadcast_if_small(games), ["season", "week", "home_team", "away_team"], "inner")
+    joined = conformed.join(games, ["season", "week", "home_team", "away_team"], "inner")
     return joined.select(
         "src_seq",
         "game_id",
@@ -118,7 +119,7 @@ def validate_lines(conformed: DataFrame, games: DataFrame, books: Sequence[str]
     """Line snapshots that cannot be stored, with the first reason: no_game, other_book, bad_timestamp."""
     wanted = canonical_books(books)
     matched = conformed.join(
-        broadcast_if_small(games.select("season", "week", "home_team", "away_team").withColumn("_g", F.lit(True))),
+        games.select("season", "week", "home_team", "away_team").withColumn("_g", F.lit(True)),
         ["season", "week", "home_team", "away_team"],
         "left",
     )

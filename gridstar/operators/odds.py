@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from gridstar import schemas
 from gridstar.functions.columns import game_id, kickoff, parse_commence, round_price, strip, utc_date
-from gridstar.operators.common import broadcast_if_small, pick_per_key
+from gridstar.operators.common import pick_per_key
 
 # Fixed lower-case team names and the codes they stand for: 32 teams of the league the odds
 # feed covered, with former names and city-only forms.  A name from the team feed wins over these.
@@ -61,7 +61,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 def resolve_event_teams(events: DataFrame, aliases: DataFrame) -> DataFrame:
     """Event team names translated to codes; events with an unknown name drop."""
-    lookup = broadcast_if_small(aliases.select("alias", "team_abbr"))
+    lookup = aliases.select("alias", "team_abbr")
     ev = distinct_events(events).select(
         F.col("id").alias("event_id"),
         parse_commence("commence_time").alias("commence_utc")
@@ -86,16 +86,14 @@ def match_events_to_games(resolved: DataFrame, schedule: DataFrame) -> DataFrame
     smallest sequence in any season.  One equi-join on the pairing, then one
     aggregate per event; no per-event scans.
     """
-    games = broadcast_if_small(
-        schedule.select(
-            F.col("home_team").alias("home_abbr"),
-            F.col("away_team").alias("away_abbr"),
-            F.col("src_seq").alias("game_src_seq"),
-            "season",
-            "week",
-            game_id("season", "week", "home_team", "away_team").alias("game_id"),
-            F.to_date(kickoff("game_date")).alias("game_date"),
-        )
+    games = schedule.select(
+        F.col("home_team").alias("home_abbr"),
+        F.col("away_team").alias("away_abbr"),
+        F.col("src_seq").alias("game_src_seq"),
+        "season",
+        "week",
+        game_id("season", "week", "home_team", "away_team").alias("game_id"),
+        F.to_date(kickoff("game_date")).alias("game_date"),
     )
     cand = resolved.join(games, ["home_abbr", "away_abbr"], "inner")
     in_band = F.coalesce(F.abs(F.datediff(utc_date("commence_utc"), F.col("game_date"))) <= 2, F.lit(False))
@@ -277,11 +275,10 @@ def build_prop_lines(
 
 
 def parsed_from_payloads(payloads: DataFrame) -> DataFrame:
-    """Usable parsed documents of every landed payload row (repeated rows are harmless downstream)."""
-    parsed = parse_documents(payloads)
-    return parsed.where(F.col("problem").isNull()).select(
-        "event_id", "ts", F.col("doc.bookmakers").alias("bookmakers")
-    )
+    """Bookmakers of every landed payload row, null for unusable ones (repeated rows are harmless downstream)."""
+    is_object = F.regexp_like(F.col("body"), F.lit(r"^\s*\{"))
+    bookmakers = F.when(is_object, F.from_json("body", schemas.ODDS_DOCUMENT)["bookmakers"])
+    return payloads.select("event_id", "ts", bookmakers.alias("bookmakers"))
 
 
 PROP_COLUMNS = [f.name for f in schemas.PROP_LINES.fields]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstar.functions.columns import implied_probability, strip
@@ -21,12 +21,11 @@ MARKET_MEASURE = {
 def latest_prop_lines(stored: DataFrame) -> DataFrame:
     """Every row at the latest capture of each (game, book, player, market).
 
-    The latest capture is an aggregate (map-side combined) that is then
-    semi-joined back, so a heavily quoted player never sits whole in one
-    window partition.
+    A group is one player's market at one book in one game, so it holds no
+    more than the captures of that game.
     """
-    latest = stored.groupBy(*PROP_GROUP).agg(F.max("ts").alias("ts"))
-    rows = stored.join(latest, PROP_GROUP + ["ts"], "left_semi")
+    latest = F.max("ts").over(Window.partitionBy(*PROP_GROUP))
+    rows = stored.withColumn("_latest", latest).where("ts = _latest")
     return rows.select(*PROP_GROUP, "line_value", "over_odds", "under_odds", "ts", "season", "week")
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstar.functions.columns import UNKNOWN_SLOT
-from gridstar.operators.common import broadcast_if_small
+from gridstar.functions.columns import UNKNOWN_SLOT, nan_to_null
 from gridstar.schemas import MEASURES
 
 # Synonyms of the fixed weekly columns, in priority order (compared case-sensitively).
@@ -34,6 +33,15 @@ def conform_weekly(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(renames) if renames else raw
 
 
+def typed_weekly(raw: DataFrame) -> DataFrame:
+    """Conformed stat lines with typed keys and measures; NaN measures become null."""
+    lines = conform_weekly(raw)
+    whole = {c: F.col(c).cast("int") for c in ("season", "week")}
+    return lines.withColumns(
+        whole | {m: nan_to_null(F.col(m).cast("double")) for m in MEASURES if m in lines.columns}
+    )
+
+
 def total_touchdowns() -> F.Column:
     """Rushing plus receiving touchdowns, null or NaN counting as 0; passing touchdowns excluded."""
     def zero(c: str):
@@ -47,13 +55,11 @@ def attach_schedule(weekly: DataFrame, team_games: DataFrame, keep_unknown: bool
 
     Exact comparison; a line matching two schedule rows (a game sent twice)
     yields two rows, one matching none drops, and lines in an ``Unknown`` slot
-    drop.  The schedule side is small and broadcast after a size check.
+    drop.
     """
     games = team_games if keep_unknown else team_games.where(F.col("time_slot") != UNKNOWN_SLOT)
-    games = broadcast_if_small(
-        games.select(
-            F.col("src_seq").alias("game_src_seq"), "season", "week", "team", "game_id", "kickoff", "time_slot"
-        )
+    games = games.select(
+        F.col("src_seq").alias("game_src_seq"), "season", "week", "team", "game_id", "kickoff", "time_slot"
     )
     measures = [F.col(m) if m in weekly.columns else F.lit(None).cast("double").alias(m) for m in MEASURES]
     lines = weekly.select(
@@ -75,6 +81,14 @@ def filter_recent_weeks(attached: DataFrame, weeks: int = 4) -> DataFrame:
     return attached.where((F.col("season") == season) & (F.col("week") >= week - weeks + 1))
 
 
+def count_team_games(team_games: DataFrame) -> DataFrame:
+    """Scheduled games per season, week and team, and how many of them have a known slot."""
+    return team_games.groupBy("season", "week", "team").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("time_slot") != UNKNOWN_SLOT).alias("known"),
+    )
+
+
 def validate_weekly(weekly: DataFrame, team_games: DataFrame) -> DataFrame:
     """Stat lines that can never reach the player fact, each with the first reason that excludes it.
 
@@ -82,11 +96,7 @@ def validate_weekly(weekly: DataFrame, team_games: DataFrame) -> DataFrame:
     Unknown slot), ``null_name``, ``null_position``.  Null ids are not a
     reason, because ids are filled later.
     """
-    per_team = team_games.groupBy("season", "week", "team").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.count_if(F.col("time_slot") != UNKNOWN_SLOT).alias("known"),
-    )
-    joined = weekly.join(broadcast_if_small(per_team), ["season", "week", "team"], "left")
+    joined = weekly.join(count_team_games(team_games), ["season", "week", "team"], "left")
     reason = (
         F.when(F.col("games").isNull(), F.lit("no_game"))
         .when(F.col("known") == 0, F.lit("unknown_slot"))

@@ -30,7 +30,7 @@ def team_games(spark: SparkSession, root: str, seasons: Sequence[int] | None = N
 
 
 def attached_lines(spark: SparkSession, root: str, seasons: Sequence[int] | None = None) -> DataFrame:
-    weekly = weekly_op.conform_weekly(feeds.scan_weekly(spark, root, seasons))
+    weekly = weekly_op.typed_weekly(feeds.scan_weekly_raw(spark, root, seasons))
     return weekly_op.attach_schedule(weekly, team_games(spark, root, seasons))
 
 
@@ -121,7 +121,7 @@ def filter_recent_weeks(spark: SparkSession, root: str, weeks: int = 4) -> DataF
 
 def validate_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Stat lines that never reach the fact, with the first reason."""
-    weekly = weekly_op.conform_weekly(feeds.scan_weekly(spark, root))
+    weekly = weekly_op.typed_weekly(feeds.scan_weekly_raw(spark, root))
     games = schedule_op.schedule_to_team_games(feeds.scan_schedule(spark, root))
     return weekly_op.validate_weekly(weekly, games)
 
@@ -200,69 +200,15 @@ def downcast_fact_floats(spark: SparkSession, root: str) -> DataFrame:
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """One-row audit of a player-fact build: counts per stage and drops by reason.
 
-    Every count is an aggregate over a lazily built stage; the counts are
-    gathered into one row by a pivot on metric name, without a cross join.
+    One pass counts the stat lines against the games of their team, another
+    one folds the resolved lines to groups, then fact rows, then one row.
     """
-    seasons = DEFAULT_SEASONS
-    weekly = weekly_op.conform_weekly(feeds.scan_weekly(spark, root, seasons))
-    games = team_games(spark, root, seasons)
-    matched = weekly_op.attach_schedule(weekly, games, keep_unknown=True)
-    lines_left = weekly.select("src_seq", "season", "week", "team").join(
-        games.select("season", "week", "team").distinct(), ["season", "week", "team"], "left_anti"
-    )
-    resolved = identity_op.resolve_player_ids(
-        weekly_op.attach_schedule(weekly, games), resolver(spark, root)
-    )
-    averages = facts_op.player_slot_averages(resolved)
-    fact = facts_op.one_spelling_per_key(averages)
-
-    def metrics(df: DataFrame, exprs: dict) -> DataFrame:
-        stacked = ", ".join(f"'{k}', `{k}`" for k in exprs)
-        return df.agg(*[e.cast("bigint").alias(k) for k, e in exprs.items()]).selectExpr(
-            f"stack({len(exprs)}, {stacked}) as (metric, value)"
-        )
-
-    null_key = F.greatest(*[F.col(c).isNull().cast("int") for c in facts_op.GROUP_KEY]) == 1
-    parts = [
-        metrics(weekly, {"weekly_rows": F.count(F.lit(1))}),
-        metrics(lines_left, {"no_game": F.count(F.lit(1))}),
-        metrics(
-            matched,
-            {
-                "unknown_slot": F.count_if(F.col("time_slot") == "Unknown"),
-                "kept_rows": F.count_if(F.col("time_slot") != "Unknown"),
-            },
-        ),
-        metrics(
-            resolved,
-            {
-                "ids_own": F.count_if(F.col("tier") == "own"),
-                "ids_roster": F.count_if(F.col("tier") == "roster"),
-                "ids_legacy": F.count_if(F.col("tier") == "legacy"),
-                "null_key_rows": F.count_if(null_key),
-            },
-        ),
-        metrics(averages, {"groups": F.count(F.lit(1))}),
-        metrics(
-            fact,
-            {
-                "fact_rows": F.count(F.lit(1)),
-                "null_player_ids": F.count_if(F.col("player_id").isNull()),
-                "seasons": F.count_distinct("season"),
-                "teams": F.count_distinct("team_abbr"),
-            },
-        ),
-    ]
-    order = [
-        "weekly_rows", "no_game", "unknown_slot", "kept_rows", "ids_own", "ids_roster", "ids_legacy",
-        "null_key_rows", "groups", "fact_rows", "null_player_ids", "seasons", "teams",
-    ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    wide = long.groupBy().pivot("metric", order).agg(F.first("value"))
-    return wide.select(
-        *[F.col(c).cast("bigint") for c in order[:10]],
-        (F.col("groups") - F.col("fact_rows")).cast("bigint").alias("name_collisions"),
-        *[F.col(c).cast("bigint") for c in order[10:]],
+    weekly = weekly_op.typed_weekly(feeds.scan_weekly_raw(spark, root, DEFAULT_SEASONS))
+    per_team = weekly_op.count_team_games(team_games(spark, root, DEFAULT_SEASONS))
+    lines = weekly.join(per_team, ["season", "week", "team"], "left").agg(
+        F.count(F.lit(1)).alias("weekly_rows"),
+        F.count_if(F.col("games").isNull()).alias("no_game"),
+        F.sum(F.col("games") - F.col("known")).alias("unknown_slot"),
+        F.sum("known").alias("kept_rows"),
     )
+    return facts_op.audit_fact(resolved_lines(spark, root, DEFAULT_SEASONS), lines)

@@ -16,7 +16,7 @@ from gridstar.sources import feeds
 
 
 def raw_lines(spark: SparkSession, root: str, seasons: Sequence[int] | None = None) -> DataFrame:
-    return feeds.scan_lines(spark, feeds.lines_landing(root), seasons)
+    return feeds.scan_lines_raw(spark, feeds.lines_landing(root), seasons)
 
 
 def typed_lines(spark: SparkSession, root: str, seasons: Sequence[int] | None = None,
@@ -38,7 +38,7 @@ def stored_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     """Game-line snapshots as landed, numbers still text."""
-    return raw_lines(spark, root)
+    return feeds.scan_lines(spark, feeds.lines_landing(root))
 
 
 def conform_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -59,6 +59,17 @@ def _counts(star: tables.StarSchema, names: Sequence[str]) -> DataFrame:
     return out
 
 
+def store_rejects(star: tables.StarSchema, spark: SparkSession, root: str) -> None:
+    """Store what the feeds hold that no table can, with the reason; a later load replaces it."""
+    rejects = {
+        "weekly_stats": facts_plan.validate_weekly(spark, root),
+        "game_lines": lines_plan.validate_lines(spark, root),
+        "odds_payloads": props_plan.parse_odds_payloads_quarantine(spark, root),
+    }
+    for feed, rows in rejects.items():
+        star.quarantine(feed, rows.schema).overwrite(rows)
+
+
 def run_full_load(spark: SparkSession, root: str, store: str | None = None,
                   seasons: Sequence[int] = DEFAULT_SEASONS, roster_only: bool = False,
                   roster_season: int = facts_plan.DEFAULT_ROSTER_SEASON, replace: bool = True,
@@ -100,11 +111,13 @@ def run_full_load(spark: SparkSession, root: str, store: str | None = None,
         identity_op.roster_snapshot_first(feeds.scan_rosters(spark, root, seasons)),
         ["player_id"],
     )
+    store_rejects(star, spark, root)
     return _counts(star, [tables.TEAM_TABLE, tables.PLAYER_TABLE, tables.SLOT_TABLE, tables.LINES_TABLE,
                           tables.FACT_TABLE, tables.PROPS_TABLE])
 
 
 def run_daily_load(spark: SparkSession, root: str, store: str | None = None, weeks: int = 4,
+                   roster_only: bool = False, roster_season: int = facts_plan.DEFAULT_ROSTER_SEASON,
                    run_ts: dt.datetime | None = None) -> DataFrame:
     """Reload only the last ``weeks`` week numbers of the latest season, keeping all other history.
 
@@ -116,7 +129,7 @@ def run_daily_load(spark: SparkSession, root: str, store: str | None = None, wee
     """
     if store is None:
         store = work_dir(spark, "star")
-        run_full_load(spark, root, store, run_ts=run_ts)
+        run_full_load(spark, root, store, roster_only=roster_only, roster_season=roster_season, run_ts=run_ts)
     star = tables.StarSchema(spark, store)
     rosters = feeds.scan_rosters(spark, root)
     lookup = identity_op.player_id_resolver(rosters)
@@ -127,25 +140,51 @@ def run_daily_load(spark: SparkSession, root: str, store: str | None = None, wee
         return _counts(star, [tables.FACT_TABLE])
     season, first_week = int(top["s"]), int(top["w"])
     resolved = identity_op.resolve_player_ids(recent, lookup)
-    fact = tables._stamp(facts_op.build_player_fact(resolved, [season]), run_ts)
+    players = identity_op.latest_player_snapshot(resolved)
+    if roster_only:
+        resolved = identity_op.filter_current_roster(resolved, rosters, roster_season)
+        players = identity_op.roster_snapshot_last(rosters, roster_season)
+    fact = tables._stamp(facts_op.build_player_fact(resolved, [season], current_roster_only=roster_only), run_ts)
     table = star.table(tables.FACT_TABLE)
     table.evolve(schemas.STORED_FACT)
     kept = table.read([season]).where(F.col("week") < first_week)
     fresh = tables.set_aside_null_keys(fact, schemas.FACT_KEY, star.quarantine(tables.FACT_TABLE, schemas.STORED_FACT))
     table.replace_parts(kept.unionByName(fresh.select(*kept.columns)), [season])
-    tables.upsert_dimension(star.table(tables.PLAYER_TABLE), identity_op.latest_player_snapshot(resolved),
-                            ["player_id"])
+    tables.upsert_dimension(star.table(tables.PLAYER_TABLE), players, ["player_id"])
     tables.upsert_dimension(star.table(tables.TEAM_TABLE), team_dimension_rows(spark, root), ["team_abbr"])
     if _lines_feed_present(spark, root):
         tables.load_lines(star, lines_plan.typed_lines(spark, root, [season]), [season], replace=False, run_ts=run_ts)
     tables.load_props(star, props_plan.prop_lines(spark, root, keep_positions=True), run_ts=run_ts)
     tables.backfill_legacy_ids(star, lookup)
+    store_rejects(star, spark, root)
     return _counts(star, [tables.LINES_TABLE, tables.FACT_TABLE, tables.PROPS_TABLE])
 
 
 # ---- table jobs --------------------------------------------------------------------------------
 
 
+def set_aside_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Stat lines that never reach the fact, stored with the first reason and read back."""
+    return _stored_rejects(facts_plan.validate_weekly(spark, root), "weekly-rejects")
+
+
+def set_aside_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Line snapshots that cannot be stored as game lines, stored with the first reason and read back."""
+    return _stored_rejects(lines_plan.validate_lines(spark, root), "line-rejects")
+
+
+def parse_odds_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed odds documents; those that cannot be used are stored with the reason."""
+    _stored_rejects(props_plan.parse_odds_payloads_quarantine(spark, root), "document-rejects")
+    return props_plan.parse_odds_payloads(spark, root)
+
+
+def _stored_rejects(rows: DataFrame, name: str) -> DataFrame:
+    table = StoredTable(rows.sparkSession, work_dir(rows.sparkSession, name), rows.schema, None)
+    table.overwrite(rows)
+    return table.read()
+
+
 def load_fact_table(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Stored fact after a full load, then a replace of 2025-2026 with freshly built rows."""
     star = tables.StarSchema(spark, work_dir(spark, "fact"))

@@ -94,22 +94,16 @@ class StoredTable:
             raise
 
     def current(self) -> Version:
-        """The newest committed version: one small job over the manifest, newest version only."""
-        newest = (
-            self._manifest()
-            .groupBy("version")
-            .agg(F.collect_list(F.struct("part", "write_id", "schema_json")).alias("rows"))
-            .orderBy(F.desc("version"))
-            .limit(1)
-            .collect()
-        )
-        if not newest:
+        """The newest committed version; the entries of older ones are never gathered."""
+        manifest = self._manifest()
+        number = manifest.agg(F.max("version").alias("v")).first()["v"]
+        if number is None:
             return Version(0, [], None)
-        rows = newest[0]["rows"]
+        rows = manifest.where(F.col("version") == number).select("part", "write_id", "schema_json").collect()
         schema_json = next((r["schema_json"] for r in rows if r["schema_json"]), None)
         schema = T.StructType.fromJson(json.loads(schema_json)) if schema_json else None
         entries = [(r["part"], r["write_id"]) for r in rows if r["write_id"] is not None]
-        return Version(int(newest[0]["version"]), entries, schema)
+        return Version(int(number), entries, schema)
 
     def last_batch(self, stream: str) -> int:
         """Greatest stream batch id committed to this table, -1 if none."""
@@ -174,7 +168,8 @@ class StoredTable:
         if self.part is None:
             rows.write.parquet(root)
             return [(None, write_id)]
-        rows.write.partitionBy(self.part).parquet(root)
+        # Rebalancing gives a small season one file and splits a large one.
+        rows.hint("rebalance", F.col(self.part)).write.partitionBy(self.part).parquet(root)
         found = (
             self.spark.read.schema(schema).parquet(root).select(self.part).distinct().collect()
         )

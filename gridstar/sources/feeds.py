@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from gridstar import schemas
 from gridstar.functions.columns import nan_to_null, parse_commence
+from gridstar.operators.common import align
 
 
 def feed_path(root: str, name: str) -> str:
@@ -103,7 +104,12 @@ def scan_teams(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, roots: str | Sequence[str], seasons: Iterable[int] | None = None) -> DataFrame:
-    """Game lines from the first landing place that exists.
+    """Game lines with the declared columns; those that the feed lacks are null."""
+    return align(scan_lines_raw(spark, roots, seasons), schemas.LINES)
+
+
+def scan_lines_raw(spark: SparkSession, roots: str | Sequence[str], seasons: Iterable[int] | None = None) -> DataFrame:
+    """Game lines from the first landing place that exists, with whatever columns they landed with.
 
     ``roots`` are dataset paths tried in order.  None existing gives an empty
     table; one that exists but cannot be read raises.
@@ -116,7 +122,7 @@ def scan_lines(spark: SparkSession, roots: str | Sequence[str], seasons: Iterabl
             if _is_missing(err):
                 continue
             raise
-        return _seasons(df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.LINES.fields]), seasons)
+        return _seasons(df, seasons)
     return _seasons(empty(spark, schemas.LINES), seasons)
 
 

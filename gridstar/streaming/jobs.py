@@ -29,7 +29,7 @@ from gridstar.operators import lines as lines_op
 from gridstar.operators import odds as odds_op
 from gridstar.operators import schedule as schedule_op
 from gridstar.operators import weekly as weekly_op
-from gridstar.operators.common import broadcast_if_small, pick_per_key
+from gridstar.operators.common import pick_per_key
 from gridstar.schemas import AVERAGED, FACT_KEY, GROUP_KEY, LINES_KEY
 from gridstar.sinks import tables
 from gridstar.sinks.store import StoredTable, null_safe_anti
@@ -50,6 +50,14 @@ def file_stream(spark: SparkSession, landing: str, pattern: str, schema: T.Struc
     return reader.option("pathGlobFilter", pattern).parquet(landing)
 
 
+def landed_schema(spark: SparkSession, landing: str, pattern: str, declared: T.StructType) -> T.StructType:
+    """Schema of what has landed, as a feed may name its columns its own way; ``declared`` while nothing has."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(f"{landing}/{pattern}").schema
+    except AnalysisException:
+        return declared
+
+
 def _is_folder(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Whether the files read at ``path`` lie below it; false while nothing has landed."""
     try:
@@ -98,7 +106,7 @@ def stream_game_lines(spark: SparkSession, landing: str, schedule: DataFrame, st
     name = stream_identity("game_lines", checkpoint)
     table = game_lines_table(spark, store)
     quarantine = StoredTable(spark, f"{store}/_quarantine/{tables.LINES_TABLE}", LINES_WITH_SEQ, None)
-    games = broadcast_if_small(schedule_op.distinct_games(schedule))
+    games = schedule_op.distinct_games(schedule)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         typed = lines_op.build_game_lines(lines_op.conform_lines(df), games, books, keep_seq=True).withColumn(
@@ -119,7 +127,8 @@ def stream_game_lines(spark: SparkSession, landing: str, schedule: DataFrame, st
                 table.replace_parts(merged, seasons, name, batch_id)
             rows.unpersist()
 
-    run_until_caught_up(file_stream(spark, landing, pattern, schemas.LINES, max_files), batch, checkpoint, "game_lines")
+    landed = landed_schema(spark, landing, pattern, schemas.LINES)
+    run_until_caught_up(file_stream(spark, landing, pattern, landed, max_files), batch, checkpoint, "game_lines")
     return table
 
 
@@ -146,7 +155,7 @@ def stream_latest_lines(spark: SparkSession, landing: str, schedule: DataFrame,
     """Board of each book's newest line per game; an older snapshot arriving late never replaces a newer one."""
     name = stream_identity("latest_lines", checkpoint)
     board = StoredTable(spark, f"{store}/line_board", BOARD, "season")
-    games = broadcast_if_small(schedule_op.distinct_games(schedule))
+    games = schedule_op.distinct_games(schedule)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if not once_per_batch(board, name, batch_id):
@@ -161,8 +170,8 @@ def stream_latest_lines(spark: SparkSession, landing: str, schedule: DataFrame,
                                 name, batch_id)
         newest.unpersist()
 
-    run_until_caught_up(file_stream(spark, landing, pattern, schemas.LINES, max_files), batch, checkpoint,
-                        "latest_lines")
+    landed = landed_schema(spark, landing, pattern, schemas.LINES)
+    run_until_caught_up(file_stream(spark, landing, pattern, landed, max_files), batch, checkpoint, "latest_lines")
     return board
 
 
@@ -235,12 +244,7 @@ def stream_player_fact(spark: SparkSession, landing: str, schedule: DataFrame, r
     def batch(df: DataFrame, batch_id: int) -> None:
         if not once_per_batch(acc, name, batch_id):
             return
-        weekly = weekly_op.conform_weekly(
-            df.where(F.col("season").isin(chosen)).withColumns(
-                {f.name: F.nanvl(F.col(f.name), F.lit(None).cast("double"))
-                 for f in schemas.WEEKLY.fields if isinstance(f.dataType, T.DoubleType)}
-            )
-        )
+        weekly = weekly_op.typed_weekly(df.where(F.col("season").isin(chosen)))
         resolved = identity_op.resolve_player_ids(weekly_op.attach_schedule(weekly, games), lookup)
         part = _partials(resolved).persist()
         touched = [r["season"] for r in part.select("season").distinct().collect()]
@@ -249,8 +253,8 @@ def stream_player_fact(spark: SparkSession, landing: str, schedule: DataFrame, r
             acc.replace_parts(merged, touched, name, batch_id)
         part.unpersist()
 
-    run_until_caught_up(file_stream(spark, landing, pattern, schemas.WEEKLY, max_files), batch, checkpoint,
-                        "player_fact")
+    landed = landed_schema(spark, landing, pattern, schemas.WEEKLY)
+    run_until_caught_up(file_stream(spark, landing, pattern, landed, max_files), batch, checkpoint, "player_fact")
     return acc
 
 
@@ -300,9 +304,9 @@ def stream_line_activity_windows(spark: SparkSession, landing: str, output: str,
     the allowance defines.  State is kept by Spark's streaming aggregation;
     the Parquet file sink commits each batch exactly once.
     """
-    raw = file_stream(spark, landing, pattern, schemas.LINES, max_files)
-    events = raw.select(
-        normalize_book("provider").alias("book"), parse_iso_utc("updated_at").alias("event_time")
+    raw = file_stream(spark, landing, pattern, landed_schema(spark, landing, pattern, schemas.LINES), max_files)
+    events = lines_op.conform_lines(raw).select(
+        normalize_book("book").alias("book"), parse_iso_utc("line_timestamp").alias("event_time")
     ).where(F.col("event_time").isNotNull())
     counts = (
         events.withWatermark("event_time", lateness)

@@ -8,6 +8,7 @@ from gridstar.plans import facts as fact_jobs
 from gridstar.plans import lines as line_jobs
 from gridstar.plans import loads
 from gridstar.plans import props as prop_jobs
+from gridstar.plans import reports
 from gridstar.sinks import tables
 
 
@@ -72,10 +73,14 @@ def test_daily_load_keeps_history(spark, small, scratch):
     assert rows(after.where(untouched), FACT_COLS) == rows(before.where(untouched), FACT_COLS)
     assert after.where(~untouched).count() > 0
 
+    star = tables.StarSchema(spark, store)
+    counts = reports.quarantine_summary(spark, small).groupBy("feed", "reason").agg(F.sum("rows").alias("n"))
+    for feed in ("weekly_stats", "game_lines", "odds_payloads"):
+        stored = star.quarantine(feed, schemas.WEEKLY).read().groupBy("reason").agg(F.count("*").alias("n"))
+        assert rows(stored, ["reason", "n"]) == rows(counts.where(F.col("feed") == feed), ["reason", "n"])
 
-def test_surrogate_repairs_agree_with_the_backfill(spark, small):
-    from gridstar.plans import reports
 
+def test_surrogate_repairs_agree_with_the_backfill(spark, small):
     repairs = reports.surrogate_id_repairs(spark, small).cache()
     after = loads.backfill_legacy_ids(spark, small)
     before = facts_op.build_player_fact(
