@@ -178,7 +178,10 @@ def attach_odds_payloads(payloads: DataFrame, matched: DataFrame) -> DataFrame:
 
 def flatten_odds(parsed: DataFrame) -> DataFrame:
     """One row per outcome, with bookmaker, market and outcome positions in document order."""
-    books = parsed.select("event_id", "ts", F.posexplode("bookmakers").alias("book_pos", "bk"))
+    # Outer, then filtered: else Spark tests the array first, and parses the document once more for that.
+    books = parsed.select("event_id", "ts", F.posexplode_outer("bookmakers").alias("book_pos", "bk")).where(
+        F.col("book_pos").isNotNull()
+    )
     markets = books.select(
         "event_id", "ts", "book_pos", F.col("bk.title").alias("title"),
         F.posexplode("bk.markets").alias("market_pos", "mk"),

@@ -30,7 +30,7 @@ def stream_latest_lines(spark: SparkSession, root: str) -> DataFrame:
     """Live board of each book's latest line per game."""
     base = work_dir(spark, "stream-board")
     board = jobs.stream_latest_lines(spark, root, feeds.scan_schedule(spark, root), base, f"{base}/checkpoint")
-    return board.read().select(
+    return jobs.newest_lines(board.read()).select(
         "game_id", "book", "line_timestamp", "spread_close", "total_close", "home_moneyline", "away_moneyline"
     )
 

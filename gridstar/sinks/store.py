@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -211,13 +211,16 @@ class StoredTable:
         schema = v.schema or self.schema
         self._commit(v, v.entries + self._write(df, schema), schema, stream, batch_id)
 
-    def compact(self, min_folders: int = 2) -> list[int | None]:
+    def compact(
+        self, min_folders: int = 2, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> list[int | None]:
         """Rewrite each partition value stored in ``min_folders`` or more folders into a single new folder.
 
         Streams and repeated inserts leave many small folders per season;
-        compacting keeps reads to one folder per season.  Content is
-        unchanged, superseded folders stay on disk, and one version is
-        committed.  Returns the compacted partition values.
+        compacting keeps reads to one folder per season.  Rows are unchanged,
+        unless ``merge`` folds those that belong together.  Superseded folders
+        stay on disk, and one version is committed.  Returns the compacted
+        partition values.
         """
         v = self.current()
         schema = v.schema or self.schema
@@ -227,13 +230,9 @@ class StoredTable:
         crowded = sorted((p for p, n in counts.items() if n >= min_folders), key=lambda p: (p is None, p or 0))
         if not crowded:
             return []
-        if self.part is None:
-            new = self._write(self.read(), schema)
-            self._commit(v, new, schema)
-            return crowded
         kept = [e for e in v.entries if e[0] not in set(crowded)]
-        new = self._write(self.read(crowded), schema)
-        self._commit(v, kept + new, schema)
+        rows = self.read(None if self.part is None else crowded)
+        self._commit(v, kept + self._write(merge(rows) if merge else rows, schema), schema)
         return crowded
 
     def evolve(self, target: T.StructType) -> list[str]:

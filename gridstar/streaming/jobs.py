@@ -85,6 +85,10 @@ def stream_identity(kind: str, checkpoint: str) -> str:
     return f"{kind}@{checkpoint.rstrip('/')}"
 
 
+# A season that batches have left in so many folders is rewritten as one, so neither reads nor the manifest keep growing.
+COMPACT_FROM = 16
+
+
 def once_per_batch(table: StoredTable, stream: str, batch_id: int) -> bool:
     """True when ``batch_id`` is new for ``table`` (a replayed batch returns False)."""
     return table.last_batch(stream) < batch_id
@@ -115,6 +119,7 @@ def stream_game_lines(spark: SparkSession, landing: str, schedule: DataFrame, st
         null_key = F.col("line_timestamp").isNull() | F.col("game_id").isNull() | F.col("book").isNull()
         if once_per_batch(quarantine, name, batch_id):
             quarantine.append(typed.where(null_key), name, batch_id)
+            quarantine.compact(COMPACT_FROM)
         if once_per_batch(table, name, batch_id):
             rows = pick_per_key(typed.where(~null_key), LINES_KEY, ["src_seq"], largest=False).persist()
             seasons = [r["season"] for r in rows.select("season").distinct().collect()]
@@ -122,6 +127,7 @@ def stream_game_lines(spark: SparkSession, landing: str, schedule: DataFrame, st
             later = stored.select(*LINES_KEY, F.col("src_seq").alias("stored_seq"))
             if rows.join(later, LINES_KEY).where("src_seq < stored_seq").isEmpty():
                 table.append(null_safe_anti(rows, stored, LINES_KEY), name, batch_id)
+                table.compact(COMPACT_FROM)
             else:  # a file landed out of order: its rows take the place of stored ones
                 merged = pick_per_key(stored.unionByName(rows), LINES_KEY, ["src_seq"], largest=False)
                 table.replace_parts(merged, seasons, name, batch_id)
@@ -132,7 +138,7 @@ def stream_game_lines(spark: SparkSession, landing: str, schedule: DataFrame, st
     return table
 
 
-# ---- latest line board: upsert the newest snapshot per game and book ----------------------------
+# ---- latest line board: the newest snapshot per game and book -----------------------------------
 
 BOARD = T.StructType(
     [
@@ -149,10 +155,19 @@ BOARD = T.StructType(
 )
 
 
+def newest_lines(snapshots: DataFrame) -> DataFrame:
+    """The latest snapshot of each game and book."""
+    return pick_per_key(snapshots, ["game_id", "book"], ["line_timestamp", "src_seq"])
+
+
 def stream_latest_lines(spark: SparkSession, landing: str, schedule: DataFrame, store: str, checkpoint: str,
                         pattern: str = "game_lines.parquet", max_files: int | None = None,
                         books: Sequence[str] | None = lines_op.DEFAULT_BOOKS) -> StoredTable:
-    """Board of each book's newest line per game; an older snapshot arriving late never replaces a newer one."""
+    """Board of each book's newest line per game; an older snapshot arriving late never replaces a newer one.
+
+    Each batch appends its own newest lines.  ``newest_lines`` of the table is
+    the board; compaction drops the lines that newer ones have replaced.
+    """
     name = stream_identity("latest_lines", checkpoint)
     board = StoredTable(spark, f"{store}/line_board", BOARD, "season")
     games = schedule_op.distinct_games(schedule)
@@ -162,13 +177,8 @@ def stream_latest_lines(spark: SparkSession, landing: str, schedule: DataFrame,
             return
         typed = lines_op.build_game_lines(lines_op.conform_lines(df), games, books, keep_seq=True)
         typed = typed.where(F.col("line_timestamp").isNotNull()).select(*[f.name for f in BOARD.fields])
-        newest = pick_per_key(typed, ["game_id", "book"], ["line_timestamp", "src_seq"], largest=True).persist()
-        touched = [r["season"] for r in newest.select("season").distinct().collect()]
-        if touched:
-            merged = board.read(touched).unionByName(newest)
-            board.replace_parts(pick_per_key(merged, ["game_id", "book"], ["line_timestamp", "src_seq"]), touched,
-                                name, batch_id)
-        newest.unpersist()
+        board.append(newest_lines(typed), name, batch_id)
+        board.compact(COMPACT_FROM, newest_lines)
 
     landed = landed_schema(spark, landing, pattern, schemas.LINES)
     run_until_caught_up(file_stream(spark, landing, pattern, landed, max_files), batch, checkpoint, "latest_lines")
@@ -205,7 +215,8 @@ def _merge_partials(parts: DataFrame) -> DataFrame:
 
 
 def fact_from_accumulators(acc: DataFrame, season_range: str) -> DataFrame:
-    """The player fact from per-group sums and counts, one spelling per table key."""
+    """The player fact from the sums and counts that batches have added, one spelling per table key."""
+    acc = _merge_partials(acc)
     averages = acc.select(
         *[c for c in acc.columns if not c.endswith("_sum") and not c.endswith("_n") and c != "lines"],
         *[
@@ -232,8 +243,8 @@ def stream_player_fact(spark: SparkSession, landing: str, schedule: DataFrame, r
                        max_files: int | None = None) -> StoredTable:
     """Keep per-group sums and counts current as stat lines land; late lines and corrections update their group.
 
-    Each batch aggregates its own lines (map-side combined), then only the
-    seasons it touched are rewritten with the merged accumulators.
+    Each batch appends the sums and counts of its own lines, so its work
+    doesn't grow with what is stored.  ``fact_from_accumulators`` adds them up.
     """
     name = stream_identity("player_fact", checkpoint)
     acc = StoredTable(spark, f"{store}/fact_accumulators", ACCUMULATORS, "season")
@@ -246,12 +257,8 @@ def stream_player_fact(spark: SparkSession, landing: str, schedule: DataFrame, r
             return
         weekly = weekly_op.typed_weekly(df.where(F.col("season").isin(chosen)))
         resolved = identity_op.resolve_player_ids(weekly_op.attach_schedule(weekly, games), lookup)
-        part = _partials(resolved).persist()
-        touched = [r["season"] for r in part.select("season").distinct().collect()]
-        if touched:
-            merged = _merge_partials(acc.read(touched).unionByName(part))
-            acc.replace_parts(merged, touched, name, batch_id)
-        part.unpersist()
+        acc.append(_partials(resolved), name, batch_id)
+        acc.compact(COMPACT_FROM, _merge_partials)
 
     landed = landed_schema(spark, landing, pattern, schemas.WEEKLY)
     run_until_caught_up(file_stream(spark, landing, pattern, landed, max_files), batch, checkpoint, "player_fact")
@@ -280,11 +287,11 @@ def stream_prop_lines(spark: SparkSession, landing: str, matched: DataFrame, sto
         if once_per_batch(bad_docs, name, batch_id):
             bad_docs.append(parsed.where(F.col("problem").isNotNull()).select(
                 "event_id", "ts", F.col("problem").alias("reason")), name, batch_id)
+            bad_docs.compact(COMPACT_FROM)
         if once_per_batch(props, name, batch_id):
-            good = parsed.where(F.col("problem").isNull()).select(
-                "event_id", "ts", F.col("doc.bookmakers").alias("bookmakers"))
-            lines = odds_op.build_prop_lines(good, matched, keep_positions=True)
+            lines = odds_op.build_prop_lines(odds_op.parsed_from_payloads(df), matched, keep_positions=True)
             tables.load_props(star, lines, stream=name, batch_id=batch_id)
+            props.compact(COMPACT_FROM)
 
     run_until_caught_up(file_stream(spark, landing, pattern, schemas.ODDS_PAYLOADS, max_files), batch, checkpoint,
                         "prop_lines")

@@ -30,3 +30,8 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, query):
     root = request.getfixturevalue(which)
     same_rows(job(spark, root), query, root)
+
+
+def test_each_document_is_parsed_once(spark, small):
+    plan = jobs.build_prop_lines(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

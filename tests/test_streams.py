@@ -4,6 +4,7 @@ import os
 import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from gridstar import schemas
@@ -95,7 +96,8 @@ def test_stream_reads_a_feed_that_lands_as_a_folder(spark, odd, scratch):
     assert rows(jobs.game_lines_table(spark, store).read(), cols) == rows(line_jobs.stored_lines(spark, odd), cols)
 
 
-def test_latest_lines_board_equals_batch(spark, odd, scratch):
+def test_latest_lines_board_equals_batch(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_FROM", 2)
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     paths = land_in_pieces(odd, "game_lines", landing, 3)
@@ -105,7 +107,9 @@ def test_latest_lines_board_equals_batch(spark, odd, scratch):
     paths = list(reversed(paths))
     run_in_two_stops(paths, lambda: jobs.stream_latest_lines(spark, landing, schedule, store, ckpt,
                                                              pattern="game_lines-*.parquet", max_files=1))
-    board = jobs.StoredTable(spark, f"{store}/line_board", jobs.BOARD, "season").read()
+    board = jobs.StoredTable(spark, f"{store}/line_board", jobs.BOARD, "season")
+    assert len(board.current().entries) == len(board.parts())
+    board = jobs.newest_lines(board.read())
     typed = line_jobs.typed_lines(spark, odd).where(F.col("line_timestamp").isNotNull())
     want = pick_per_key(typed.select(*[f.name for f in jobs.BOARD.fields]), ["game_id", "book"],
                         ["line_timestamp", "src_seq"])
@@ -113,7 +117,9 @@ def test_latest_lines_board_equals_batch(spark, odd, scratch):
     assert rows(board, cols) == rows(want, cols)
 
 
-def test_player_fact_stream_equals_batch(spark, odd, scratch):
+@pytest.mark.parametrize("compact_from", [3, 100])
+def test_player_fact_stream_equals_batch(spark, odd, scratch, monkeypatch, compact_from):
+    monkeypatch.setattr(jobs, "COMPACT_FROM", compact_from)
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     paths = land_in_pieces(odd, "weekly_stats", landing, 4)
