@@ -19,7 +19,7 @@ LEAST_MARGIN = 0.001
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a clear language, and fill in the language where it is missing."""
+    """Drop documents without letters or, if long, without a clear language, and fill in the language where it is missing."""
     found = language.identify_languages(docs, language.language_samples(docs), LEAST_MARGIN)
     known = found.where(F.col("lang_pred") != language.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,10 @@ def language_samples(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES, seed: in
     return {language: sample[:sample_bytes] for language, sample in samples.items()}
 
 
+def trigrams(text: bytes) -> list[bytes]:
+    return [text[i : i + 3] for i in range(len(text) - 2)]
+
+
 class CompressionClassifier:
     """One compressor per language, each with that language's sample as its dictionary."""
 
@@ -60,17 +66,30 @@ class CompressionClassifier:
             words = zstandard.ZstdCompressionDict(samples[language], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             words.precompute_compress(compression_params=how)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=words, compression_params=how))
+        self.trigrams = [Counter(trigrams(samples[language])) for language in self.languages]
+
+    def predict(self, text: str | None, least_margin: float = 0.0) -> tuple[str, float]:
+        """Language and how much smaller than with the second best language the text becomes (0 to 1).
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and how much smaller than with the second best language the text becomes (0 to 1)."""
+        Very short texts are stored as they are, so every language makes them
+        equally small.  Among equals, the language whose sample has the text's
+        trigrams most often is taken.  A margin below ``least_margin`` leaves
+        the language open only where that margin is a whole byte or more.
+        """
         text = letters(text)
         if not text.strip() or not self.languages:
             return UNKNOWN, 0.0
         pieces = [text[i : i + PIECE].encode() for i in range(0, len(text), PIECE)]
         sizes = np.array([sum(len(c.compress(p)) for p in pieces) for c in self.compressors])
-        best = int(np.argmin(sizes))
+        equal = np.flatnonzero(sizes == sizes.min())
+        best = int(equal[0])
+        if len(equal) > 1:
+            parts = trigrams(f" {text[:PIECE].strip()} ".encode())
+            best = int(max(equal, key=lambda i: sum(log1p(self.trigrams[i][p]) for p in parts)))
         second = np.delete(sizes, best).min() if len(sizes) > 1 else sum(map(len, pieces))
-        return self.languages[best], float(max(0.0, 1 - sizes[best] / max(1, second)))
+        margin = float(max(0.0, 1 - sizes[best] / max(1, second)))
+        is_open = margin < least_margin and second * least_margin >= 1
+        return UNKNOWN if is_open else self.languages[best], margin
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, bytes], least_margin: float = 0.0) -> DataFrame:
@@ -78,18 +97,17 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], least_margin:
 
     ``lang_pred`` is ``und`` if the text is null or has no letter, or if the
     best language makes it less than ``least_margin`` smaller than the next.
-    ``score`` is that margin, from 0 to 1.  Ties go to the language that comes
-    first by name.
+    Texts too short for such a margin to show get their best language.
+    ``score`` is the margin, from 0 to 1.
     """
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = CompressionClassifier(samples)
         for batch in batches:
-            found = [classifier.predict(t) for t in batch.column("text").to_pylist()]
-            names = [name if margin >= least_margin else UNKNOWN for name, margin in found]
+            found = [classifier.predict(t, least_margin) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names, pa.string()), pa.array([m for _, m in found], pa.float64())], [*batch.schema.names, "lang_pred", "score"]
+                [*batch.columns, pa.array([n for n, _ in found], pa.string()), pa.array([m for _, m in found], pa.float64())], [*batch.schema.names, "lang_pred", "score"]
             )
 
     result = docs.select(*kept)

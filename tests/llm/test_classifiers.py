@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from gridstar.llm import language
 from gridstar.llm import quality
 from gridstar.llm import toxicity
@@ -60,3 +61,20 @@ def test_language(spark):
     assert sum(r.lang_pred == r.lang for r in found if r.lang) / len(rows) > 0.97
     assert all(r.lang_pred == "und" for r in found if r.doc_id in (9001, 9002, 9004))
     assert {r.lang_pred for r in language.identify_languages(docs.limit(5), {}).collect()} == {"und"}
+
+
+def test_short_texts_keep_a_language(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(words(rng, 40, lang)), lang) for i, lang in enumerate(list(SYLLABLES) * 50)]
+    short = [(1000, "Ciónlla.", "es"), (1001, "Schung", None), (1002, "The thing whon.", "en"), (1003, "Ein verkeit schein!", None), (1004, "Os que lla", None)]
+    docs = spark.createDataFrame(rows + short + [(1005, "12 !?", "en"), (1006, "", "en")], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").where("doc_id >= 1000").collect()}
+    assert found == {1000: "es", 1001: "de", 1002: "en", 1003: "de", 1004: "es"}
+
+
+def test_long_texts_of_no_language_stay_open():
+    rng = random.Random(9)
+    classifier = language.CompressionClassifier({lang: " ".join(words(rng, 5000, lang)).encode() for lang in ("en", "de")})
+    noise = "".join(rng.choices("bcdfgjkmpqxz", k=8000))
+    assert classifier.predict(noise, 0.01)[0] == "und"
+    assert classifier.predict(noise[:30], 0.01)[0] != "und"
