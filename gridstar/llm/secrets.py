@@ -25,11 +25,22 @@ class Rule:
     least: int = 1
 
 
+# A private key runs from its BEGIN line to its END line.  Without one, it ends with its last line of base64; lines
+# may also be parted by written-out line breaks, as in JSON.  No repeat gives back what it took, so that Java's matcher
+# needs no stack for long keys.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?>"
+    r"(?:(?!-----(?:BEGIN|END) )[\s\S])*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info):\x20?[^\s\\]++)*+"
+    r"""(?:(?:[\s"'>,]|\\[nr])*+[A-Za-z0-9+/=]{32,}+"""
+    r"""|(?:\s|\\[nr])*+[A-Za-z0-9+/=]++(?![\x20\t]*+[^\x20\t\r\n\\"']))*+)"""
+)
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("hosting_token", r"(ghp|gho|ghs)_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[0-9]+-[A-Za-z0-9-]{10,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
