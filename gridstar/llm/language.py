@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 SAMPLE_BYTES = 1 << 16  # text kept of each language
+SAMPLE_PIECE = 1 << 11  # characters that are chosen together
 PIECE = 1 << 13  # characters compressed at a time, so a long text can't lean on itself instead of the sample
 NO_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -25,26 +26,32 @@ def letters(text: str | None) -> str:
 
 
 def language_samples(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES, seed: int = 5) -> dict[str, bytes]:
-    """A text sample of about ``sample_bytes`` for every language in ``lang``.
-
-    ``docs`` needs ``text`` and ``lang``; rows with nulls are left out.  Whole
-    texts are chosen by a seeded hash, with a chance that gives every language
-    about the same amount, and so only a bounded part reaches the driver.
-    Texts longer than half the sample are never chosen.
+    """A text sample of about ``sample_bytes`` for every language in ``lang`` that has a text with letters.
+
+    ``docs`` needs ``text`` and ``lang``; rows with nulls are left out.  Texts
+    take part in pieces, long ones with at most half a sample of characters from
+    the first letter on, and copies count once.  Pieces are chosen by a seeded
+    hash, with a chance that gives every language about the same amount, and so
+    only a bounded part reaches the driver.  The first piece by that hash is
+    always chosen, so no language goes without.
     """
-    bytes_of = F.octet_length("text")
-    usable = docs.select("text", "lang").where((bytes_of > 0) & (bytes_of <= sample_bytes // 2) & F.col("lang").isNotNull())
-    totals = usable.groupBy("lang").agg(F.sum(bytes_of).alias("total"))
-    chance = F.broadcast(totals.select("lang", (F.lit(2.0 * sample_bytes) / F.col("total")).alias("chance")))
-    place = F.xxhash64(F.lit(seed), "text")
+    part = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{sample_bytes // 2 - 1}}}+", 0)
+    pieces = F.regexp_extract_all(part, F.lit(rf"(?s)\p{{L}}.{{0,{SAMPLE_PIECE - 1}}}+"), F.lit(0))
+    usable = docs.where(F.col("lang").isNotNull()).select("lang", F.explode(pieces).alias("text"))
+    placed = usable.withColumn("place", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 62)))
+    totals = (
+        placed.select("lang", "place", F.octet_length("text").alias("bytes")).distinct()
+        .groupBy("lang").agg(F.sum("bytes").alias("total"), F.min("place").alias("first"))
+    )
+    limit = F.greatest("first", (F.least(F.lit(1.0), 2.0 * sample_bytes / F.col("total")) * (1 << 62)).cast("bigint"))
     chosen = (
-        usable.join(chance, "lang").where(F.pmod(place, F.lit(1 << 30)) < F.col("chance") * (1 << 30))
-        .select("lang", "text", place.alias("place")).distinct().toArrow().to_pylist()
+        placed.join(F.broadcast(totals.select("lang", limit.alias("limit"))), "lang").where("place <= limit")
+        .select("lang", "text", "place").distinct().toArrow().to_pylist()
     )
     samples: dict[str, bytes] = {}
     for row in sorted(chosen, key=lambda r: (r["lang"], r["place"], r["text"])):
         if len(samples.setdefault(row["lang"], b"")) < sample_bytes:
-            samples[row["lang"]] += letters(row["text"]).encode()
+            samples[row["lang"]] += letters(row["text"] + " ").encode()
     return {language: sample[:sample_bytes] for language, sample in samples.items()}
 
 

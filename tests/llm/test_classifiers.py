@@ -78,3 +78,16 @@ def test_long_texts_of_no_language_stay_open():
     noise = "".join(rng.choices("bcdfgjkmpqxz", k=8000))
     assert classifier.predict(noise, 0.01)[0] == "und"
     assert classifier.predict(noise[:30], 0.01)[0] != "und"
+
+
+def test_every_language_gets_a_sample(spark):
+    """Many copies of a text don't crowd out the others of its language, and long texts count too."""
+    rng = random.Random(10)
+    rows = [(" ".join(words(rng, 300, "en")), "en") for _ in range(200)]
+    rows += [(" ".join(words(rng, 300, "es")), "es") for _ in range(60)] + [(" ".join(words(rng, 300, "es")), "es")] * 4000
+    rows += [("1. " + "😀a" * 500 + " ".join(words(rng, 20_000, "de")), "de"), ("12 !?", "none"), (None, "none")]
+    samples = language.language_samples(spark.createDataFrame(rows, "text string, lang string"))
+    assert samples.keys() == {"en", "es", "de"}
+    assert len(samples["en"]) == language.SAMPLE_BYTES and len(samples["es"]) > language.SAMPLE_BYTES // 2
+    assert len(samples["de"]) > language.SAMPLE_BYTES // 3
+    assert language.CompressionClassifier(samples).predict(" ".join(words(rng, 40, "de")))[0] == "de"
