@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -84,13 +85,14 @@ class MultiIndex:
         return found[np.bitwise_count(self.codes[found] ^ code).sum(axis=1) <= radius]
 
 
-def best_of_block(codes: BinaryCodes, neighbours: int):
-    """The nearest rows of a block for each query of a block; a query never finds its own id."""
+def best_of_block(codes_of: dict[int, BinaryCodes], neighbours: int):
+    """The nearest rows of a block for each query of a block, all of one length; a query never finds its own id."""
 
     def run(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})]
         if len(index) and len(queries):
             ids, vectors = index["vec_id"].to_numpy(), np.stack(index["vector"].to_numpy()).astype(np.float64)
+            codes = codes_of[vectors.shape[1]]
             rough = vectors.astype(np.float32)
             block = MultiIndex(codes.encode(vectors))
             asked = np.stack(queries["vector"].to_numpy()).astype(np.float64)
@@ -116,36 +118,42 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 20
 
     Both tables need ``vec_id`` and ``embedding``.  Ties go to the smaller
     vec_id.  Rows without an id take no part, nor do vectors that are null or
-    zero, hold nulls or non-finite numbers, or have another length than the
-    longest vector of the sample.  A query doesn't find rows with its own id.
+    zero, or hold nulls or non-finite numbers.  A query doesn't find rows with
+    its own id, nor vectors of another length than its own.
 
-    Every row is in the index, in blocks of about ``INDEX_ROWS``; blocks of
-    queries search each of them, and only the best of a block leave it.
+    Every row is in the index, in blocks of about ``INDEX_ROWS`` of one length;
+    blocks of queries search each of them, and only the best of a block leave
+    it.  The codes of each length are learned from a sample of it.
     """
     spark = vectors.sparkSession
 
     def usable(df: DataFrame) -> DataFrame:
         x = F.col("embedding").cast("array<double>")
         sound = F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
-        return df.where(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False))).select(F.col("vec_id").cast("bigint").alias("vec_id"), x.alias("vector"))
+        return df.where(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False))).select(F.col("vec_id").cast("bigint").alias("vec_id"), x.alias("vector"), F.size(x).alias("dims"))
 
     index, asked = usable(vectors), usable(queries)
-    rows = index.count()
-    chance = min(1.0, SAMPLE_ROWS / max(1, rows))
-    drawn = index.where(F.pmod(F.xxhash64(F.lit(3), "vec_id"), F.lit(1 << 30)) < int(chance * (1 << 30))).orderBy("vec_id").toPandas()
-    if drawn.empty:
+    rows = {r["dims"]: r["count"] for r in index.groupBy("dims").count().collect()}
+    if not rows:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    dims = int(drawn["vector"].map(len).max())
-    codes = learn_codes(np.stack(drawn["vector"][drawn["vector"].map(len) == dims].to_numpy()), neighbours)
-    index, asked = index.where(F.size("vector") == dims), asked.where(F.size("vector") == dims)
-    blocks, turns = -(-rows // INDEX_ROWS), max(1, -(-asked.count() // QUERY_ROWS))
 
-    def dealt(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(count))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1).cast("bigint"))))
+    def by_length(values: dict[int, int]) -> Column:
+        return F.create_map(*[F.lit(x).cast("bigint") for pair in values.items() for x in pair])[F.col("dims").cast("bigint")]
+
+    limit = by_length({dims: int(min(1.0, SAMPLE_ROWS / count) * (1 << 30)) for dims, count in rows.items()})
+    drawn = index.where(F.pmod(F.xxhash64(F.lit(3), "vec_id"), F.lit(1 << 30)) < limit).orderBy("vec_id").toPandas()
+    samples = {dims: np.stack(group.to_numpy()) for dims, group in drawn.groupby("dims")["vector"]}
+    codes = {dims: learn_codes(samples.get(dims, np.zeros((1, dims))), neighbours) for dims in rows}
+    queries_of = {r["dims"]: r["count"] for r in asked.groupBy("dims").count().collect()}
+    blocks = by_length({dims: -(-count // INDEX_ROWS) for dims, count in rows.items()})
+    turns = by_length({dims: -(-queries_of.get(dims, 1) // QUERY_ROWS) for dims in rows})
+
+    def dealt(df: DataFrame, own: str, count: Column, other: str, others: Column) -> DataFrame:
+        return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), count)).withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), others - 1)))
 
     best = (
-        dealt(index, "block", blocks, "turn", turns).groupBy("block", "turn")
-        .cogroup(dealt(asked, "turn", turns, "block", blocks).groupBy("block", "turn"))
+        dealt(index, "block", blocks, "turn", turns).groupBy("dims", "block", "turn")
+        .cogroup(dealt(asked, "turn", turns, "block", blocks).groupBy("dims", "block", "turn"))
         .applyInPandas(best_of_block(codes, neighbours), "query_id bigint, vec_id bigint, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

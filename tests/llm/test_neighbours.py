@@ -40,6 +40,16 @@ def test_recall_with_odd_vectors_and_copies(spark, monkeypatch):
     assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want]) >= 0.9
 
 
+def test_vectors_meet_those_of_their_length(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=24 if i % 3 else 8).astype(np.float32).tolist()) for i in range(300)] + [(400, [1.0] * 40), (421, [1.0] * 50)]
+    got, want = search(spark, rows), {}
+    for dims in (8, 24):
+        want |= brute_force([r for r in rows if len(r[1]) == dims], lambda i: i % 20 == 0, 20)
+    assert got.keys() == want.keys()
+    assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want]) >= 0.9
+
+
 def test_few_rows_return_all_and_none_return_none(spark):
     rows = [(i, [float(i), 1.0, -1.0]) for i in range(0, 100, 10)]
     assert search(spark, rows) == brute_force(rows, lambda i: i % 20 == 0, 20)
