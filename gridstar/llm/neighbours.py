@@ -51,7 +51,7 @@ def learn_codes(sample: np.ndarray, neighbours: int = 20, recall: float = 0.97,
     codes = BinaryCodes(rotation, bits)
     packed = codes.encode(sample)
     distances = []
-    for i in range(min(SAMPLE_QUERIES, len(sample))):
+    for i in rng.permutation(len(sample))[:SAMPLE_QUERIES]:  # ids may follow source or time
         near = np.argsort(-(sample @ sample[i]), kind="stable")[: neighbours + 1]
         distances.append(np.bitwise_count(packed[near[near != i]] ^ packed[i]).sum(axis=1))
     distances = np.concatenate(distances) if distances else np.array([bits])

@@ -48,6 +48,19 @@ def test_vectors_meet_those_of_their_length(spark):
         want |= brute_force([r for r in rows if len(r[1]) == dims], lambda i: i % 20 == 0, 20)
     assert got.keys() == want.keys()
     assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want]) >= 0.9
+    table, other = (spark.createDataFrame(r, "vec_id long, embedding array<float>") for r in (rows[:50], [(1, [1.0] * 5)]))
+    assert neighbours.nearest_vectors(table, other).count() == 0
+
+
+def test_recall_with_ids_sorted_by_cluster(spark):
+    """The smallest ids form a tight group, which says nothing of how far apart others are."""
+    rng = np.random.default_rng(5)
+    near = rng.normal(size=64) + 0.3 * rng.normal(size=(400, 64))
+    wide = rng.normal(size=(4, 1, 64)) + 0.6 * rng.normal(size=(4, 1000, 64))
+    vectors = np.concatenate([near, *wide])
+    rows = [(i, v.tolist()) for i, v in enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32))]
+    got, want = search(spark, rows), brute_force(rows, lambda i: i % 20 == 0, 20)
+    assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want if q >= 400]) >= 0.95
 
 
 def test_few_rows_return_all_and_none_return_none(spark):
