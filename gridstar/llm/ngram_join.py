@@ -271,6 +271,8 @@ def _meetings(percent: int):
                 low, high = slice(None, -step), slice(step, None)
                 near = (shingle[high] == shingle[low]) & (100 * size[low] >= percent * size[high]) & (key[high] != key[low])
                 near[: max(0, held - step)] = False  # seen with the batch before
+                if step > 1:  # the chain of sure pairs joins those already
+                    near &= ~crowded[1 : len(crowded) - step + 1]
                 sure = crowded[high] & (step in (1, NEIGHBOURS))
                 found.append(np.stack([key[high], key[low], sure], axis=1)[near])
             pairs = np.unique(np.concatenate(found), axis=0)
