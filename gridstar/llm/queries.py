@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from gridstar.llm import alignment
 from gridstar.llm import fingerprints
 from gridstar.llm import language
 from gridstar.llm import mixing
@@ -16,6 +17,7 @@ from gridstar.llm import neighbours
 from gridstar.llm import ngram_join
 from gridstar.llm import pieces
 from gridstar.llm import quality
+from gridstar.llm import repeats
 from gridstar.llm import secrets
 from gridstar.llm import toxicity
 from gridstar.llm import training
@@ -121,3 +123,21 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each crawled page may be used, by the rule that fits its URL best."""
     return urls.judge_urls(_table(spark, folder, "pages"), CRAWL_RULES)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in every document, as a basis for exchanging their embeddings."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), piece_model_path())
+    tokens = alignment.encode_twice(_table(spark, folder, "documents"), *files)
+    groups = alignment.token_groups(tokens, *files).select(
+        "row", "doc_id", "n_a", "n_b", "n_groups", "n_links", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    )
+    return groups.join(alignment.link_strengths(tokens, *files), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words and more that occur more than once."""
+    found = repeats.drop_repeats(_table(spark, folder, "documents"), 35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
