@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridstar.functions.columns import identity_key, legacy_surrogate_id, strip, valid_player_id
 from gridstar.operators.common import pick_per_key
@@ -103,3 +105,31 @@ def roster_snapshot_first(rosters: DataFrame) -> DataFrame:
 def valid_trimmed_ids(weekly: DataFrame) -> DataFrame:
     """Stat lines with a valid id, the id trimmed."""
     return weekly.where(valid_player_id("player_id")).withColumn("player_id", strip("player_id"))
+
+
+@F.pandas_udf(T.StringType())
+def comparable_name(names: pd.Series) -> pd.Series:
+    """A name in one Unicode form (NFC), in lower case and with single spaces; null if nothing is left."""
+    plain = names.str.normalize("NFC").str.lower().str.split().str.join(" ")
+    return plain.where(plain != "", None)
+
+
+def link_prop_players(props: DataFrame, games: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Roster id of every ``(game_id, player_name)`` in ``props``, among that season's players of the two teams.
+
+    Returns ``player_id`` (the id on most roster rows of that name, the
+    smallest of equals), ``candidates`` (distinct ids) and ``status``:
+    ``matched``, ``ambiguous`` or ``unknown``.
+    """
+    named = rosters.where("player_id is not null").groupBy("season", "team", "player_name", "player_id").agg(F.count(F.lit(1)).alias("n"))
+    known = named.select("season", "team", comparable_name("player_name").alias("name"), "player_id", "n").where("name is not null")
+    sides = games.select("game_id", "season", F.explode(F.array_distinct(F.array("home_team", "away_team"))).alias("team"))
+    asked = props.select("game_id", "player_name").distinct().withColumn("name", comparable_name("player_name"))
+    per_id = asked.join(sides, "game_id").join(known, ["season", "team", "name"]).groupBy("game_id", "player_name", "player_id").agg(F.sum("n").alias("n"))
+    found = per_id.groupBy("game_id", "player_name").agg(
+        F.min_by("player_id", F.struct(-F.col("n"), "player_id")).alias("player_id"), F.count(F.lit(1)).alias("candidates")
+    )
+    status = F.when(F.col("candidates").isNull(), F.lit("unknown")).when(F.col("candidates") == 1, F.lit("matched")).otherwise(F.lit("ambiguous"))
+    return asked.join(found, ["game_id", "player_name"], "left").select(
+        "game_id", "player_name", "player_id", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"), status.alias("status")
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +46,14 @@ def conform_lines(raw: DataFrame) -> DataFrame:
     return raw.select(*out)
 
 
-def normalize_books(raw: DataFrame) -> DataFrame:
+def conform_all_lines(files: Sequence[DataFrame]) -> DataFrame:
+    """Files with different columns, each conformed by its own names, then put together."""
+    return reduce(DataFrame.unionByName, map(conform_lines, files))
+
+
+def normalize_books(conformed: DataFrame) -> DataFrame:
     """Canonical book name per distinct raw provider spelling, with its row count."""
-    providers = conform_lines(raw).select(F.col("book").alias("provider"))
+    providers = conformed.select(F.col("book").alias("provider"))
     return providers.groupBy("provider").agg(F.count(F.lit(1)).alias("rows")).select(
         "provider", normalize_book("provider").alias("book"), "rows"
     )

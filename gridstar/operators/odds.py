@@ -131,13 +131,16 @@ def unmatched_events(events: DataFrame, resolved: DataFrame, matched: DataFrame)
 
 
 def parse_documents(payloads: DataFrame) -> DataFrame:
-    """Parse each body; adds ``doc`` (null when unparsable) and ``problem`` (null when usable)."""
+    """Parse each body; adds ``doc`` and ``problem`` (null when usable).
+
+    A truncated document parses to a struct of nulls, like one that has no
+    bookmakers, so only those are tested for being JSON at all.
+    """
     doc = F.from_json("body", schemas.ODDS_DOCUMENT, {"mode": "PERMISSIVE"})
     parsed = payloads.withColumn("doc", doc)
     looks_object = F.regexp_like(F.col("body"), F.lit(r"^\s*\{"))
-    problem = (
-        F.when(F.col("doc").isNull() | ~looks_object, F.lit("unparsable"))
-        .when(F.col("doc.bookmakers").isNull(), F.lit("no_bookmakers"))
+    problem = F.when(~looks_object, F.lit("unparsable")).when(
+        F.col("doc.bookmakers").isNull(), F.when(F.try_parse_json("body").isNull(), F.lit("unparsable")).otherwise(F.lit("no_bookmakers"))
     )
     return parsed.withColumn("problem", problem)
 

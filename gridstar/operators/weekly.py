@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,11 @@ def conform_weekly(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(renames) if renames else raw
 
 
+def conform_all_weekly(files: Sequence[DataFrame]) -> DataFrame:
+    """Files with different columns, each conformed by its own names, then put together."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(typed_weekly, files))
+
+
 def typed_weekly(raw: DataFrame) -> DataFrame:
     """Conformed stat lines with typed keys and measures; NaN measures become null."""
     lines = conform_weekly(raw)

@@ -30,7 +30,7 @@ def team_games(spark: SparkSession, root: str, seasons: Sequence[int] | None = N
 
 
 def attached_lines(spark: SparkSession, root: str, seasons: Sequence[int] | None = None) -> DataFrame:
-    weekly = weekly_op.typed_weekly(feeds.scan_weekly_raw(spark, root, seasons))
+    weekly = weekly_op.conform_all_weekly(feeds.scan_weekly_raw(spark, root, seasons))
     return weekly_op.attach_schedule(weekly, team_games(spark, root, seasons))
 
 
@@ -60,10 +60,8 @@ def scan_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_schedule(spark: SparkSession, root: str) -> DataFrame:
-    """Schedule rows with ``game_date`` taken from the date column the feed carries."""
-    return feeds.scan_schedule(spark, root).select(
-        "src_seq", "season", "week", "home_team", "away_team", "game_date", "gametime", "home_score", "away_score"
-    )
+    """Schedule rows as landed, with ``game_date`` taken from the date column the feed carries."""
+    return feeds.scan_schedule(spark, root)
 
 
 def scan_rosters(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +76,7 @@ def scan_teams(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Weekly feed with its team, opponent and name synonyms renamed to fixed names."""
-    return weekly_op.conform_weekly(feeds.scan_weekly_raw(spark, root)).select(
+    return weekly_op.conform_all_weekly(feeds.scan_weekly_raw(spark, root)).select(
         "src_seq", "team", "opponent", "player_name", "player_id", "season", "week"
     )
 
@@ -121,7 +119,7 @@ def filter_recent_weeks(spark: SparkSession, root: str, weeks: int = 4) -> DataF
 
 def validate_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Stat lines that never reach the fact, with the first reason."""
-    weekly = weekly_op.typed_weekly(feeds.scan_weekly_raw(spark, root))
+    weekly = weekly_op.conform_all_weekly(feeds.scan_weekly_raw(spark, root))
     games = schedule_op.schedule_to_team_games(feeds.scan_schedule(spark, root))
     return weekly_op.validate_weekly(weekly, games)
 
@@ -203,7 +201,7 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
     One pass counts the stat lines against the games of their team, another
     one folds the resolved lines to groups, then fact rows, then one row.
     """
-    weekly = weekly_op.typed_weekly(feeds.scan_weekly_raw(spark, root, DEFAULT_SEASONS))
+    weekly = weekly_op.conform_all_weekly(feeds.scan_weekly_raw(spark, root, DEFAULT_SEASONS))
     per_team = weekly_op.count_team_games(team_games(spark, root, DEFAULT_SEASONS))
     lines = weekly.join(per_team, ["season", "week", "team"], "left").agg(
         F.count(F.lit(1)).alias("weekly_rows"),

@@ -15,14 +15,14 @@ from gridstar.operators.common import pick_per_key
 from gridstar.sources import feeds
 
 
-def raw_lines(spark: SparkSession, root: str, seasons: Sequence[int] | None = None) -> DataFrame:
-    return feeds.scan_lines_raw(spark, feeds.lines_landing(root), seasons)
+def conformed_lines(spark: SparkSession, root: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    return lines_op.conform_all_lines(feeds.scan_lines_raw(spark, feeds.lines_landing(root), seasons))
 
 
 def typed_lines(spark: SparkSession, root: str, seasons: Sequence[int] | None = None,
                 books: Sequence[str] | None = lines_op.DEFAULT_BOOKS) -> DataFrame:
     """Typed, book-filtered line snapshots keeping ``src_seq``."""
-    conformed = lines_op.conform_lines(raw_lines(spark, root, seasons))
+    conformed = conformed_lines(spark, root, seasons)
     games = schedule_op.distinct_games(feeds.scan_schedule(spark, root, seasons))
     return lines_op.build_game_lines(conformed, games, books, keep_seq=True)
 
@@ -43,12 +43,12 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines feed mapped to the 13 target columns by synonym."""
-    return lines_op.conform_lines(raw_lines(spark, root))
+    return conformed_lines(spark, root)
 
 
 def normalize_books(spark: SparkSession, root: str) -> DataFrame:
     """Canonical book per raw provider spelling, with row counts."""
-    return lines_op.normalize_books(raw_lines(spark, root))
+    return lines_op.normalize_books(conformed_lines(spark, root))
 
 
 def build_game_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def build_game_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Line snapshots that cannot be stored, with the first reason."""
-    conformed = lines_op.conform_lines(raw_lines(spark, root))
+    conformed = conformed_lines(spark, root)
     games = schedule_op.distinct_games(feeds.scan_schedule(spark, root))
     return lines_op.validate_lines(conformed, games)
 

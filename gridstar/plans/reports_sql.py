@@ -11,7 +11,7 @@ FROM weekly_stats
 """
 
 SCAN_SCHEDULE_SQL = """
-SELECT src_seq, season, week, home_team, away_team, gameday AS game_date, gametime, home_score, away_score
+SELECT src_seq, game_id, season, game_type, week, gameday AS game_date, gametime, away_team, away_score, home_team, home_score, location
 FROM schedules
 """
 

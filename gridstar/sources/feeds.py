@@ -8,6 +8,9 @@ Each feed lands as Parquet under one folder, one dataset per feed named
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,36 +47,43 @@ def scan_weekly(spark: SparkSession, root: str, seasons: Iterable[int] | None =
     return df.withColumns({c: nan_to_null(c) for c in doubles})
 
 
-def scan_weekly_raw(spark: SparkSession, root: str, seasons: Iterable[int] | None = None) -> DataFrame:
-    """Weekly feed with whatever columns it landed with, for synonym conformance."""
-    return _seasons(spark.read.parquet(feed_path(root, "weekly_stats")), seasons)
+def scan_by_schema(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The files of a dataset, those of equal columns together, as a provider may rename columns from one file to the next.
+
+    Reading them all at once would take one file's names, and null for every
+    value under another name.  The footers are read by several threads of the
+    driver; no rows are.
+    """
+    whole = spark.read.parquet(path)
+    files = [unquote(f) for f in whole.inputFiles()]
+    if len(files) < 2:
+        return [whole]
+    with ThreadPoolExecutor(16) as pool:
+        found = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
+    alike: dict[frozenset, list[int]] = {}
+    for i, schema in enumerate(found):
+        alike.setdefault(frozenset((f.name, f.dataType.simpleString()) for f in schema), []).append(i)
+    if len(alike) == 1:
+        return [whole]
+    reader = spark.read.option("basePath", path)
+    return [reader.schema(found[same[0]]).parquet(*[files[i] for i in same]) for same in alike.values()]
+
+
+def scan_weekly_raw(spark: SparkSession, root: str, seasons: Iterable[int] | None = None) -> list[DataFrame]:
+    """Weekly feed with whatever columns it landed with, one table for each set of columns."""
+    return [_seasons(df, seasons) for df in scan_by_schema(spark, feed_path(root, "weekly_stats"))]
 
 
 def conform_schedule(raw: DataFrame) -> DataFrame:
-    """``game_date`` from ``gameday``, else ``game_date``, else null; other columns as landed."""
-    cols = set(raw.columns)
-    if "gameday" in cols:
-        game_date = F.col("gameday").cast("string")
-    elif "game_date" in cols:
-        game_date = F.col("game_date").cast("string")
-    else:
-        game_date = F.lit(None).cast("string")
-
-    def opt(name: str, dtype: str):
-        return (F.col(name) if name in cols else F.lit(None)).cast(dtype).alias(name)
-
-    return raw.select(
-        F.col("src_seq").cast("bigint").alias("src_seq"),
-        F.col("season").cast("int").alias("season"),
-        F.col("week").cast("int").alias("week"),
-        F.col("home_team").cast("string").alias("home_team"),
-        F.col("away_team").cast("string").alias("away_team"),
-        game_date.alias("game_date"),
-        opt("gametime", "string"),
-        opt("home_score", "int"),
-        opt("away_score", "int"),
-        *[F.col(c) for c in ("location", "game_type") if c in cols],
-    )
+    """``game_date`` from ``gameday``, else ``game_date``, else null, in the date column's place; other columns as landed.
+
+    Time and scores that the feed lacks are null.
+    """
+    dated = next((c for c in ("gameday", "game_date") if c in raw.columns), None)
+    columns = [F.col(c).cast("string").alias("game_date") if c == dated else F.col(c) for c in raw.columns if c == dated or c != "game_date"]
+    absent = {"game_date": "string", "gametime": "string", "home_score": "int", "away_score": "int"}
+    missing = [F.lit(None).cast(t).alias(c) for c, t in absent.items() if c not in raw.columns and (c != "game_date" or dated is None)]
+    return raw.select(*columns, *missing).withColumns({c: F.col(c).cast("int") for c in ("season", "week")})
 
 
 def scan_schedule(spark: SparkSession, root: str, seasons: Iterable[int] | None = None) -> DataFrame:
@@ -105,11 +115,11 @@ def scan_teams(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, roots: str | Sequence[str], seasons: Iterable[int] | None = None) -> DataFrame:
     """Game lines with the declared columns; those that the feed lacks are null."""
-    return align(scan_lines_raw(spark, roots, seasons), schemas.LINES)
+    return reduce(DataFrame.unionByName, [align(df, schemas.LINES) for df in scan_lines_raw(spark, roots, seasons)])
 
 
-def scan_lines_raw(spark: SparkSession, roots: str | Sequence[str], seasons: Iterable[int] | None = None) -> DataFrame:
-    """Game lines from the first landing place that exists, with whatever columns they landed with.
+def scan_lines_raw(spark: SparkSession, roots: str | Sequence[str], seasons: Iterable[int] | None = None) -> list[DataFrame]:
+    """Game lines from the first landing place that exists, one table for each set of columns that they landed with.
 
     ``roots`` are dataset paths tried in order.  None existing gives an empty
     table; one that exists but cannot be read raises.
@@ -117,13 +127,11 @@ def scan_lines_raw(spark: SparkSession, roots: str | Sequence[str], seasons: Ite
     paths = [roots] if isinstance(roots, str) else list(roots)
     for p in paths:
         try:
-            df = spark.read.parquet(p)
+            return [_seasons(df, seasons) for df in scan_by_schema(spark, p)]
         except AnalysisException as err:
-            if _is_missing(err):
-                continue
-            raise
-        return _seasons(df, seasons)
-    return _seasons(empty(spark, schemas.LINES), seasons)
+            if not _is_missing(err):
+                raise
+    return [empty(spark, schemas.LINES)]
 
 
 def lines_landing(root: str) -> list[str]:
