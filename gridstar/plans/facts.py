@@ -117,10 +117,10 @@ def filter_recent_weeks(spark: SparkSession, root: str, weeks: int = 4) -> DataF
     )
 
 
-def validate_weekly(spark: SparkSession, root: str) -> DataFrame:
+def validate_weekly(spark: SparkSession, root: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """Stat lines that never reach the fact, with the first reason."""
-    weekly = weekly_op.conform_all_weekly(feeds.scan_weekly_raw(spark, root))
-    games = schedule_op.schedule_to_team_games(feeds.scan_schedule(spark, root))
+    weekly = weekly_op.conform_all_weekly(feeds.scan_weekly_raw(spark, root, seasons))
+    games = team_games(spark, root, seasons)
     return weekly_op.validate_weekly(weekly, games)
 
 

@@ -56,10 +56,10 @@ def build_game_lines(spark: SparkSession, root: str) -> DataFrame:
     return typed_lines(spark, root).drop("src_seq")
 
 
-def validate_lines(spark: SparkSession, root: str) -> DataFrame:
+def validate_lines(spark: SparkSession, root: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """Line snapshots that cannot be stored, with the first reason."""
-    conformed = conformed_lines(spark, root)
-    games = schedule_op.distinct_games(feeds.scan_schedule(spark, root))
+    conformed = conformed_lines(spark, root, seasons)
+    games = schedule_op.distinct_games(feeds.scan_schedule(spark, root, seasons))
     return lines_op.validate_lines(conformed, games)
 
 

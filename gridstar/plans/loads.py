@@ -12,11 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridstar import schemas
 from gridstar.operators import facts as facts_op
 from gridstar.operators import identity as identity_op
+from gridstar.operators import odds as odds_op
 from gridstar.operators import schedule as schedule_op
 from gridstar.operators import weekly as weekly_op
 from gridstar.operators.common import pick_per_key
@@ -59,13 +59,8 @@ def _counts(star: tables.StarSchema, names: Sequence[str]) -> DataFrame:
     return out
 
 
-def store_rejects(star: tables.StarSchema, spark: SparkSession, root: str) -> None:
-    """Store what the feeds hold that no table can, with the reason; a later load replaces it."""
-    rejects = {
-        "weekly_stats": facts_plan.validate_weekly(spark, root),
-        "game_lines": lines_plan.validate_lines(spark, root),
-        "odds_payloads": props_plan.parse_odds_payloads_quarantine(spark, root),
-    }
+def store_rejects(star: tables.StarSchema, **rejects: DataFrame) -> None:
+    """Store which rows of each feed no table can hold, with the reason, in place of those of the last load."""
     for feed, rows in rejects.items():
         star.quarantine(feed, rows.schema).overwrite(rows)
 
@@ -111,21 +106,27 @@ def run_full_load(spark: SparkSession, root: str, store: str | None = None,
         identity_op.roster_snapshot_first(feeds.scan_rosters(spark, root, seasons)),
         ["player_id"],
     )
-    store_rejects(star, spark, root)
+    store_rejects(
+        star, weekly_stats=facts_plan.validate_weekly(spark, root), game_lines=lines_plan.validate_lines(spark, root),
+        odds_payloads=props_plan.parse_odds_payloads_quarantine(spark, root),
+    )
     return _counts(star, [tables.TEAM_TABLE, tables.PLAYER_TABLE, tables.SLOT_TABLE, tables.LINES_TABLE,
                           tables.FACT_TABLE, tables.PROPS_TABLE])
 
 
 def run_daily_load(spark: SparkSession, root: str, store: str | None = None, weeks: int = 4,
                    roster_only: bool = False, roster_season: int = facts_plan.DEFAULT_ROSTER_SEASON,
-                   run_ts: dt.datetime | None = None) -> DataFrame:
+                   seasons: Sequence[int] = DEFAULT_SEASONS, run_ts: dt.datetime | None = None) -> DataFrame:
     """Reload only the last ``weeks`` week numbers of the latest season, keeping all other history.
 
-    Weeks of the latest season before the window keep their stored fact
-    rows; the window's weeks are rebuilt.  Lines and props are inserted
-    where their key is absent; dimensions are upserted.  Surrogate ids whose
-    player has a roster id by now are repaired.  Without a store a
-    full load is run first, so the daily run has history to keep.
+    The window's fact rows are rebuilt, even if there are none now.  Lines and
+    prop lines of the window's games are inserted where their key is absent,
+    and only those games' odds documents are parsed.  What the window's feeds
+    hold that no table can takes the place of the last load's rejects.
+    Dimensions are upserted.  Surrogate ids of all seasons are repaired where
+    the player has a roster id by now.  Tables stored by an older version gain
+    their missing columns.  Without a store a full load is run first, so the
+    daily run has history to keep.
     """
     if store is None:
         store = work_dir(spark, "star")
@@ -133,30 +134,32 @@ def run_daily_load(spark: SparkSession, root: str, store: str | None = None, wee
     star = tables.StarSchema(spark, store)
     rosters = feeds.scan_rosters(spark, root)
     lookup = identity_op.player_id_resolver(rosters)
-    attached = facts_plan.attached_lines(spark, root)
-    recent = weekly_op.filter_recent_weeks(attached, weeks)
-    top = recent.agg(F.max("season").alias("s"), F.min("week").alias("w")).first()
-    if top["s"] is None:
+    recent = weekly_op.filter_recent_weeks(facts_plan.attached_lines(spark, root, seasons), weeks)
+    window = recent.select("season", "week").distinct().collect()
+    if not window:
         return _counts(star, [tables.FACT_TABLE])
-    season, first_week = int(top["s"]), int(top["w"])
-    resolved = identity_op.resolve_player_ids(recent, lookup)
-    players = identity_op.latest_player_snapshot(resolved)
-    if roster_only:
-        resolved = identity_op.filter_current_roster(resolved, rosters, roster_season)
-        players = identity_op.roster_snapshot_last(rosters, roster_season)
-    fact = tables._stamp(facts_op.build_player_fact(resolved, [season], current_roster_only=roster_only), run_ts)
-    table = star.table(tables.FACT_TABLE)
-    table.evolve(schemas.STORED_FACT)
-    kept = table.read([season]).where(F.col("week") < first_week)
-    fresh = tables.set_aside_null_keys(fact, schemas.FACT_KEY, star.quarantine(tables.FACT_TABLE, schemas.STORED_FACT))
-    table.replace_parts(kept.unionByName(fresh.select(*kept.columns)), [season])
-    tables.upsert_dimension(star.table(tables.PLAYER_TABLE), players, ["player_id"])
+    season, reloaded = window[0]["season"], [r["week"] for r in window]
+    in_window = F.col("week").isin(reloaded)
+    attached = facts_plan.attached_lines(spark, root, [season]).where(in_window)
+    with tables.held(identity_op.resolve_player_ids(attached, lookup)) as resolved:
+        players = identity_op.latest_player_snapshot(resolved)
+        lines = resolved
+        if roster_only:
+            lines = identity_op.filter_current_roster(resolved, rosters, roster_season)
+            players = identity_op.roster_snapshot_last(rosters, roster_season)
+        tables.replace_fact_weeks(star, facts_op.build_player_fact(lines, seasons, current_roster_only=roster_only), season, reloaded, run_ts)
+        tables.upsert_dimension(star.table(tables.PLAYER_TABLE), players, ["player_id"])
     tables.upsert_dimension(star.table(tables.TEAM_TABLE), team_dimension_rows(spark, root), ["team_abbr"])
     if _lines_feed_present(spark, root):
-        tables.load_lines(star, lines_plan.typed_lines(spark, root, [season]), [season], replace=False, run_ts=run_ts)
-    tables.load_props(star, props_plan.prop_lines(spark, root, keep_positions=True), run_ts=run_ts)
+        tables.load_lines(star, lines_plan.typed_lines(spark, root, [season]).where(in_window), [season], replace=False, run_ts=run_ts)
+    matched = props_plan.matched_events(spark, root).where((F.col("season") == season) & in_window)
+    documents = feeds.scan_odds_payloads(spark, root).join(matched.select("event_id"), "event_id", "left_semi")
+    tables.load_props(star, props_plan.prop_lines(spark, root, keep_positions=True, payloads=documents), run_ts=run_ts)
     tables.backfill_legacy_ids(star, lookup)
-    store_rejects(star, spark, root)
+    store_rejects(
+        star, weekly_stats=facts_plan.validate_weekly(spark, root, [season]).where(in_window),
+        game_lines=lines_plan.validate_lines(spark, root, [season]).where(in_window), odds_payloads=odds_op.parse_odds_payloads(documents)[1],
+    )
     return _counts(star, [tables.LINES_TABLE, tables.FACT_TABLE, tables.PROPS_TABLE])
 
 
@@ -256,37 +259,6 @@ def upsert_team_dimension(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
-OLD_FACT_DROPPED = ["game_id", "interceptions_avg", "def_interceptions_avg", "fumbles_recovered_avg", "season_range",
-                    "current_roster_only"]
-
-
-def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Fact and prop tables written by an older version, brought up to the current columns."""
-    base = work_dir(spark, "evolve")
-    old_fact_schema = T.StructType([f for f in schemas.STORED_FACT.fields if f.name not in OLD_FACT_DROPPED])
-    fact = StoredTable(spark, f"{base}/{tables.FACT_TABLE}", old_fact_schema, "season")
-    fact.create()
-    fact.overwrite(facts_plan.player_fact(spark, root).withColumn("load_ts", F.current_timestamp()))
-    old_props_schema = T.StructType([f for f in schemas.STORED_PROPS.fields if f.name != "seasonweek"])
-    props = StoredTable(spark, f"{base}/{tables.PROPS_TABLE}", old_props_schema, "season")
-    props.create()
-    props.overwrite(props_plan.stored_props(spark, root).drop("seasonweek").withColumn("load_ts", F.current_timestamp()))
-    evolve_star(tables.StarSchema(spark, base))
-    return fact.read().select(
-        "season", "week", "team_abbr", "opponent_abbr", "time_slot", "player_id", "position", "game_id",
-        "interceptions_avg", "def_interceptions_avg", "fumbles_recovered_avg", "season_range", "current_roster_only",
-        "passing_yards_avg",
-    )
-
-
-def evolve_star(star: tables.StarSchema) -> dict[str, list[str]]:
-    """Add the current columns missing from stored fact and prop tables; returns what was added."""
-    return {
-        tables.FACT_TABLE: star.table(tables.FACT_TABLE).evolve(schemas.STORED_FACT),
-        tables.PROPS_TABLE: star.table(tables.PROPS_TABLE).evolve(schemas.STORED_PROPS),
-    }
-
-
 def replace_seasons(spark: SparkSession, root: str, seasons: Sequence[int] = (2025, 2026)) -> DataFrame:
     """Row counts per stored table and season after deleting the chosen seasons with nothing to replace them."""
     star = tables.StarSchema(spark, work_dir(spark, "replace"))

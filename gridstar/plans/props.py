@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridstar import schemas
 from gridstar.operators import odds as odds_op
 from gridstar.operators import props as props_op
-from gridstar.operators.common import pick_per_key
+from gridstar.sinks import tables
 from gridstar.sources import feeds
 
 
@@ -40,10 +40,8 @@ def prop_lines(spark: SparkSession, root: str, books: Sequence[str] | None = odd
 
 def stored_props(spark: SparkSession, root: str) -> DataFrame:
     """The rows a load of every landed payload stores, computed lazily."""
-    rows = prop_lines(spark, root, keep_positions=True)
-    required = [c for c in schemas.PROPS_KEY if c != "line_value"]
-    rows = rows.where(F.greatest(*[F.col(c).isNull().cast("int") for c in required]) == 0)
-    first = pick_per_key(rows, schemas.PROPS_KEY, ["book_pos", "market_pos", "event_id"], largest=False)
+    rows = prop_lines(spark, root, keep_positions=True).na.drop(subset=schemas.PROPS_REQUIRED)
+    first = tables.first_prop_lines(rows)
     return first.select(*[f.name for f in schemas.PROP_LINES.fields])
 
 

@@ -213,6 +213,7 @@ GAME_LINES = T.StructType(
 STORED_LINES = T.StructType(GAME_LINES.fields + [T.StructField("load_ts", T.TimestampType())])
 
 PROPS_KEY = ["game_id", "book", "player_name", "market", "ts", "line_value"]
+PROPS_REQUIRED = PROPS_KEY[:-1]  # only the line value may be null
 PROP_LINES = T.StructType(
     [
         T.StructField("game_id", T.StringType()),

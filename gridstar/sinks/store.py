@@ -1,41 +1,24 @@
-"""Stored star-schema tables on plain Parquet.
+"""Stored tables as plain Parquet datasets, written and pruned by Spark's own partitioning.
 
-Parquet has no MERGE or DELETE, and a plan may not overwrite the files it
-reads.  Each stored table is therefore a set of immutable data folders plus an
-append-only manifest.  A commit appends one manifest version listing the
-folders (one per partition value, normally a season) that make up the table;
-readers use the newest version.  Replacing seasons, inserting absent keys and
-upserting all write new folders and commit a new version, so a failed job
-leaves the previous version intact and nothing stored is ever deleted.
-
-Single writer per table is assumed.  A commit covers one table; a load of
-several tables is not atomic across them.
+A load only ever appends.  Its rows lie under ``season=<year>/load=<number>``,
+and a season consists of the rows of its newest load, so nothing stored is
+rewritten or deleted.  Columns that an older version did not write read as
+null.  A single writer for each table is assumed.
 """
 
 from __future__ import annotations
 
-import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MANIFEST = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("part", T.IntegerType()),
-        T.StructField("write_id", T.StringType()),
-        T.StructField("schema_json", T.StringType()),
-        T.StructField("stream", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
+from gridstar.operators.common import align
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -63,191 +46,73 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/gridstar/{name}-{uuid.uuid4().hex[:12]}"
 
 
-@dataclass
-class Version:
-    number: int
-    entries: list[tuple[int | None, str]]
-    schema: T.StructType | None
-
-
 class StoredTable:
-    """One stored table: immutable data folders listed by an append-only manifest."""
+    """One stored table; ``part`` names the column that loads replace by, or is null if they replace the whole table."""
 
     def __init__(self, spark: SparkSession, base: str, schema: T.StructType, part: str | None = "season"):
         self.spark = spark
         self.base = base.rstrip("/")
         self.schema = schema
         self.part = part
+        # A row that is ``blank`` only says that a load replaced its season, perhaps with nothing.
+        self.stored = T.StructType([*schema.fields, T.StructField("blank", T.BooleanType()), T.StructField("load", T.LongType())])
 
-    # ---- manifest -------------------------------------------------------------------------------
-
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.base}/manifest"
-
-    def _manifest(self) -> DataFrame:
+    def newest_loads(self) -> dict[int | None, int]:
+        """The number of each season's newest load, from the folder names; a table never written has none."""
         try:
-            return self.spark.read.schema(MANIFEST).parquet(self.manifest_path)
+            files = self.spark.read.schema(self.stored).parquet(self.base)
         except AnalysisException as err:
             if (err.getCondition() or "") == "PATH_NOT_FOUND" or "does not exist" in str(err):
-                return self.spark.createDataFrame([], MANIFEST)
+                return {}
             raise
-
-    def current(self) -> Version:
-        """The newest committed version; the entries of older ones are never gathered."""
-        manifest = self._manifest()
-        number = manifest.agg(F.max("version").alias("v")).first()["v"]
-        if number is None:
-            return Version(0, [], None)
-        rows = manifest.where(F.col("version") == number).select("part", "write_id", "schema_json").collect()
-        schema_json = next((r["schema_json"] for r in rows if r["schema_json"]), None)
-        schema = T.StructType.fromJson(json.loads(schema_json)) if schema_json else None
-        entries = [(r["part"], r["write_id"]) for r in rows if r["write_id"] is not None]
-        return Version(int(number), entries, schema)
-
-    def last_batch(self, stream: str) -> int:
-        """Greatest stream batch id committed to this table, -1 if none."""
-        got = self._manifest().where(F.col("stream") == stream).agg(F.max("batch_id").alias("b")).first()["b"]
-        return -1 if got is None else int(got)
-
-    def _commit(self, base: Version, entries: Iterable[tuple[int | None, str]], schema: T.StructType,
-                stream: str | None = None, batch_id: int | None = None) -> None:
-        """Append the version after ``base`` listing ``entries``; a single writer is assumed."""
-        version = base.number + 1
-        entries = sorted(set(entries), key=lambda e: (e[0] is None, e[0] or 0, e[1]))
-        schema_json = schema.json()
-        rows = [(version, p, w, schema_json, stream, batch_id) for p, w in entries] or [
-            (version, None, None, schema_json, stream, batch_id)
-        ]
-        df = self.spark.createDataFrame(rows, T.StructType(MANIFEST.fields[:-1]))
-        df.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
-            self.manifest_path
-        )
-
-    # ---- reading --------------------------------------------------------------------------------
-
-    def stored_schema(self) -> T.StructType:
-        return self.current().schema or self.schema
+        part = F.col(self.part) if self.part else F.lit(None).cast("int")
+        return {r["part"]: r["load"] for r in files.groupBy(part.alias("part")).agg(F.max("load").alias("load")).collect()}
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
-        """The newest version's rows, optionally only some partition values."""
-        v = self.current()
-        schema = v.schema or self.schema
-        entries = [e for e in v.entries if parts is None or e[0] in set(parts)]
-        if not entries:
-            return self.spark.createDataFrame([], schema)
-        by_write: dict[str, list[int | None]] = {}
-        for p, w in entries:
-            by_write.setdefault(w, []).append(p)
-        frames = []
-        for w, ps in sorted(by_write.items()):
-            root = f"{self.base}/data/{w}"
-            if self.part is None:
-                frames.append(self.spark.read.schema(schema).parquet(root))
-            else:
-                paths = [f"{root}/{self.part}={p}" for p in sorted(ps)]
-                frames.append(self.spark.read.schema(schema).option("basePath", root).parquet(*paths))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.select(*[f.name for f in schema.fields])
-
-    def parts(self) -> list[int | None]:
-        return sorted({p for p, _ in self.current().entries if p is not None})
-
-    # ---- writing --------------------------------------------------------------------------------
-
-    def _write(self, df: DataFrame, schema: T.StructType) -> list[tuple[int | None, str]]:
-        """Write ``df`` to a new folder; return the (part, write_id) entries it produced."""
-        write_id = uuid.uuid4().hex
-        root = f"{self.base}/data/{write_id}"
-        have = set(df.columns)
-        rows = df.select(
-            *[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
-        if self.part is None:
-            rows.write.parquet(root)
-            return [(None, write_id)]
+        """The table's rows, optionally of some seasons only; other seasons' files aren't opened."""
+        newest = {p: n for p, n in self.newest_loads().items() if parts is None or p in parts}
+        if not newest:
+            return self.spark.createDataFrame([], self.schema)
+
+        def current(part: int | None, load: int) -> Column:
+            return (F.col("load") == load) & (F.col(self.part).eqNullSafe(F.lit(part)) if self.part else F.lit(True))
+
+        files = self.spark.read.schema(self.stored).parquet(self.base)
+        rows = files.where(reduce(Column.__or__, [current(*x) for x in newest.items()])).where("blank is null")
+        return rows.select(*self.schema.names)
+
+    def _append(self, rows: DataFrame, load: Column, replaced: Sequence[int | None] = ()) -> None:
+        rows = align(rows, self.schema).withColumns({"blank": F.lit(None).cast("boolean"), "load": load})
+        if replaced:
+            blank = self.spark.createDataFrame([(p,) for p in replaced], f"{self.part or 'part'} int").withColumns({"blank": F.lit(True), "load": load})
+            rows = rows.unionByName(align(blank, self.stored))
+        folders = [self.part, "load"] if self.part else ["load"]
         # Rebalancing gives a small season one file and splits a large one.
-        rows.hint("rebalance", F.col(self.part)).write.partitionBy(self.part).parquet(root)
-        found = (
-            self.spark.read.schema(schema).parquet(root).select(self.part).distinct().collect()
-        )
-        return [(r[self.part], write_id) for r in found]
+        rows.hint("rebalance", *[F.col(c) for c in folders]).write.mode("append").partitionBy(*folders).parquet(self.base)
 
     def create(self) -> None:
-        """Create the table empty if it has no committed version."""
-        v = self.current()
-        if v.number == 0:
-            self._commit(v, [], self.schema)
-
-    def overwrite(self, df: DataFrame, stream: str | None = None, batch_id: int | None = None) -> None:
-        """Make ``df`` the whole table."""
-        v = self.current()
-        schema = v.schema or self.schema
-        self._commit(v, self._write(df, schema), schema, stream, batch_id)
-
-    def replace_parts(self, df: DataFrame, parts: Sequence[int] | None, stream: str | None = None,
-                      batch_id: int | None = None) -> None:
-        """Replace the given partition values with ``df``'s rows; values left without rows disappear.
-
-        ``parts`` of None stands for every value that ``df`` has.
-        """
-        v = self.current()
-        schema = v.schema or self.schema
-        if parts is None:
-            new = self._write(df, schema)
-            present = {part for part, _ in new}
-            self._commit(v, [e for e in v.entries if e[0] not in present] + new, schema, stream, batch_id)
-            return
-        chosen = {int(p) for p in parts}
-        kept = [e for e in v.entries if e[0] not in chosen]
-        new = self._write(df.where(F.col(self.part).isin(sorted(chosen))), schema) if chosen else []
-        self._commit(v, kept + new, schema, stream, batch_id)
-
-    def append(self, df: DataFrame, stream: str | None = None, batch_id: int | None = None) -> None:
-        """Add ``df``'s rows as new folders; stored folders are untouched."""
-        v = self.current()
-        schema = v.schema or self.schema
-        self._commit(v, v.entries + self._write(df, schema), schema, stream, batch_id)
-
-    def compact(
-        self, min_folders: int = 2, merge: Callable[[DataFrame], DataFrame] | None = None
-    ) -> list[int | None]:
-        """Rewrite each partition value stored in ``min_folders`` or more folders into a single new folder.
-
-        Streams and repeated inserts leave many small folders per season;
-        compacting keeps reads to one folder per season.  Rows are unchanged,
-        unless ``merge`` folds those that belong together.  Superseded folders
-        stay on disk, and one version is committed.  Returns the compacted
-        partition values.
-        """
-        v = self.current()
-        schema = v.schema or self.schema
-        counts: dict[int | None, int] = {}
-        for p, _ in v.entries:
-            counts[p] = counts.get(p, 0) + 1
-        crowded = sorted((p for p, n in counts.items() if n >= min_folders), key=lambda p: (p is None, p or 0))
-        if not crowded:
-            return []
-        kept = [e for e in v.entries if e[0] not in set(crowded)]
-        rows = self.read(None if self.part is None else crowded)
-        self._commit(v, kept + self._write(merge(rows) if merge else rows, schema), schema)
-        return crowded
-
-    def evolve(self, target: T.StructType) -> list[str]:
-        """Add the columns of ``target`` the stored schema lacks; old rows read them as null.
-
-        Columns are only added, never dropped, renamed or retyped.  Returns the
-        names added; with none missing nothing is committed.
-        """
-        v = self.current()
-        have = v.schema or self.schema
-        names = {f.name for f in have.fields}
-        added = [f for f in target.fields if f.name not in names]
-        if added:
-            self._commit(v, v.entries, T.StructType(have.fields + added))
-        return [f.name for f in added]
+        """Write the table without rows if there is none yet."""
+        if not self.newest_loads():
+            self._append(self.spark.createDataFrame([], self.schema), F.lit(0), [None])
+
+    def replace_parts(self, rows: DataFrame, parts: Sequence[int]) -> None:
+        """Let ``rows`` take the place of the given seasons; a season without rows is empty from then on."""
+        number = max(self.newest_loads().values(), default=-1) + 1
+        self._append(rows.where(F.col(self.part).isin(list(parts))), F.lit(number), list(parts))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of the whole table."""
+        newest = self.newest_loads()
+        self._append(rows, F.lit(max(newest.values(), default=-1) + 1), list(newest) or [None])
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add ``rows`` to what is stored."""
+        newest = self.newest_loads()
+        load = F.lit(max(newest.values(), default=0))
+        for part, number in newest.items():
+            if self.part:
+                load = F.when(F.col(self.part).eqNullSafe(F.lit(part)), number).otherwise(load)
+        self._append(rows, load.cast("bigint"))
 
 
 def null_safe_anti(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

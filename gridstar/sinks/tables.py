@@ -48,7 +48,7 @@ class StarSchema:
         return StoredTable(self.spark, f"{self.root}/_quarantine/{name}", schema, None)
 
     def create(self) -> None:
-        """Create the six tables if absent (an empty committed version each)."""
+        """Create the six tables if absent."""
         for name in (TEAM_TABLE, PLAYER_TABLE, SLOT_TABLE, LINES_TABLE, FACT_TABLE, PROPS_TABLE):
             self.table(name).create()
 
@@ -76,19 +76,16 @@ def _null_key(key: Sequence[str]):
 
 
 def set_aside_null_keys(df: DataFrame, key: Sequence[str], quarantine: StoredTable | None) -> DataFrame:
-    """Rows with a null key column go to ``quarantine`` (when given and there are any); the rest are returned."""
+    """Rows with a null key column take the place of those that the last load set aside; the rest are returned."""
     if quarantine is not None:
-        bad = df.where(_null_key(key))
-        if not bad.isEmpty():
-            quarantine.append(bad)
+        quarantine.overwrite(df.where(_null_key(key)))
     return df.where(~_null_key(key))
 
 
-def insert_if_absent(table: StoredTable, incoming: DataFrame, key: Sequence[str],
-                     stream: str | None = None, batch_id: int | None = None) -> None:
-    """Append incoming rows whose key is not stored (nulls compare equal); stored rows win."""
-    stored = table.read()
-    table.append(null_safe_anti(incoming, stored, key), stream, batch_id)
+def insert_if_absent(table: StoredTable, incoming: DataFrame, key: Sequence[str]) -> None:
+    """Add incoming rows whose key is not stored (nulls compare equal); only the seasons among them are read."""
+    parts = [r[0] for r in incoming.select(table.part).distinct().collect()] if table.part else None
+    table.insert(null_safe_anti(incoming, table.read(parts), key))
 
 
 def load_fact(schema_: StarSchema, fact: DataFrame, seasons: Sequence[int], replace: bool = True,
@@ -98,10 +95,8 @@ def load_fact(schema_: StarSchema, fact: DataFrame, seasons: Sequence[int], repl
     Null-key rows are set aside; repeated keys in the batch keep one row.
     """
     table = schema_.table(FACT_TABLE)
-    table.evolve(schemas.STORED_FACT)
-    quarantine = schema_.quarantine(FACT_TABLE, schemas.STORED_FACT)
     with held(_stamp(fact, run_ts)) as staged:
-        rows = set_aside_null_keys(staged, schemas.FACT_KEY, quarantine)
+        rows = set_aside_null_keys(staged, schemas.FACT_KEY, schema_.quarantine(FACT_TABLE, schemas.STORED_FACT))
         rows = pick_per_key(rows, schemas.FACT_KEY, ["player_name"], largest=True)
         if replace:
             # Rows of the replaced seasons cannot clash with stored rows of other seasons: season is in the key.
@@ -110,6 +105,16 @@ def load_fact(schema_: StarSchema, fact: DataFrame, seasons: Sequence[int], repl
             insert_if_absent(table, rows, schemas.FACT_KEY)
 
 
+def replace_fact_weeks(schema_: StarSchema, fact: DataFrame, season: int, weeks: Sequence[int],
+                       run_ts: dt.datetime | None = None) -> None:
+    """Let built fact rows take the place of some weeks of a season; the season's other weeks stay as they are stored."""
+    table = schema_.table(FACT_TABLE)
+    kept = table.read([season]).where(~F.col("week").isin(list(weeks)))
+    with held(_stamp(fact, run_ts)) as staged:
+        rows = set_aside_null_keys(staged, schemas.FACT_KEY, schema_.quarantine(FACT_TABLE, schemas.STORED_FACT))
+        table.replace_parts(kept.unionByName(rows), [season])
+
+
 def load_lines(schema_: StarSchema, lines_with_seq: DataFrame, seasons: Sequence[int] | None, replace: bool = True,
                run_ts: dt.datetime | None = None) -> None:
     """Load typed game lines: per key the smallest landing sequence; stored keys win.
@@ -117,34 +122,30 @@ def load_lines(schema_: StarSchema, lines_with_seq: DataFrame, seasons: Sequence
     With ``seasons`` of None, every season among the lines is replaced.
     """
     table = schema_.table(LINES_TABLE)
-    table.evolve(schemas.STORED_LINES)
-    quarantine = schema_.quarantine(LINES_TABLE, schemas.STORED_LINES)
     with held(_stamp(lines_with_seq, run_ts)) as staged:
-        rows = set_aside_null_keys(staged, schemas.LINES_KEY, quarantine)
+        rows = set_aside_null_keys(staged, schemas.LINES_KEY, schema_.quarantine(LINES_TABLE, schemas.STORED_LINES))
         rows = pick_per_key(rows, schemas.LINES_KEY, ["src_seq"], largest=False).drop("src_seq")
         if replace:
-            table.replace_parts(rows, seasons)
+            chosen = [r[0] for r in staged.select("season").distinct().collect()] if seasons is None else seasons
+            table.replace_parts(rows, chosen)
         else:
             insert_if_absent(table, rows, schemas.LINES_KEY)
 
 
-def load_props(schema_: StarSchema, props_with_pos: DataFrame, run_ts: dt.datetime | None = None,
-               stream: str | None = None, batch_id: int | None = None) -> None:
+def first_prop_lines(props_with_pos: DataFrame) -> DataFrame:
+    """One row per key of the prop table: the first in document order (bookmaker, then market position)."""
+    rows = pick_per_key(props_with_pos, schemas.PROPS_KEY, ["book_pos", "market_pos", "event_id"], largest=False)
+    return rows.drop("book_pos", "market_pos", "event_id", "match_kind")
+
+
+def load_props(schema_: StarSchema, props_with_pos: DataFrame, run_ts: dt.datetime | None = None) -> None:
     """Append prop lines whose key is new; earlier captures stay, stored rows are never replaced.
 
-    Rows sharing a key keep the first in document order (bookmaker, then
-    market position).  Rows with a null key column other than the line value
-    are set aside.
+    Rows with a null key column other than the line value are set aside.
     """
-    table = schema_.table(PROPS_TABLE)
-    table.evolve(schemas.STORED_PROPS)
-    quarantine = schema_.quarantine(PROPS_TABLE, schemas.STORED_PROPS)
-    required = [c for c in schemas.PROPS_KEY if c != "line_value"]
     with held(_stamp(props_with_pos, run_ts)) as staged:
-        rows = set_aside_null_keys(staged, required, quarantine if stream is None else None)
-        rows = pick_per_key(rows, schemas.PROPS_KEY, ["book_pos", "market_pos", "event_id"], largest=False)
-        rows = rows.drop("book_pos", "market_pos", "event_id", "match_kind")
-        insert_if_absent(table, rows, schemas.PROPS_KEY, stream, batch_id)
+        rows = set_aside_null_keys(staged, schemas.PROPS_REQUIRED, schema_.quarantine(PROPS_TABLE, schemas.STORED_PROPS))
+        insert_if_absent(schema_.table(PROPS_TABLE), first_prop_lines(rows), schemas.PROPS_KEY)
 
 
 def upsert_dimension(table: StoredTable, incoming: DataFrame, key: Sequence[str],

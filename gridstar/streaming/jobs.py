@@ -1,23 +1,24 @@
 """Continuous loads of newly landed feed files with Structured Streaming.
 
-Every stream reads a landing folder with the file source (new files are
-picked up in landing order; ``maxFilesPerTrigger`` bounds a micro-batch) and
-keeps its progress in a checkpoint folder.  Sinks are ``foreachBatch``
-functions that commit to stored tables together with the batch id, so a
-batch replayed after a crash is recognised and skipped: each batch is
-applied at most once, and the checkpoint makes sure it is applied at least
-once.  The activity windows use Spark's own stateful windowed aggregation
-with a watermark and the exactly-once Parquet file sink.
+Every stream reads a landing folder with the file source, which picks up new
+files and remembers them in a checkpoint folder; ``max_files`` bounds a
+micro-batch.  It conforms each row by itself and appends it through Spark's
+Parquet file sink, which writes every batch exactly once, however often the
+job stops.  What needs several rows (the first per key, averages, the newest
+line) is an aggregate over the appended rows, so late files and corrections
+count without rewriting anything.  The activity windows keep state instead,
+behind a watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fnmatch import fnmatch
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,9 +31,7 @@ from gridstar.operators import odds as odds_op
 from gridstar.operators import schedule as schedule_op
 from gridstar.operators import weekly as weekly_op
 from gridstar.operators.common import pick_per_key
-from gridstar.schemas import AVERAGED, FACT_KEY, GROUP_KEY, LINES_KEY
 from gridstar.sinks import tables
-from gridstar.sinks.store import StoredTable, null_safe_anti
 
 
 def file_stream(spark: SparkSession, landing: str, pattern: str, schema: T.StructType,
@@ -50,14 +49,6 @@ def file_stream(spark: SparkSession, landing: str, pattern: str, schema: T.Struc
     return reader.option("pathGlobFilter", pattern).parquet(landing)
 
 
-def landed_schema(spark: SparkSession, landing: str, pattern: str, declared: T.StructType) -> T.StructType:
-    """Schema of what has landed, as a feed may name its columns its own way; ``declared`` while nothing has."""
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(f"{landing}/{pattern}").schema
-    except AnalysisException:
-        return declared
-
-
 def _is_folder(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Whether the files read at ``path`` lie below it; false while nothing has landed."""
     try:
@@ -68,234 +59,117 @@ def _is_folder(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     return bool(files) and not any(fnmatch(unquote(f.rpartition("/")[2]), leaf) for f in files)
 
 
-def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str, name: str) -> None:
-    """Process everything landed so far, batch by batch, then stop; progress stays in ``checkpoint``."""
-    query = (
-        stream.writeStream.queryName(name)
-        .foreachBatch(batch_fn)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
+def landed_schema(spark: SparkSession, landing: str, pattern: str, declared: T.StructType) -> T.StructType:
+    """All columns that any landed file has, as a feed may name them its own way; ``declared`` while nothing has landed."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(f"{landing}/{pattern}").schema
+    except AnalysisException:
+        return declared
 
-def stream_identity(kind: str, checkpoint: str) -> str:
-    """Name under which a stream's commits are recorded; batch ids restart with a new checkpoint."""
-    return f"{kind}@{checkpoint.rstrip('/')}"
 
+def one_name_each(raw: DataFrame, synonyms: Mapping[str, Sequence[str]], ignore_case: bool) -> DataFrame:
+    """Fold the synonyms of a column into the first of them.
 
-# A season that batches have left in so many folders is rewritten as one, so neither reads nor the manifest keep growing.
-COMPACT_FROM = 16
+    A stream reads files of different names with the columns of all, so in
+    each row only the name that its file has can hold a value.
+    """
+    for names in synonyms.values():
+        present = [c for n in names for c in raw.columns if c == n or (ignore_case and c.lower() == n)]
+        if len(present) > 1:
+            raw = raw.withColumn(present[0], F.coalesce(*present)).drop(*present[1:])
+    return raw
 
 
-def once_per_batch(table: StoredTable, stream: str, batch_id: int) -> bool:
-    """True when ``batch_id`` is new for ``table`` (a replayed batch returns False)."""
-    return table.last_batch(stream) < batch_id
+def append_landed(rows: DataFrame, path: str, checkpoint: str, part: str | None = "season") -> None:
+    """Append what has landed since the last call to the Parquet dataset at ``path``; progress stays in ``checkpoint``."""
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    if part:
+        writer = writer.partitionBy(part)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-# ---- game lines: insert the first landed row per key --------------------------------------------
+def _conformed_lines(spark: SparkSession, landing: str, pattern: str, max_files: int | None) -> DataFrame:
+    raw = file_stream(spark, landing, pattern, landed_schema(spark, landing, pattern, schemas.LINES), max_files)
+    return lines_op.conform_lines(one_name_each(raw, lines_op.LINES_SYNONYMS, ignore_case=True))
 
-LINES_WITH_SEQ = T.StructType(schemas.STORED_LINES.fields + [T.StructField("src_seq", T.LongType())])
 
+# ---- game lines ---------------------------------------------------------------------------------
 
-def game_lines_table(spark: SparkSession, store: str) -> StoredTable:
-    return StoredTable(spark, f"{store}/{tables.LINES_TABLE}", LINES_WITH_SEQ, "season")
+LINES_WITH_SEQ = T.StructType(schemas.STORED_LINES.fields + [T.StructField("src_seq", T.LongType())])
 
 
 def stream_game_lines(spark: SparkSession, landing: str, schedule: DataFrame, store: str, checkpoint: str,
                       pattern: str = "game_lines.parquet", max_files: int | None = None,
-                      books: Sequence[str] | None = lines_op.DEFAULT_BOOKS) -> StoredTable:
-    """Load new line snapshots: per key the first landed row (smallest ``src_seq``); null keys set aside."""
-    name = stream_identity("game_lines", checkpoint)
-    table = game_lines_table(spark, store)
-    quarantine = StoredTable(spark, f"{store}/_quarantine/{tables.LINES_TABLE}", LINES_WITH_SEQ, None)
-    games = schedule_op.distinct_games(schedule)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        typed = lines_op.build_game_lines(lines_op.conform_lines(df), games, books, keep_seq=True).withColumn(
-            "load_ts", F.current_timestamp()
-        )
-        null_key = F.col("line_timestamp").isNull() | F.col("game_id").isNull() | F.col("book").isNull()
-        if once_per_batch(quarantine, name, batch_id):
-            quarantine.append(typed.where(null_key), name, batch_id)
-            quarantine.compact(COMPACT_FROM)
-        if once_per_batch(table, name, batch_id):
-            rows = pick_per_key(typed.where(~null_key), LINES_KEY, ["src_seq"], largest=False).persist()
-            seasons = [r["season"] for r in rows.select("season").distinct().collect()]
-            stored = table.read(seasons).select(*rows.columns)
-            later = stored.select(*LINES_KEY, F.col("src_seq").alias("stored_seq"))
-            if rows.join(later, LINES_KEY).where("src_seq < stored_seq").isEmpty():
-                table.append(null_safe_anti(rows, stored, LINES_KEY), name, batch_id)
-                table.compact(COMPACT_FROM)
-            else:  # a file landed out of order: its rows take the place of stored ones
-                merged = pick_per_key(stored.unionByName(rows), LINES_KEY, ["src_seq"], largest=False)
-                table.replace_parts(merged, seasons, name, batch_id)
-            rows.unpersist()
-
-    landed = landed_schema(spark, landing, pattern, schemas.LINES)
-    run_until_caught_up(file_stream(spark, landing, pattern, landed, max_files), batch, checkpoint, "game_lines")
-    return table
-
-
-# ---- latest line board: the newest snapshot per game and book -----------------------------------
-
-BOARD = T.StructType(
-    [
-        T.StructField("game_id", T.StringType()),
-        T.StructField("season", T.IntegerType()),
-        T.StructField("book", T.StringType()),
-        T.StructField("line_timestamp", T.TimestampType()),
-        T.StructField("src_seq", T.LongType()),
-        T.StructField("spread_close", T.DoubleType()),
-        T.StructField("total_close", T.DoubleType()),
-        T.StructField("home_moneyline", T.IntegerType()),
-        T.StructField("away_moneyline", T.IntegerType()),
-    ]
-)
+                      books: Sequence[str] | None = lines_op.DEFAULT_BOOKS) -> DataFrame:
+    """Append new line snapshots of scheduled games, typed; returns all that are stored.
 
-
-def newest_lines(snapshots: DataFrame) -> DataFrame:
-    """The latest snapshot of each game and book."""
-    return pick_per_key(snapshots, ["game_id", "book"], ["line_timestamp", "src_seq"])
-
-
-def stream_latest_lines(spark: SparkSession, landing: str, schedule: DataFrame, store: str, checkpoint: str,
-                        pattern: str = "game_lines.parquet", max_files: int | None = None,
-                        books: Sequence[str] | None = lines_op.DEFAULT_BOOKS) -> StoredTable:
-    """Board of each book's newest line per game; an older snapshot arriving late never replaces a newer one.
-
-    Each batch appends its own newest lines.  ``newest_lines`` of the table is
-    the board; compaction drops the lines that newer ones have replaced.
+    ``first_lines``, ``newest_lines`` and ``keyless_lines`` pick from them.
     """
-    name = stream_identity("latest_lines", checkpoint)
-    board = StoredTable(spark, f"{store}/line_board", BOARD, "season")
     games = schedule_op.distinct_games(schedule)
+    typed = lines_op.build_game_lines(_conformed_lines(spark, landing, pattern, max_files), games, books, keep_seq=True)
+    path = f"{store}/{tables.LINES_TABLE}"
+    append_landed(typed.withColumn("load_ts", F.current_timestamp()), path, checkpoint)
+    return spark.read.schema(LINES_WITH_SEQ).parquet(path)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        if not once_per_batch(board, name, batch_id):
-            return
-        typed = lines_op.build_game_lines(lines_op.conform_lines(df), games, books, keep_seq=True)
-        typed = typed.where(F.col("line_timestamp").isNotNull()).select(*[f.name for f in BOARD.fields])
-        board.append(newest_lines(typed), name, batch_id)
-        board.compact(COMPACT_FROM, newest_lines)
 
-    landed = landed_schema(spark, landing, pattern, schemas.LINES)
-    run_until_caught_up(file_stream(spark, landing, pattern, landed, max_files), batch, checkpoint, "latest_lines")
-    return board
+def first_lines(snapshots: DataFrame) -> DataFrame:
+    """The game-line table: per key the snapshot that landed first, in whatever order the files came."""
+    return pick_per_key(snapshots.na.drop(subset=schemas.LINES_KEY), schemas.LINES_KEY, ["src_seq"], largest=False)
 
 
-# ---- player fact: accumulate sums and counts per group ------------------------------------------
+def keyless_lines(snapshots: DataFrame) -> DataFrame:
+    """Snapshots without a full key, which the game-line table can't hold."""
+    return snapshots.where(reduce(Column.__or__, [F.col(c).isNull() for c in schemas.LINES_KEY]))
 
-ACCUMULATORS = T.StructType(
-    [f for f in schemas.FACT.fields if f.name in FACT_KEY or f.name == "player_name"]
-    + [T.StructField(f"{m}_sum", T.DoubleType()) for m in AVERAGED]
-    + [T.StructField(f"{m}_n", T.LongType()) for m in AVERAGED]
-    + [T.StructField("lines", T.LongType())]
-)
 
+def newest_lines(snapshots: DataFrame) -> DataFrame:
+    """The board: the latest snapshot of each game and book; an older one that lands late never replaces it."""
+    return pick_per_key(snapshots.where("line_timestamp is not null"), ["game_id", "book"], ["line_timestamp", "src_seq"])
 
-def _partials(resolved: DataFrame) -> DataFrame:
-    keyed = resolved.na.drop(subset=GROUP_KEY).withColumnsRenamed({"team": "team_abbr", "opponent": "opponent_abbr"})
-    keys = [c if c not in ("team", "opponent") else f"{c}_abbr" for c in GROUP_KEY]
-    return keyed.groupBy(*keys).agg(
-        *[F.sum(m).alias(f"{m}_sum") for m in AVERAGED],
-        *[F.count(m).alias(f"{m}_n") for m in AVERAGED],
-        F.count(F.lit(1)).alias("lines"),
-    )
 
+# ---- player fact --------------------------------------------------------------------------------
 
-def _merge_partials(parts: DataFrame) -> DataFrame:
-    keys = [c if c not in ("team", "opponent") else f"{c}_abbr" for c in GROUP_KEY]
-    return parts.groupBy(*keys).agg(
-        *[F.sum(f"{m}_sum").alias(f"{m}_sum") for m in AVERAGED],
-        *[F.sum(f"{m}_n").alias(f"{m}_n") for m in AVERAGED],
-        F.sum("lines").alias("lines"),
-    )
+FACT_LINES = ["src_seq", *schemas.GROUP_KEY, *schemas.AVERAGED]
 
 
-def fact_from_accumulators(acc: DataFrame, season_range: str) -> DataFrame:
-    """The player fact from the sums and counts that batches have added, one spelling per table key."""
-    acc = _merge_partials(acc)
-    averages = acc.select(
-        *[c for c in acc.columns if not c.endswith("_sum") and not c.endswith("_n") and c != "lines"],
-        *[
-            F.when(F.col(f"{m}_n") > 0, F.col(f"{m}_sum") / F.col(f"{m}_n")).alias(f"{m}_avg")
-            for m in AVERAGED
-        ],
-        "lines",
-    ).withColumnsRenamed({"team_abbr": "team", "opponent_abbr": "opponent"})
-    fact = facts_op.one_spelling_per_key(averages).withColumns(
-        {
-            "def_interceptions_avg": F.when(F.col("position") == "DEF", F.col("interceptions_avg")),
-            "games_played": F.lit(1).cast("int"),
-            "season_range": F.lit(season_range),
-            "current_roster_only": F.lit(False),
-        }
-    )
-    from gridstar.operators.common import align
+def stream_player_fact(spark: SparkSession, landing: str, schedule: DataFrame, rosters: DataFrame, store: str,
+                       checkpoint: str, seasons: Sequence[int], pattern: str = "weekly_stats.parquet",
+                       max_files: int | None = None) -> DataFrame:
+    """Append new stat lines with their game, slot and player id; returns the player fact over all that are stored."""
+    raw = file_stream(spark, landing, pattern, landed_schema(spark, landing, pattern, schemas.WEEKLY), max_files)
+    weekly = weekly_op.typed_weekly(one_name_each(raw, weekly_op.WEEKLY_SYNONYMS, ignore_case=False))
+    attached = weekly_op.attach_schedule(weekly.where(F.col("season").isin(list(seasons))), schedule_op.schedule_to_team_games(schedule))
+    resolved = identity_op.resolve_player_ids(attached, identity_op.player_id_resolver(rosters)).select(*FACT_LINES)
+    path = f"{store}/slotted_stat_lines"
+    append_landed(resolved, path, checkpoint)
+    return facts_op.build_player_fact(spark.read.schema(resolved.schema).parquet(path), seasons)
 
-    return align(fact, schemas.FACT)
 
+# ---- prop lines ---------------------------------------------------------------------------------
 
-def stream_player_fact(spark: SparkSession, landing: str, schedule: DataFrame, rosters: DataFrame, store: str,
-                       checkpoint: str, seasons: Sequence[int], pattern: str = "weekly_stats.parquet",
-                       max_files: int | None = None) -> StoredTable:
-    """Keep per-group sums and counts current as stat lines land; late lines and corrections update their group.
+DOCUMENTS = T.StructType(
+    [*[f for f in schemas.ODDS_PAYLOADS.fields if f.name != "body"], T.StructField("reason", T.StringType()), *schemas.ODDS_DOCUMENT.fields]
+)
 
-    Each batch appends the sums and counts of its own lines, so its work
-    doesn't grow with what is stored.  ``fact_from_accumulators`` adds them up.
+
+def stream_prop_lines(spark: SparkSession, landing: str, store: str, checkpoint: str, pattern: str = "odds_payloads.parquet",
+                      max_files: int | None = None) -> DataFrame:
+    """Parse newly landed odds documents and append them; returns all that are stored.
+
+    Documents that cannot be used have a ``reason`` and no bookmakers.
     """
-    name = stream_identity("player_fact", checkpoint)
-    acc = StoredTable(spark, f"{store}/fact_accumulators", ACCUMULATORS, "season")
-    games = schedule_op.schedule_to_team_games(schedule)
-    lookup = identity_op.player_id_resolver(rosters).persist()
-    chosen = [int(s) for s in seasons]
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        if not once_per_batch(acc, name, batch_id):
-            return
-        weekly = weekly_op.typed_weekly(df.where(F.col("season").isin(chosen)))
-        resolved = identity_op.resolve_player_ids(weekly_op.attach_schedule(weekly, games), lookup)
-        acc.append(_partials(resolved), name, batch_id)
-        acc.compact(COMPACT_FROM, _merge_partials)
-
-    landed = landed_schema(spark, landing, pattern, schemas.WEEKLY)
-    run_until_caught_up(file_stream(spark, landing, pattern, landed, max_files), batch, checkpoint, "player_fact")
-    return acc
-
-
-# ---- prop lines: insert absent keys, quarantine bad documents ------------------------------------
-
-
-def stream_prop_lines(spark: SparkSession, landing: str, matched: DataFrame, store: str, checkpoint: str,
-                      pattern: str = "odds_payloads.parquet", max_files: int | None = None) -> StoredTable:
-    """Insert prop lines of newly landed odds documents where their key is new; bad documents are set aside."""
-    name = stream_identity("prop_lines", checkpoint)
-    star = tables.StarSchema(spark, store)
-    props = star.table(tables.PROPS_TABLE)
-    bad_docs = StoredTable(
-        spark, f"{store}/_quarantine/odds_payloads",
-        T.StructType([T.StructField("event_id", T.StringType()), T.StructField("ts", T.TimestampType()),
-                      T.StructField("reason", T.StringType())]),
-        None,
-    )
-    matched = matched.persist()
+    landed = file_stream(spark, landing, pattern, schemas.ODDS_PAYLOADS, max_files)
+    parsed = odds_op.parse_documents(landed).select("event_id", "ts", F.col("problem").alias("reason"), "doc.bookmakers")
+    path = f"{store}/odds_documents"
+    append_landed(parsed, path, checkpoint, part=None)
+    return spark.read.schema(DOCUMENTS).parquet(path)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        parsed = odds_op.parse_documents(df)
-        if once_per_batch(bad_docs, name, batch_id):
-            bad_docs.append(parsed.where(F.col("problem").isNotNull()).select(
-                "event_id", "ts", F.col("problem").alias("reason")), name, batch_id)
-            bad_docs.compact(COMPACT_FROM)
-        if once_per_batch(props, name, batch_id):
-            lines = odds_op.build_prop_lines(odds_op.parsed_from_payloads(df), matched, keep_positions=True)
-            tables.load_props(star, lines, stream=name, batch_id=batch_id)
-            props.compact(COMPACT_FROM)
 
-    run_until_caught_up(file_stream(spark, landing, pattern, schemas.ODDS_PAYLOADS, max_files), batch, checkpoint,
-                        "prop_lines")
-    return props
+def prop_rows(documents: DataFrame, matched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The prop table over parsed documents of matched events, and the prop lines that lack a key column."""
+    rows = odds_op.build_prop_lines(documents.where("reason is null"), matched, keep_positions=True)
+    lacking = reduce(Column.__or__, [F.col(c).isNull() for c in schemas.PROPS_REQUIRED])
+    return tables.first_prop_lines(rows.where(~lacking)), rows.where(lacking)
 
 
 # ---- hourly activity windows in event time -----------------------------------------------------
@@ -308,11 +182,9 @@ def stream_line_activity_windows(spark: SparkSession, landing: str, output: str,
 
     A window is emitted once the watermark (latest event time minus
     ``lateness``) passes its end; snapshots later than that are dropped, as
-    the allowance defines.  State is kept by Spark's streaming aggregation;
-    the Parquet file sink commits each batch exactly once.
+    the allowance defines.
     """
-    raw = file_stream(spark, landing, pattern, landed_schema(spark, landing, pattern, schemas.LINES), max_files)
-    events = lines_op.conform_lines(raw).select(
+    events = _conformed_lines(spark, landing, pattern, max_files).select(
         normalize_book("book").alias("book"), parse_iso_utc("line_timestamp").alias("event_time")
     ).where(F.col("event_time").isNotNull())
     counts = (
@@ -321,13 +193,5 @@ def stream_line_activity_windows(spark: SparkSession, landing: str, output: str,
         .agg(F.count(F.lit(1)).alias("snapshots"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "book", "snapshots")
     )
-    query = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    append_landed(counts, output, checkpoint, part=None)
     return output

@@ -40,7 +40,6 @@ def test_replacing_a_season_with_nothing_removes_it(spark, scratch):
     t.overwrite(spark.createDataFrame([(2023, 1, "a"), (2024, 2, "b")], SEASONAL))
     t.replace_parts(spark.createDataFrame([], SEASONAL), [2024])
     assert rows(t.read(), "season", "k", "v") == [(2023, 1, "a")]
-    assert t.parts() == [2023]
 
 
 def test_null_safe_keys_do_not_duplicate(spark, scratch):
@@ -54,24 +53,36 @@ def test_null_safe_keys_do_not_duplicate(spark, scratch):
     assert t.read().count() == 2
 
 
-def test_evolve_adds_columns_only_once(spark, scratch):
+def test_rows_of_an_older_version_gain_columns(spark, scratch):
     old = T.StructType([T.StructField("season", T.IntegerType()), T.StructField("k", T.IntegerType())])
-    t = StoredTable(spark, f"{scratch}/e", old, "season")
-    t.create()
-    t.overwrite(spark.createDataFrame([(2024, 1)], old))
-    assert t.evolve(SEASONAL) == ["v"]
-    assert t.evolve(SEASONAL) == []
-    got = t.read().collect()
-    assert [(r.season, r.k, r.v) for r in got] == [(2024, 1, None)]
-
-
-def test_stream_batches_are_recorded(spark, scratch):
-    t = StoredTable(spark, f"{scratch}/b", KV, None)
-    t.create()
-    assert t.last_batch("s") == -1
-    t.append(spark.createDataFrame([(1, "a")], KV), "s", 0)
-    t.append(spark.createDataFrame([(2, "b")], KV), "s", 1)
-    assert t.last_batch("s") == 1 and t.last_batch("other") == -1
+    StoredTable(spark, f"{scratch}/e", old, "season").overwrite(spark.createDataFrame([(2023, 0), (2024, 1)], old))
+    t = StoredTable(spark, f"{scratch}/e", SEASONAL, "season")
+    t.insert(spark.createDataFrame([(2024, 2, "b")], SEASONAL))
+    t.replace_parts(spark.createDataFrame([(2022, 3, "c")], SEASONAL), [2022])
+    assert rows(t.read(), "season", "k", "v") == [(2022, 3, "c"), (2023, 0, None), (2024, 1, None), (2024, 2, "b")]
+    assert rows(t.read([2022]), "k") == [(3,)]
+
+
+def test_an_insert_reads_only_its_own_seasons(spark, scratch, monkeypatch):
+    t = StoredTable(spark, f"{scratch}/i", SEASONAL, "season")
+    t.overwrite(spark.createDataFrame([(2023, 1, "a"), (2024, 1, "a")], SEASONAL))
+    asked = []
+    read = StoredTable.read
+    monkeypatch.setattr(StoredTable, "read", lambda self, parts=None: asked.append(parts) or read(self, parts))
+    tables.insert_if_absent(t, spark.createDataFrame([(2024, 1, "b"), (2024, 2, "b")], SEASONAL), ["season", "k"])
+    assert asked == [[2024]]
+    assert rows(read(t), "season", "k", "v") == [(2023, 1, "a"), (2024, 1, "a"), (2024, 2, "b")]
+
+
+def test_rejects_are_stored_once(spark, scratch):
+    star = tables.StarSchema(spark, scratch)
+    schema = T.StructType([*schemas.GAME_LINES.fields, T.StructField("src_seq", T.LongType())])
+    row = {"game_id": "2024_01_A_B", "season": 2024, "book": "FanDuel", "src_seq": 1}
+    lines = spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema)
+    for _ in range(2):
+        tables.load_lines(star, lines, None)
+        assert star.quarantine(tables.LINES_TABLE, schemas.STORED_LINES).read().count() == 1
+        assert star.read(tables.LINES_TABLE).count() == 0
 
 
 def _fact_row(game, pid, name, pos="QB", season=2024):
@@ -129,26 +140,9 @@ def test_clustered_layout_partitions_by_season(spark, scratch):
     assert pruned and "2024" in pruned[0]
 
 
-def test_compaction_keeps_rows_and_merges_folders(spark, scratch):
-    t = StoredTable(spark, f"{scratch}/c", SEASONAL, "season")
-    t.create()
-    for i in range(3):
-        t.append(spark.createDataFrame([(2024, i, "x"), (2023, i, "y")], SEASONAL))
-    t.append(spark.createDataFrame([(2022, 9, "z")], SEASONAL))
-    before = rows(t.read(), "season", "k", "v")
-    assert t.compact() == [2023, 2024]
-    assert rows(t.read(), "season", "k", "v") == before
-    folders = {}
-    for p, _ in t.current().entries:
-        folders[p] = folders.get(p, 0) + 1
-    assert folders == {2022: 1, 2023: 1, 2024: 1}
-    assert t.compact() == []
-
-
 def test_loads_keep_every_season_and_bring_old_tables_up_to_date(spark, scratch):
-    old = T.StructType([f for f in schemas.STORED_LINES.fields if f.name != "favorite"])
-    table = StoredTable(spark, f"{scratch}/{tables.LINES_TABLE}", old, "season")
-    table.create()
+    old = T.StructType([f for f in schemas.STORED_LINES.fields if f.name != "favorite_team"])
+    StoredTable(spark, f"{scratch}/{tables.LINES_TABLE}", old, "season").create()
     star = tables.StarSchema(spark, scratch)
     row = {"game_id": "2015_01_A_B", "season": 2015, "book": "FanDuel", "line_timestamp": dt.datetime(2015, 9, 1), "src_seq": 1}
     schema = T.StructType([*[f for f in schemas.GAME_LINES.fields], T.StructField("src_seq", T.LongType())])
@@ -156,7 +150,7 @@ def test_loads_keep_every_season_and_bring_old_tables_up_to_date(spark, scratch)
     tables.load_lines(star, lines, None)
     stored = star.read(tables.LINES_TABLE)
     assert [r.season for r in stored.collect()] == [2015]
-    assert {f.name for f in schemas.STORED_LINES.fields} <= set(table.read().columns)
+    assert {f.name for f in schemas.STORED_LINES.fields} == set(stored.columns)
 
 
 def test_published_text_keeps_its_white_space(spark, scratch):

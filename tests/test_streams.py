@@ -4,15 +4,14 @@ import os
 import time
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from gridstar import schemas
 from gridstar.operators.common import pick_per_key
-from gridstar.operators.facts import season_range
 from gridstar.plans import facts as fact_jobs
 from gridstar.plans import lines as line_jobs
 from gridstar.plans import props as prop_jobs
+from gridstar.sinks import tables
 from gridstar.sources import feeds
 from gridstar.streaming import jobs
 
@@ -56,7 +55,7 @@ def run_in_two_stops(paths, run):
         os.utime(p, (start + i, start + i))
     run()
     reveal(later, start + 100)
-    run()
+    return run()
 
 
 def test_game_lines_stream_equals_batch(spark, odd, scratch):
@@ -67,12 +66,18 @@ def test_game_lines_stream_equals_batch(spark, odd, scratch):
     schedule = feeds.scan_schedule(spark, odd)
     run_in_two_stops(paths, lambda: jobs.stream_game_lines(spark, landing, schedule, store, ckpt,
                                                            pattern="game_lines-*.parquet", max_files=1))
-    table = jobs.game_lines_table(spark, store)
+    path = os.path.join(store, tables.LINES_TABLE)
+
+    def table():
+        return jobs.first_lines(spark.read.schema(jobs.LINES_WITH_SEQ).parquet(path))
+
     cols = [f.name for f in schemas.GAME_LINES.fields]
-    assert rows(table.read(), cols) == rows(line_jobs.stored_lines(spark, odd), cols)
-    again = table.read().count()
+    assert rows(table(), cols) == rows(line_jobs.stored_lines(spark, odd), cols)
+    again = spark.read.parquet(path).count()
     jobs.stream_game_lines(spark, landing, schedule, store, ckpt, pattern="game_lines-*.parquet", max_files=1)
-    assert table.read().count() == again
+    assert spark.read.parquet(path).count() == again
+    null_keys = line_jobs.typed_lines(spark, odd).where("line_timestamp is null").count()
+    assert jobs.keyless_lines(spark.read.parquet(path)).count() == null_keys > 0
 
 
 def test_game_lines_stream_ignores_landing_order(spark, odd, scratch):
@@ -84,7 +89,7 @@ def test_game_lines_stream_ignores_landing_order(spark, odd, scratch):
     run_in_two_stops(paths, lambda: jobs.stream_game_lines(spark, landing, schedule, store, ckpt,
                                                            pattern="game_lines-*.parquet", max_files=1))
     cols = [f.name for f in schemas.GAME_LINES.fields]
-    assert rows(jobs.game_lines_table(spark, store).read(), cols) == rows(line_jobs.stored_lines(spark, odd), cols)
+    assert rows(jobs.first_lines(spark.read.parquet(os.path.join(store, tables.LINES_TABLE))), cols) == rows(line_jobs.stored_lines(spark, odd), cols)
 
 
 def test_stream_reads_a_feed_that_lands_as_a_folder(spark, odd, scratch):
@@ -93,11 +98,10 @@ def test_stream_reads_a_feed_that_lands_as_a_folder(spark, odd, scratch):
     store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
     jobs.stream_game_lines(spark, landing, feeds.scan_schedule(spark, odd), store, ckpt)
     cols = [f.name for f in schemas.GAME_LINES.fields]
-    assert rows(jobs.game_lines_table(spark, store).read(), cols) == rows(line_jobs.stored_lines(spark, odd), cols)
+    assert rows(jobs.first_lines(spark.read.parquet(os.path.join(store, tables.LINES_TABLE))), cols) == rows(line_jobs.stored_lines(spark, odd), cols)
 
 
-def test_latest_lines_board_equals_batch(spark, odd, scratch, monkeypatch):
-    monkeypatch.setattr(jobs, "COMPACT_FROM", 2)
+def test_latest_lines_board_equals_batch(spark, odd, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     paths = land_in_pieces(odd, "game_lines", landing, 3)
@@ -105,31 +109,24 @@ def test_latest_lines_board_equals_batch(spark, odd, scratch, monkeypatch):
     schedule = feeds.scan_schedule(spark, odd)
     # Land newest snapshots first, so older ones arrive late and must not win.
     paths = list(reversed(paths))
-    run_in_two_stops(paths, lambda: jobs.stream_latest_lines(spark, landing, schedule, store, ckpt,
-                                                             pattern="game_lines-*.parquet", max_files=1))
-    board = jobs.StoredTable(spark, f"{store}/line_board", jobs.BOARD, "season")
-    assert len(board.current().entries) == len(board.parts())
-    board = jobs.newest_lines(board.read())
+    run_in_two_stops(paths, lambda: jobs.stream_game_lines(spark, landing, schedule, store, ckpt,
+                                                           pattern="game_lines-*.parquet", max_files=1))
+    board = jobs.newest_lines(spark.read.parquet(os.path.join(store, tables.LINES_TABLE)))
     typed = line_jobs.typed_lines(spark, odd).where(F.col("line_timestamp").isNotNull())
-    want = pick_per_key(typed.select(*[f.name for f in jobs.BOARD.fields]), ["game_id", "book"],
-                        ["line_timestamp", "src_seq"])
+    want = pick_per_key(typed, ["game_id", "book"], ["line_timestamp", "src_seq"])
     cols = ["game_id", "book", "line_timestamp", "spread_close", "total_close", "home_moneyline", "away_moneyline"]
     assert rows(board, cols) == rows(want, cols)
 
 
-@pytest.mark.parametrize("compact_from", [3, 100])
-def test_player_fact_stream_equals_batch(spark, odd, scratch, monkeypatch, compact_from):
-    monkeypatch.setattr(jobs, "COMPACT_FROM", compact_from)
+def test_player_fact_stream_equals_batch(spark, odd, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     paths = land_in_pieces(odd, "weekly_stats", landing, 4)
     store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
     seasons = fact_jobs.DEFAULT_SEASONS
-    run_in_two_stops(paths, lambda: jobs.stream_player_fact(
+    got = run_in_two_stops(paths, lambda: jobs.stream_player_fact(
         spark, landing, feeds.scan_schedule(spark, odd), feeds.scan_rosters(spark, odd), store, ckpt, seasons,
         pattern="weekly_stats-*.parquet", max_files=1))
-    acc = jobs.StoredTable(spark, f"{store}/fact_accumulators", jobs.ACCUMULATORS, "season").read()
-    got = jobs.fact_from_accumulators(acc, season_range(seasons))
     want = fact_jobs.player_fact(spark, odd)
     cols = [f.name for f in schemas.FACT.fields]
     g, w = rows(got, cols), rows(want, cols)
@@ -144,19 +141,15 @@ def test_prop_stream_equals_batch_and_quarantines(spark, odd, scratch):
     os.makedirs(landing)
     paths = land_in_pieces(odd, "odds_payloads", landing, 3)
     store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
-    matched = prop_jobs.matched_events(spark, odd)
-    run_in_two_stops(paths, lambda: jobs.stream_prop_lines(spark, landing, matched, store, ckpt,
-                                                           pattern="odds_payloads-*.parquet", max_files=1))
-    from gridstar.sinks import tables
-
-    got = tables.StarSchema(spark, store).read(tables.PROPS_TABLE)
+    documents = run_in_two_stops(paths, lambda: jobs.stream_prop_lines(spark, landing, store, ckpt,
+                                                                       pattern="odds_payloads-*.parquet", max_files=1))
+    got, lacking = jobs.prop_rows(documents, prop_jobs.matched_events(spark, odd))
     cols = [f.name for f in schemas.PROP_LINES.fields]
     assert rows(got, cols) == rows(prop_jobs.stored_props(spark, odd), cols)
-    bad_schema = "event_id string, ts timestamp, reason string"
-    bad = jobs.StoredTable(spark, f"{store}/_quarantine/odds_payloads",
-                           spark.createDataFrame([], bad_schema).schema, None).read()
-    assert bad.count() > 0 and set(r.reason for r in bad.select("reason").distinct().collect()) <= {
-        "unparsable", "no_bookmakers"}
+    built = prop_jobs.prop_lines(spark, odd, keep_positions=True)
+    assert lacking.count() == built.count() - built.na.drop(subset=schemas.PROPS_REQUIRED).count()
+    reasons = {r.reason for r in documents.where("reason is not null").select("reason").distinct().collect()}
+    assert reasons and reasons <= {"unparsable", "no_bookmakers"}
 
 
 def test_activity_windows_close_after_the_watermark(spark, odd, scratch):

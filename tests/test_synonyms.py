@@ -40,8 +40,8 @@ def test_game_lines(spark, odd, renamed, scratch):
     expected = counted(lines.build_game_lines(spark, odd))
     assert counted(lines.build_game_lines(spark, renamed)) == expected != []
     schedule = feeds.scan_schedule(spark, renamed)
-    streamed = jobs.stream_game_lines(spark, renamed, schedule, f"{scratch}/store", f"{scratch}/checkpoint").read()
-    assert streamed.count() == lines.stored_lines(spark, odd).count()
+    streamed = jobs.stream_game_lines(spark, renamed, schedule, f"{scratch}/store", f"{scratch}/checkpoint")
+    assert jobs.first_lines(streamed).count() == lines.stored_lines(spark, odd).count()
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +72,13 @@ def test_one_file_without_a_required_column_is_named(spark, odd, mixed, scratch)
     rows.drop("opponent_team").limit(5).write.mode("append").parquet(f"{scratch}/weekly_stats.parquet")
     with pytest.raises(KeyError, match="opponent"):
         facts.conform_weekly(spark, scratch)
+
+
+def test_streams_read_files_of_different_names(spark, odd, mixed, scratch):
+    schedule, rosters = feeds.scan_schedule(spark, odd), feeds.scan_rosters(spark, odd)
+    snapshots = jobs.stream_game_lines(spark, mixed, schedule, f"{scratch}/lines", f"{scratch}/a")
+    columns = lines.stored_lines(spark, odd).columns
+    assert counted(jobs.first_lines(snapshots).select(*columns)) == counted(lines.stored_lines(spark, odd))
+    fact = jobs.stream_player_fact(spark, mixed, schedule, rosters, f"{scratch}/fact", f"{scratch}/b", facts.DEFAULT_SEASONS)
+    key = ["game_id", "team_abbr", "player_id", "player_name", "time_slot"]
+    assert counted(fact.select(*key)) == counted(facts.build_player_fact(spark, odd).select(*key))
