@@ -59,10 +59,14 @@ def _counts(star: tables.StarSchema, names: Sequence[str]) -> DataFrame:
     return out
 
 
-def store_rejects(star: tables.StarSchema, **rejects: DataFrame) -> None:
-    """Store which rows of each feed no table can hold, with the reason, in place of those of the last load."""
+def store_rejects(star: tables.StarSchema, replace: bool, **rejects: DataFrame) -> None:
+    """Store which rows of each feed no table can hold, with the reason: in place of the stored ones, or those that are new."""
     for feed, rows in rejects.items():
-        star.quarantine(feed, rows.schema).overwrite(rows)
+        table = star.quarantine(feed, rows.schema)
+        if replace:
+            table.overwrite(rows)
+        else:
+            tables.insert_if_absent(table, rows, rows.columns)
 
 
 def run_full_load(spark: SparkSession, root: str, store: str | None = None,
@@ -107,7 +111,7 @@ def run_full_load(spark: SparkSession, root: str, store: str | None = None,
         ["player_id"],
     )
     store_rejects(
-        star, weekly_stats=facts_plan.validate_weekly(spark, root), game_lines=lines_plan.validate_lines(spark, root),
+        star, replace=True, weekly_stats=facts_plan.validate_weekly(spark, root), game_lines=lines_plan.validate_lines(spark, root),
         odds_payloads=props_plan.parse_odds_payloads_quarantine(spark, root),
     )
     return _counts(star, [tables.TEAM_TABLE, tables.PLAYER_TABLE, tables.SLOT_TABLE, tables.LINES_TABLE,
@@ -121,8 +125,8 @@ def run_daily_load(spark: SparkSession, root: str, store: str | None = None, wee
 
     The window's fact rows are rebuilt, even if there are none now.  Lines and
     prop lines of the window's games are inserted where their key is absent,
-    and only those games' odds documents are parsed.  What the window's feeds
-    hold that no table can takes the place of the last load's rejects.
+    and only those games' odds documents are parsed.  Rows of the window that
+    no table can hold join the stored rejects.
     Dimensions are upserted.  Surrogate ids of all seasons are repaired where
     the player has a roster id by now.  Tables stored by an older version gain
     their missing columns.  Without a store a full load is run first, so the
@@ -157,7 +161,7 @@ def run_daily_load(spark: SparkSession, root: str, store: str | None = None, wee
     tables.load_props(star, props_plan.prop_lines(spark, root, keep_positions=True, payloads=documents), run_ts=run_ts)
     tables.backfill_legacy_ids(star, lookup)
     store_rejects(
-        star, weekly_stats=facts_plan.validate_weekly(spark, root, [season]).where(in_window),
+        star, replace=False, weekly_stats=facts_plan.validate_weekly(spark, root, [season]).where(in_window),
         game_lines=lines_plan.validate_lines(spark, root, [season]).where(in_window), odds_payloads=odds_op.parse_odds_payloads(documents)[1],
     )
     return _counts(star, [tables.LINES_TABLE, tables.FACT_TABLE, tables.PROPS_TABLE])

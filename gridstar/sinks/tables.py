@@ -45,7 +45,7 @@ class StarSchema:
         return StoredTable(self.spark, f"{self.root}/{name}", schema, part)
 
     def quarantine(self, name: str, schema) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/_quarantine/{name}", schema, None)
+        return StoredTable(self.spark, f"{self.root}/_quarantine/{name}", schema, "season" if "season" in schema.names else None)
 
     def create(self) -> None:
         """Create the six tables if absent."""
@@ -76,9 +76,9 @@ def _null_key(key: Sequence[str]):
 
 
 def set_aside_null_keys(df: DataFrame, key: Sequence[str], quarantine: StoredTable | None) -> DataFrame:
-    """Rows with a null key column take the place of those that the last load set aside; the rest are returned."""
+    """Rows with a null key column go to ``quarantine``, where each is stored once; the rest are returned."""
     if quarantine is not None:
-        quarantine.overwrite(df.where(_null_key(key)))
+        insert_if_absent(quarantine, df.where(_null_key(key)), [c for c in quarantine.schema.names if c != "load_ts"])
     return df.where(~_null_key(key))
 
 

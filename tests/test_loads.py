@@ -1,7 +1,6 @@
 """Loads through the stored star schema must hold exactly the rows their documented behaviour describes."""
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridstar import schemas
 from gridstar.operators import facts as facts_op
@@ -17,7 +16,6 @@ def rows(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
 
-REASON = T.StructType([T.StructField("reason", T.StringType())])
 FACT_COLS = [f.name for f in schemas.FACT.fields]
 
 
@@ -77,8 +75,10 @@ def test_daily_load_keeps_history(spark, small, scratch):
 
     star = tables.StarSchema(spark, store)
     counts = reports.quarantine_summary(spark, small).groupBy("feed", "reason").agg(F.sum("rows").alias("n"))
-    for feed in ("weekly_stats", "game_lines", "odds_payloads"):
-        stored = star.quarantine(feed, REASON).read().groupBy("reason").agg(F.count("*").alias("n"))
+    rejects = {"weekly_stats": fact_jobs.validate_weekly, "game_lines": line_jobs.validate_lines,
+               "odds_payloads": prop_jobs.parse_odds_payloads_quarantine}
+    for feed, job in rejects.items():
+        stored = star.quarantine(feed, job(spark, small).schema).read().groupBy("reason").agg(F.count("*").alias("n"))
         assert rows(stored, ["reason", "n"]) == rows(counts.where(F.col("feed") == feed), ["reason", "n"])
 
 
