@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-SAMPLE_BYTES = 1 << 16  # text kept of each language
+SAMPLE_BYTES = 1 << 17  # text kept of each language
 SAMPLE_PIECE = 1 << 11  # characters that are chosen together
 PIECE = 1 << 13  # characters compressed at a time, so a long text can't lean on itself instead of the sample
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -28,15 +28,14 @@ def letters(text: str | None) -> str:
 def language_samples(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES, seed: int = 5) -> dict[str, bytes]:
     """A text sample of about ``sample_bytes`` for every language in ``lang`` that has a text with letters.
 
-    ``docs`` needs ``text`` and ``lang``; rows with nulls are left out.  Texts
-    take part in pieces, long ones with at most half a sample of characters from
-    the first letter on, and copies count once.  Pieces are chosen by a seeded
-    hash, with a chance that gives every language about the same amount, and so
-    only a bounded part reaches the driver.  The first piece by that hash is
-    always chosen, so no language goes without.
+    ``docs`` needs ``text`` and ``lang``; rows with nulls are left out.  Whole
+    texts take part, in pieces that begin with a letter, and copies of a piece
+    count once.  Pieces are chosen by a seeded hash, with a chance that gives
+    every language about the same amount, and so only a bounded part reaches
+    the driver.  The first piece by that hash is always chosen, so no language
+    goes without.
     """
-    part = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{sample_bytes // 2 - 1}}}+", 0)
-    pieces = F.regexp_extract_all(part, F.lit(rf"(?s)\p{{L}}.{{0,{SAMPLE_PIECE - 1}}}+"), F.lit(0))
+    pieces = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{SAMPLE_PIECE - 1}}}+"), F.lit(0))
     usable = docs.where(F.col("lang").isNotNull()).select("lang", F.explode(pieces).alias("text"))
     placed = usable.withColumn("place", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 62)))
     totals = (
@@ -84,14 +83,14 @@ class CompressionClassifier:
         the language open only where that margin is a whole byte or more.
         """
         text = letters(text)
-        if not text.strip() or not self.languages:
+        if not any(map(str.isalpha, text)) or not self.languages:  # signs like ½ are no letters
             return UNKNOWN, 0.0
         pieces = [text[i : i + PIECE].encode() for i in range(0, len(text), PIECE)]
         sizes = np.array([sum(len(c.compress(p)) for p in pieces) for c in self.compressors])
         equal = np.flatnonzero(sizes == sizes.min())
         best = int(equal[0])
         if len(equal) > 1:
-            parts = trigrams(f" {text[:PIECE].strip()} ".encode())
+            parts = trigrams(f" {text.strip()} ".encode())
             best = int(max(equal, key=lambda i: sum(log1p(self.trigrams[i][p]) for p in parts)))
         second = np.delete(sizes, best).min() if len(sizes) > 1 else sum(map(len, pieces))
         margin = float(max(0.0, 1 - sizes[best] / max(1, second)))

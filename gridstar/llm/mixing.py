@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gridstar.llm.shared import apart_from_others
 from gridstar.llm.shared import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -90,7 +91,10 @@ def mixed_documents(
     between them.  Documents that the mix leaves out, and those without words,
     are dropped.  Equal rows share what they are given evenly.
     """
-    shares = _shares(docs, weights, share, max_epochs, seed)
+    return apart_from_others(docs, ["doc_id", "text", "source"], lambda renamed: _mixed(renamed, _shares(renamed, weights, share, max_epochs, seed)))
+
+
+def _mixed(docs: DataFrame, shares: DataFrame) -> DataFrame:
     amounts = shares.groupBy(F.col("row_key").alias("_row_key")).agg(
         F.first("size").alias("_size"), F.floor(F.avg("taken")).cast("bigint").alias("_taken")
     ).where("_taken > 0")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridstar.llm.hashing import mix
 from gridstar.llm.hashing import shingle_sets
+from gridstar.llm.shared import apart_from_others
 from gridstar.llm.shared import connected_components
 from gridstar.llm.shared import mark_likely
 from gridstar.llm.shared import stored
@@ -379,7 +380,10 @@ def drop_similar(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     Documents without words all stay.  Of rows with equal id and text one
     stays.  All columns of ``docs`` are kept.
     """
-    rows = stored(_classes(docs, n, percent), "classes")
+    return apart_from_others(docs, ["doc_id", "text"], lambda renamed: _first_of_each(renamed, stored(_classes(renamed, n, percent), "classes")))
+
+
+def _first_of_each(docs: DataFrame, rows: DataFrame) -> DataFrame:
     first = rows.where("class is not null").groupBy("class").agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("_row_key"))
     kept = first.select("_row_key").unionByName(rows.where("class is null").select(F.col("row_key").alias("_row_key")).distinct())
     keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))

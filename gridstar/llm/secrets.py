@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridstar.llm.shared import apart_from_others
 from gridstar.llm.shared import mark_likely
 from gridstar.llm.shared import stored
 
@@ -132,6 +133,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     texts whose postings meet the rule's query; the others search every text.
     Only texts that may have such a rule to confirm are shuffled.
     """
+    return apart_from_others(docs.drop("secrets"), ["doc_id", "text"], lambda renamed: _find(renamed, rules))
+
+
+def _find(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     queries = {rule.kind: required_trigrams(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query[0]}
     keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
@@ -146,7 +151,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     none = F.array().cast("array<struct<start:int,position:int,end:int,kind:string>>")
     every = F.array_sort(F.flatten(F.array(*[F.coalesce(f, none) for f in found])))
     return joined.select(
-        *[c for c in docs.columns if c != "secrets"], F.transform(every, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))).alias("secrets")
+        *docs.columns, F.transform(every, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))).alias("secrets")
     )
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def apart_from_others(docs: DataFrame, needed: Sequence[str], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``operator`` while the columns of ``docs`` that it doesn't need have other names, so none can clash with its own."""
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in needed}
+    return operator(docs.withColumnsRenamed(names)).withColumnsRenamed({new: old for old, new in names.items()})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node reachable from each node: columns ``node``, ``root``.
 

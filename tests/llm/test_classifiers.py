@@ -80,6 +80,12 @@ def test_long_texts_of_no_language_stay_open():
     assert classifier.predict(noise[:30], 0.01)[0] != "und"
 
 
+def test_number_signs_are_no_letters():
+    classifier = language.CompressionClassifier({"en": b"the thing", "es": b"os que lla"})
+    assert {classifier.predict(t)[0] for t in ("½", "²³ ①", "Ⅷ", "_", "٣", None)} == {"und"}
+    assert classifier.predict("½ qué")[0] == "es"
+
+
 def test_every_language_gets_a_sample(spark):
     """Many copies of a text don't crowd out the others of its language, and long texts count too."""
     rng = random.Random(10)
