@@ -81,7 +81,11 @@ def one_name_each(raw: DataFrame, synonyms: Mapping[str, Sequence[str]], ignore_
 
 
 def append_landed(rows: DataFrame, path: str, checkpoint: str, part: str | None = "season") -> None:
-    """Append what has landed since the last call to the Parquet dataset at ``path``; progress stays in ``checkpoint``."""
+    """Append what has landed since the last call to the Parquet dataset at ``path``; progress stays in ``checkpoint``.
+
+    Both belong together: with a new checkpoint for an old dataset, the sink
+    takes the first batches for ones that it has written, and skips them.
+    """
     writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     if part:
         writer = writer.partitionBy(part)
