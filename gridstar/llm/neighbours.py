@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,51 +12,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-PART_BITS = 16
-SAMPLE_ROWS = 10_000  # vectors that the codes and the radius are learned from
-SAMPLE_QUERIES = 200
+PART_BITS = 64
+CODE_BITS = 256  # short vectors are rotated several times for codes of this length
+SAMPLE_ROWS = 10_000  # vectors that the codes are learned from
+SAMPLE_QUERIES = 200  # vectors whose true neighbours in the whole table give the radius
 INDEX_ROWS = 20_000  # vectors in one block of the index, about
-QUERY_ROWS = 5_000  # queries that search a block together, about
+QUERY_ROWS = 20_000  # queries that search a block together, about
 
 
 @dataclass(frozen=True)
 class BinaryCodes:
-    """Signs of rotated vectors as ``parts`` numbers of 16 bits, and the radius within which neighbours are sought."""
+    """Signs of rotated vectors as parts of 64 bits, and the radius within which neighbours are sought."""
 
     rotation: np.ndarray
     radius: int
 
-    @property
-    def parts(self) -> int:
-        return self.rotation.shape[1] // PART_BITS
-
     def encode(self, vectors: np.ndarray) -> np.ndarray:
-        bits = (vectors @ self.rotation > 0).reshape(len(vectors), self.parts, PART_BITS)
-        return (bits << np.arange(PART_BITS)).sum(axis=2).astype(np.uint16)
-
+        return np.packbits(vectors @ self.rotation > 0, axis=1).view(np.uint64)
 
-def learn_codes(sample: np.ndarray, neighbours: int = 20, recall: float = 0.97, turns: int = 30, seed: int = 3) -> BinaryCodes:
-    """Rotate the sample so that signs lose little, and take the radius that holds ``recall`` of true neighbours.
 
-    Neighbours lie closer together in the whole table than in a sample of it,
-    so the radius errs on the wide side.
-    """
+def learn_codes(sample: np.ndarray, turns: int = 30, seed: int = 3) -> BinaryCodes:
+    """Rotate the sample so that signs lose little; every code is within the radius until that is learned."""
     rng = np.random.default_rng(seed)
     dims = sample.shape[1]
     bits = -(-dims // PART_BITS) * PART_BITS
-    rotation = np.linalg.qr(rng.normal(size=(bits, bits)))[0][:dims]
-    for _ in range(turns):
-        signs = np.where(sample @ rotation > 0, 1.0, -1.0)
-        left, _, right = np.linalg.svd(sample.T @ signs, full_matrices=False)
-        rotation = left @ right  # the rotation that brings the sample closest to its signs
-    codes = BinaryCodes(rotation, bits)
-    packed = codes.encode(sample)
-    distances = []
-    for i in rng.permutation(len(sample))[:SAMPLE_QUERIES]:  # ids may follow source or time
-        near = np.argsort(-(sample @ sample[i]), kind="stable")[: neighbours + 1]
-        distances.append(np.bitwise_count(packed[near[near != i]] ^ packed[i]).sum(axis=1))
-    distances = np.concatenate(distances) if distances else np.array([bits])
-    return BinaryCodes(rotation, int(np.quantile(distances, recall, method="higher")) if len(distances) else bits)
+    rotations = []
+    for _ in range(-(-CODE_BITS // bits)):
+        rotation = np.linalg.qr(rng.normal(size=(bits, bits)))[0][:dims]
+        for _ in range(turns):
+            signs = np.where(sample @ rotation > 0, 1.0, -1.0)
+            left, _, right = np.linalg.svd(sample.T @ signs, full_matrices=False)
+            rotation = left @ right  # the rotation that brings the sample closest to its signs
+        rotations.append(rotation)
+    return BinaryCodes(np.hstack(rotations), bits * len(rotations))
+
+
+def learn_radius(
+    index: DataFrame, codes_of: dict[int, BinaryCodes], samples: dict[int, pd.DataFrame], neighbours: int, recall: float = 0.97, seed: int = 5
+) -> dict[int, BinaryCodes]:
+    """The codes with the radius that holds ``recall`` of the true neighbours of some sampled vectors.
+
+    These neighbours come from one pass over the whole table.  They lie closer
+    together the more rows there are, so a larger table is searched within a
+    smaller radius.
+    """
+    queries = {dims: sample.sample(min(len(sample), SAMPLE_QUERIES), random_state=seed) for dims, sample in samples.items()}
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = {}  # scores and code distances of the nearest rows so far, for each length
+        for batch in batches:
+            for dims, rows in batch.groupby("dims"):
+                if dims not in queries:
+                    continue
+                asked, vectors = np.stack(queries[dims]["vector"].to_numpy()), np.stack(rows["vector"].to_numpy())
+                scores = asked @ vectors.T
+                scores[queries[dims]["vec_id"].to_numpy()[:, None] == rows["vec_id"].to_numpy()] = -np.inf
+                top = np.argsort(-scores, axis=1)[:, :neighbours]
+                apart = np.bitwise_count(codes_of[dims].encode(vectors)[top] ^ codes_of[dims].encode(asked)[:, None]).sum(axis=2)
+                found = np.take_along_axis(scores, top, axis=1), apart
+                if dims in best:
+                    found = [np.hstack(pair) for pair in zip(best[dims], found, strict=True)]
+                    top = np.argsort(-found[0], axis=1)[:, :neighbours]
+                    found = [np.take_along_axis(x, top, axis=1) for x in found]
+                best[dims] = found
+        for dims, (scores, apart) in best.items():
+            query = np.repeat(np.arange(len(scores)), scores.shape[1])
+            found = pd.DataFrame({"dims": dims, "query": query, "score": scores.ravel(), "apart": apart.ravel()})
+            yield found[found["score"] > -np.inf]
+
+    rank = F.row_number().over(Window.partitionBy("dims", "query").orderBy(F.desc("score"), "apart"))
+    met = index.mapInPandas(nearest, "dims int, query int, score double, apart int").withColumn("rank", rank).where(F.col("rank") <= neighbours)
+    counts = met.groupBy("dims", "apart").count().toPandas().sort_values("apart")
+    learned = dict(codes_of)
+    for dims, group in counts.groupby("dims"):
+        held = group["count"].cumsum() >= recall * group["count"].sum()
+        learned[dims] = BinaryCodes(codes_of[dims].rotation, int(group["apart"][held].iloc[0]))
+    return learned
 
 
 class MultiIndex:
@@ -93,7 +125,7 @@ def best_of_block(codes_of: dict[int, BinaryCodes], neighbours: int):
         if len(index) and len(queries):
             ids, vectors = index["vec_id"].to_numpy(), np.stack(index["vector"].to_numpy()).astype(np.float64)
             codes = codes_of[vectors.shape[1]]
-            rough = vectors.astype(np.float32)
+            rough, largest = vectors.astype(np.float32), np.abs(vectors).max()
             block = MultiIndex(codes.encode(vectors))
             asked = np.stack(queries["vector"].to_numpy()).astype(np.float64)
             for query_id, query, code in zip(queries["vec_id"], asked, codes.encode(asked), strict=True):
@@ -103,7 +135,7 @@ def best_of_block(codes_of: dict[int, BinaryCodes], neighbours: int):
                 rows = rows[ids[rows] != query_id]
                 if len(rows) > neighbours:
                     scores = rough[rows] @ query.astype(np.float32)
-                    slack = 1e-5 * np.abs(query).sum() * np.abs(vectors).max() + 1e-30  # beyond any rounding
+                    slack = 1e-5 * np.abs(query).sum() * largest + 1e-30  # beyond any rounding
                     rows = rows[scores >= np.partition(scores, -neighbours)[-neighbours] - slack]
                 scores = (vectors[rows] * query).sum(axis=1)
                 best = np.lexsort((ids[rows], -scores))[:neighbours]
@@ -123,7 +155,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 20
 
     Every row is in the index, in blocks of about ``INDEX_ROWS`` of one length;
     blocks of queries search each of them, and only the best of a block leave
-    it.  The codes of each length are learned from a sample of it.
+    it.  The codes of each length are learned from a sample of it,
+    and their radius from the neighbours that some of its vectors have in the
+    whole table.
     """
     spark = vectors.sparkSession
 
@@ -142,8 +176,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 20
 
     limit = by_length({dims: int(min(1.0, SAMPLE_ROWS / count) * (1 << 30)) for dims, count in rows.items()})
     drawn = index.where(F.pmod(F.xxhash64(F.lit(3), "vec_id"), F.lit(1 << 30)) < limit).orderBy("vec_id").toPandas()
-    samples = {dims: np.stack(group.to_numpy()) for dims, group in drawn.groupby("dims")["vector"]}
-    codes = {dims: learn_codes(samples.get(dims, np.zeros((1, dims))), neighbours) for dims in rows}
+    samples = dict(list(drawn.groupby("dims")))
+    codes = {dims: learn_codes(np.stack(samples[dims]["vector"].to_numpy()) if dims in samples else np.zeros((1, dims))) for dims in rows}
+    codes = learn_radius(index, codes, samples, neighbours)
     queries_of = {r["dims"]: r["count"] for r in asked.groupBy("dims").count().collect()}
     blocks = by_length({dims: -(-count // INDEX_ROWS) for dims, count in rows.items()})
     turns = by_length({dims: -(-queries_of.get(dims, 1) // QUERY_ROWS) for dims in rows})
