@@ -16,6 +16,7 @@ from gridstar.llm.hashing import ngram_hashes
 GRAM = 15
 WINDOW = 50
 RANGE_ROWS = 20_000  # documents in one stretch of ids, about
+MOST_RANGES = 10_000  # tasks read their stretch as a stream, so it may grow with the table beyond that
 
 
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> np.ndarray:
@@ -102,11 +103,11 @@ def compare_with_next(docs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFram
 
     The ids are cut into stretches of about ``range_rows``.  Each stretch also
     gets a guest, the first document of the next one.  So every text moves
-    once, in one sorted shuffle, and tasks hold one batch at a time.
+    once, in one sorted shuffle, and each task streams one stretch.
     """
     ids = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"))
     rows = ids.count()
-    parts = max(1, round(rows / range_rows))
+    parts = min(MOST_RANGES, max(1, round(rows / range_rows)))
     cuts = sorted(set(ids.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts))) if parts > 1 else []
     # Stretch 0 has the largest ids; rows without an id are in the last one.
     low = np.array(cuts, np.float64)
@@ -132,7 +133,7 @@ def compare_with_next(docs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFram
                     [*rows.columns, pa.array([s for _, s in at], pa.int32()), pa.array([True] * len(at))], ["doc_id", "text", "stretch", "guest"]
                 )
 
-    dealt = named.mapInArrow(deal, "doc_id bigint, text string, stretch int, guest boolean").repartition(max(1, parts), "stretch")
+    dealt = named.mapInArrow(deal, "doc_id bigint, text string, stretch int, guest boolean").repartitionById(len(cuts) + 1, F.col("stretch"))
     ordered = dealt.sortWithinPartitions("stretch", "guest", F.desc_nulls_last("doc_id"), "text")
     return ordered.mapInArrow(
         _compare,
