@@ -56,8 +56,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
     expressions = F.array_distinct(F.flatten(F.transform(suffixes, lambda h: F.transform(prefixes, lambda p: F.concat(h, p)))))
     expanded = split.withColumn("expression", F.explode_outer(expressions)).withColumn("full", F.sha2("expression", 256))
     rule = rule_table(pages, rules)
-    met = expanded.join(rule, (F.substring("full", 1, PREFIX) == F.col("prefix")) & (F.col("full") == F.col("digest")), "left")
-    best = F.max(F.when(F.col("rule").isNotNull(), F.struct(F.length("rule").alias("length"), "rule", "rule_verdict")))
+    met = expanded.join(rule, F.substring("full", 1, PREFIX) == F.col("prefix"), "left")
+    best = F.max(F.when(F.col("full") == F.col("digest"), F.struct(F.length("rule").alias("length"), "rule", "rule_verdict")))
     judged = met.groupBy("page_id", "url", "copies", "host", "path").agg(best.alias("best"))
     return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict")
