@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from gridstar.operators import clusters
 from gridstar.operators import models as models_op
 from gridstar.plans import facts as fact_jobs
 from gridstar.plans import lines as line_jobs
@@ -68,6 +69,19 @@ def test_identity_clusters_match_union_find(spark, odd):
     assert got == _union_find_clusters(_feed(odd, "rosters"))
 
 
+def test_long_chains_of_ids_take_few_rounds(spark, monkeypatch):
+    """Each id shares a name with the next one, so the first and the last are 99 links apart."""
+    rounds = []
+    monkeypatch.setattr(clusters, "stored", lambda df, name, write=clusters.stored: rounds.append(name) or write(df, name))
+    rows = [(f"p{i * 37 % 100:02}", f"Name {i + step}", "BUF", None) for i in range(100) for step in (0, 1)]
+    rows += [("q1", None, "BUF", "QB"), ("q2", "Other", None, "QB"), (None, "Name 1", "BUF", None), ("q3", "Only", "BUF", "QB")]
+    rosters = spark.createDataFrame(rows, "player_id string, player_name string, team string, position string")
+    got = {r.player_id: (r.cluster_id, r.cluster_ids, r.cluster_keys) for r in clusters.identity_clusters(rosters).collect()}
+    assert got == _union_find_clusters(rosters.toPandas())
+    assert len(rounds) < 15
+    assert clusters.identity_clusters(rosters.limit(0)).count() == 0
+
+
 def test_power_ratings_match_direct_least_squares(spark, small):
     got = line_jobs.team_power_ratings(spark, small).toPandas()
     games = duck(small).execute("""
