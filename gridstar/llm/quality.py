@@ -43,7 +43,9 @@ def ngram_features(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         moved = np.concatenate([[0], np.cumsum(keep)])
         start, end, _ = word_bounds(text, offsets)
         shapes = hash_spans(kinds[keep], moved[start], moved[end])
-        shapes[1:][words[1:] == words[:-1]] ^= REPEATED
+        repeated = np.append(False, words[1:] == words[:-1])[: len(words)]
+        repeated[rows[:-1][rows[:-1] < len(words)]] = False  # the word before is another text's
+        shapes[repeated] ^= REPEATED
         grams = [words] + [ngram_hashes(shapes, n) for n in (1, 2, 3)]
         grams = [(g >> np.uint64(64 - BITS)).astype(np.int32) for g in grams]
         for row, (first, last) in enumerate(zip(rows[:-1], rows[1:], strict=True), low):
