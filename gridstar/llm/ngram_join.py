@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from gridstar.llm.hashing import mix
 from gridstar.llm.hashing import shingle_sets
 from gridstar.llm.shared import apart_from_others
-from gridstar.llm.shared import connected_components
 from gridstar.llm.shared import mark_likely
-from gridstar.llm.shared import stored
+from gridstar.operators.clusters import connected_components
+from gridstar.sinks.store import stored
 
 COMMON_IN = 4_000_000  # shingles that a task counts at a time to find common ones
 COMMON_FROM = 3  # a shingle found in so many texts of one such count is common

@@ -1,4 +1,4 @@
-"""Intermediate results on the cluster's shared storage, and connected components over them."""
+"""Helpers of several operators: columns that can't clash, and a filter for rows that a join would drop."""
 
 from __future__ import annotations
 
@@ -8,18 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstar.sinks.store import work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder as Parquet and read it back.
-
-    Cuts the lineage: a lost executor never repeats the work behind it.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def apart_from_others(docs: DataFrame, needed: Sequence[str], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``operator`` while the columns of ``docs`` that it doesn't need have other names, so none can clash with its own."""
@@ -27,38 +15,6 @@ def apart_from_others(docs: DataFrame, needed: Sequence[str], operator: Callable
     return operator(docs.withColumnsRenamed(names)).withColumnsRenamed({new: old for old, new in names.items()})
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Smallest node reachable from each node: columns ``node``, ``root``.
-
-    ``edges`` has two bigint columns ``a`` and ``b``; loops and repeats are
-    harmless.  Nodes that only have loops are left out, so callers keep them
-    as their own root.  Alternates two steps until nothing changes: every node
-    hands its larger neighbours to its smallest one, then its smaller ones.
-    That takes about the logarithm of the longest chain, and every round works
-    on minima that Spark combines before the shuffle.
-    """
-    current = stored(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-        "edges",
-    )
-    before = None
-    while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-            )
-        before = state
-        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(
-            F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")
-        )
-        current = stored(small.select("e.*").where("a <> b").distinct(), "edges")
-
-
 WORDS = 1 << 19  # 64-bit words of a filter, which is never larger than that
 
 
