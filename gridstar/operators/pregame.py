@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstar.functions.columns import game_id, implied_probability, kickoff
 from gridstar.operators.common import pick_per_key
 from gridstar.operators.lines import DEFAULT_BOOKS, consensus_game_lines
-from gridstar.operators.props import MARKET_MEASURE, latest_prop_lines, props_vs_results
+from gridstar.operators.props import MARKET_MEASURE, PROP_GROUP, latest_prop_lines, props_vs_results
 from gridstar.schemas import FACT_KEY
 
 KICKOFF_ZONE = "America/New_York"
 FORM_MEASURES = ["passing_yards", "rushing_yards", "receiving_yards", "receptions"]
 ALLOWED_MEASURES = ["passing_yards", "rushing_yards", "receiving_yards"]
 SAME_AS_LINE = 1e-9  # form this close to a line says nothing about it
+LEAST_EDGE = 1e-6  # a margin this close to the spread picks no side
 
 
 def kickoff_times(schedule: DataFrame) -> DataFrame:
@@ -72,15 +75,50 @@ def pregame_player_features(fact: DataFrame, kickoffs: DataFrame, lines: DataFra
     )
 
 
+def last_prop_offers(props: DataFrame, kickoffs: DataFrame) -> DataFrame:
+    """Every line at the last capture before kickoff of each (game, book, player, market)."""
+    return latest_prop_lines(before_kickoff(props.where("line_value is not null"), kickoffs, "ts").drop("kickoff_utc"))
+
+
+def market_value(column: Callable[[str], Column]) -> Column:
+    """The measure that a row's ``market`` is about, where ``column`` finds a fact measure by its name."""
+    return F.coalesce(*[F.when(F.col("market") == market, column(measure)) for market, measure in MARKET_MEASURE.items()])
+
+
+def pregame_prop_sheet(offers: DataFrame, links: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each offered line with how often its player was above and below that value earlier in the season.
+
+    ``links`` gives the players' ids.  A player's season is a short list that
+    is joined once; the weeks before the game are picked from it, so rows
+    never multiply.  Players without an id or earlier games count 0.
+    """
+    measures = sorted(set(MARKET_MEASURE.values()))
+    seasons = fact.groupBy("player_id", "season").agg(F.sort_array(F.collect_list(F.struct("week", *measures))).alias("played"))
+    rows = offers.join(links.select("game_id", "player_name", "player_id"), ["game_id", "player_name"], "left").join(seasons, ["player_id", "season"], "left")
+    earlier = F.transform(F.filter("played", lambda game: game["week"] < F.col("week")), lambda game: market_value(lambda m: game[m]))
+    rows = rows.withColumn("values", F.coalesce(F.filter(earlier, lambda v: v.isNotNull()), F.array().cast("array<double>")))
+
+    def number(values: Column | str) -> Column:
+        return F.size(values).cast("bigint")
+
+    total = F.aggregate("values", F.lit(0.0), lambda sum_, v: sum_ + v)
+    return rows.select(
+        *PROP_GROUP, "line_value", "over_odds", "under_odds", "ts", "player_id",
+        number("values").alias("games"),
+        number(F.filter("values", lambda v: v > F.col("line_value"))).alias("overs"),
+        number(F.filter("values", lambda v: v < F.col("line_value"))).alias("unders"),
+        F.when(F.size("values") > 0, total / F.size("values")).alias("average"),
+    )
+
+
 def prop_form_backtest(props: DataFrame, fact: DataFrame, features: DataFrame, kickoffs: DataFrame) -> DataFrame:
     """What one unit on each prop would have returned, bet on the side of the line where the player's form lies.
 
     Bets are taken at a book's last lines before kickoff.  A line without form
     or without odds for that side is no bet.
     """
-    last = latest_prop_lines(before_kickoff(props.where("line_value is not null"), kickoffs, "ts").drop("kickoff_utc"))
-    settled = props_vs_results(last, fact, keep_fact_key=True)
-    form = F.coalesce(*[F.when(F.col("market") == market, F.col(f"player_{m.removesuffix('_avg')}")) for market, m in MARKET_MEASURE.items()])
+    settled = props_vs_results(last_prop_offers(props, kickoffs), fact, keep_fact_key=True)
+    form = market_value(lambda measure: F.col(f"player_{measure.removesuffix('_avg')}"))
     rows = settled.join(features.select(*FACT_KEY, *[f"player_{m}" for m in FORM_MEASURES]), FACT_KEY)
     rows = rows.withColumn("edge", form - F.col("line_value")).where(F.abs("edge") > SAME_AS_LINE)
     side = F.when(F.col("edge") > 0, F.lit("over")).otherwise(F.lit("under"))
@@ -100,6 +138,47 @@ def prop_form_backtest(props: DataFrame, fact: DataFrame, features: DataFrame, k
     )
 
 
+def predict_margins(season: pd.DataFrame) -> pd.DataFrame:
+    """Home margins of one season's games, each predicted from the weeks before it; the first week has none.
+
+    Ratings of the teams and a home edge are fitted by least squares with a
+    unit penalty on each, so a team that hasn't played is rated 0.  The sums
+    of squares grow week by week, and each week solves one small system.
+    """
+    teams = {team: i for i, team in enumerate(sorted({*season["home_team"], *season["away_team"]}))}
+    squares, products = np.eye(len(teams) + 1), np.zeros(len(teams) + 1)
+    found = []
+    for number, (_, games) in enumerate(season.sort_values(["week", "game_id"]).groupby("week")):
+        sides, row = np.zeros((len(games), len(teams) + 1)), np.arange(len(games))
+        sides[row, games["home_team"].map(teams)] += 1
+        sides[row, games["away_team"].map(teams)] -= 1
+        sides[:, -1] = games["location"] != "Neutral"
+        if number:
+            found.append(pd.DataFrame({"game_id": games["game_id"], "predicted_margin": sides @ np.linalg.solve(squares, products)}))
+        squares += sides.T @ sides
+        products += sides.T @ games["margin"].to_numpy(float)
+    return pd.concat(found) if found else pd.DataFrame({"game_id": [], "predicted_margin": []})
+
+
+def spread_rating_backtest(played: DataFrame, kickoffs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Whether ratings from earlier weeks would have picked the side that covers the last spread before kickoff.
+
+    ``played`` holds one row per game, so a group is one season's schedule.
+    Games without a spread still rate their teams.
+    """
+    games = played.withColumn("margin", (F.col("home_score") - F.col("away_score")).cast("int"))
+    predicted = games.select("season", "week", "game_id", "home_team", "away_team", "location", "margin").groupBy("season").applyInPandas(
+        predict_margins, "game_id string, predicted_margin double"
+    )
+    market = consensus_game_lines(before_kickoff(lines, kickoffs, "line_timestamp")).select("game_id", F.col("consensus_spread").alias("market_spread"))
+    edge, cover = F.col("predicted_margin") + F.col("market_spread"), F.col("margin") + F.col("market_spread")
+    pick = F.when(edge > LEAST_EDGE, F.lit("home")).when(edge < -LEAST_EDGE, F.lit("away")).otherwise(F.lit("none"))
+    right = F.col("pick") == F.when(cover > 0, F.lit("home")).otherwise(F.lit("away"))
+    result = F.when(F.col("pick") != "none", F.when(cover == 0, F.lit("push")).when(right, F.lit("won")).otherwise(F.lit("lost")))
+    rows = predicted.join(games.select("game_id", "margin"), "game_id").join(market.where("market_spread is not null"), "game_id")
+    return rows.withColumn("pick", pick).select("game_id", "predicted_margin", "market_spread", "pick", "margin", result.alias("result"))
+
+
 def moneyline_arbitrage(lines: DataFrame, kickoffs: DataFrame, books: Sequence[str] = DEFAULT_BOOKS) -> DataFrame:
     """Unbroken periods before kickoff in which backing both teams at the best odds among ``books`` made a sure profit.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstar.functions.columns import identity_key
+from gridstar.functions.columns import game_id, identity_key
 from gridstar.operators.common import pick_per_key
 from gridstar.schemas import FACT_KEY
 
@@ -71,3 +71,35 @@ def surrogate_id_repairs(fact: DataFrame, resolver: DataFrame) -> DataFrame:
         *others, "player_name", "legacy_id", "resolved_id",
         F.when(F.col("winner") == F.col("legacy_id"), F.lit("replaced")).otherwise(F.lit("dropped")).alias("outcome"),
     )
+
+
+def game_coverage(schedule: DataFrame, fact: DataFrame, lines: DataFrame, props: DataFrame, documents: DataFrame) -> DataFrame:
+    """Every scheduled game with how much of each kind of data is stored for it, and the kinds it lacks.
+
+    Each table is counted per game before it meets the schedule.  ``missing``
+    lists ``stats`` (for played games only), ``lines`` and ``props``.
+    """
+    both_scores = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    games = (
+        schedule.select(game_id("season", "week", "home_team", "away_team").alias("game_id"), "home_team", "away_team", both_scores.alias("scored"))
+        .where("game_id is not null").groupBy("game_id", "home_team", "away_team").agg(F.max("scored").alias("played"))
+    )
+    teams = fact.groupBy("game_id", "team_abbr").agg(F.count_distinct("player_id").alias("players"))
+    sides = games.join(teams, "game_id").groupBy("game_id").agg(
+        *[F.sum(F.when(F.col("team_abbr") == F.col(f"{side}_team"), F.col("players"))).alias(f"{side}_players") for side in ("home", "away")]
+    )
+    counted = (
+        games.join(sides, "game_id", "left")
+        .join(lines.groupBy("game_id").agg(F.count_distinct("book").alias("line_books")), "game_id", "left")
+        .join(props.groupBy("game_id").agg(F.count_distinct("book").alias("prop_books")), "game_id", "left")
+        .join(documents.groupBy("game_id").agg(F.count(F.lit(1)).alias("odds_documents")), "game_id", "left")
+    )
+    counts = ["home_players", "away_players", "line_books", "prop_books", "odds_documents"]
+    lacks = {
+        "stats": F.col("played") & ((F.col("home_players") == 0) | (F.col("away_players") == 0)),
+        "lines": F.col("line_books") == 0,
+        "props": F.col("prop_books") == 0,
+    }
+    return counted.na.fill(0, counts).select(
+        "game_id", "played", *counts, F.concat_ws(",", *[F.when(lack, F.lit(kind)) for kind, lack in lacks.items()]).alias("missing")
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridstar import schemas
 from gridstar.operators import facts as facts_op
+from gridstar.operators import history as history_op
 from gridstar.operators import identity as identity_op
 from gridstar.operators import odds as odds_op
 from gridstar.operators import schedule as schedule_op
@@ -24,7 +25,7 @@ from gridstar.plans import facts as facts_plan
 from gridstar.plans import lines as lines_plan
 from gridstar.plans import props as props_plan
 from gridstar.sinks import tables
-from gridstar.sinks.store import StoredTable, work_dir
+from gridstar.sinks.store import StoredTable, stored, work_dir
 from gridstar.sources import feeds
 
 DEFAULT_SEASONS = facts_plan.DEFAULT_SEASONS
@@ -249,6 +250,13 @@ def upsert_player_dimension(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def player_team_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every player's teams over time, stored in place of the history that the store had."""
+    table = tables.StarSchema(spark, store or work_dir(spark, "team-history")).table(tables.HISTORY_TABLE)
+    table.overwrite(history_op.player_team_history(facts_plan.resolved_lines(spark, root)))
+    return table.read()
+
+
 def team_dimension_rows(spark: SparkSession, root: str) -> DataFrame:
     teams = feeds.scan_teams(spark, root).where(F.col("team_abbr").isNotNull())
     return pick_per_key(teams, ["team_abbr"], ["src_seq"], largest=True).select("team_abbr", "team_name")
@@ -300,3 +308,18 @@ def publish_table(spark: SparkSession, root: str) -> DataFrame:
     fact = facts_plan.player_fact(spark, root)
     tables.publish_csv(fact, path)
     return tables.read_published(spark, path, schemas.FACT).select(*PUBLISHED_COLUMNS)
+
+
+def publish_fact_changes(published: DataFrame, root: str) -> DataFrame:
+    """Export only the rows by which a published player fact differs from the one the feeds give now.
+
+    The changes are applied to the published rows, and the result is stored
+    and compared again, so an export that would leave a difference fails.
+    """
+    spark = published.sparkSession
+    target = stored(facts_plan.player_fact(spark, root), "fact-target")
+    changes = tables.publish_changes(published, target, schemas.FACT_KEY, work_dir(spark, "fact-changes"))
+    updated = stored(history_op.apply_changes(published, changes, schemas.FACT_KEY), "fact-updated")
+    if updated.count() != target.count() or not history_op.table_changes(updated, target, schemas.FACT_KEY).isEmpty():
+        raise ValueError("the exported changes don't lead to the current player fact; does a key occur twice in the published one?")
+    return changes

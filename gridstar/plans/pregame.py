@@ -10,6 +10,7 @@ from gridstar.operators import schedule as schedule_op
 from gridstar.plans import facts as facts_plan
 from gridstar.plans import lines as lines_plan
 from gridstar.plans import props as props_plan
+from gridstar.sinks.store import stored
 from gridstar.sources import feeds
 
 
@@ -36,6 +37,21 @@ def moneyline_arbitrage(spark: SparkSession, root: str) -> DataFrame:
     return pregame_op.moneyline_arbitrage(lines_plan.stored_lines(spark, root), kickoffs(spark, root))
 
 
+def pregame_prop_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Every prop line on offer before kickoff with how often the player beat it earlier in the season."""
+    # Stored, as both the links and the sheet read them and the documents are slow to parse.
+    offers = stored(pregame_op.last_prop_offers(props_plan.stored_props(spark, root), kickoffs(spark, root)), "prop-offers")
+    games = schedule_op.distinct_games(feeds.scan_schedule(spark, root))
+    links = identity_op.link_prop_players(offers, games, feeds.scan_rosters(spark, root))
+    return pregame_op.pregame_prop_sheet(offers, links, facts_plan.player_fact(spark, root))
+
+
+def spread_rating_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Picks against the last spreads before kickoff by ratings from earlier games, and how they did."""
+    played = schedule_op.played_games(feeds.scan_schedule(spark, root))
+    return pregame_op.spread_rating_backtest(played, kickoffs(spark, root), lines_plan.stored_lines(spark, root))
+
+
 def link_prop_players(spark: SparkSession, root: str) -> DataFrame:
     """The roster id of every player named in the stored prop lines of a game, or why there is none."""
     games = schedule_op.distinct_games(feeds.scan_schedule(spark, root))

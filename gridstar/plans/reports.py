@@ -109,6 +109,14 @@ def stale_player_teams(spark: SparkSession, root: str) -> DataFrame:
     ).select("player_id", "player_name", "roster_team", "latest_team")
 
 
+def game_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Every scheduled game with the statistics, lines and props stored for it, and what it lacks."""
+    return quality_op.game_coverage(
+        feeds.scan_schedule(spark, root), _fact(spark, root), lines_plan.stored_lines(spark, root), props_plan.stored_props(spark, root),
+        props_plan.attach_odds_payloads(spark, root),
+    )
+
+
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Stat lines, game lines and odds documents that cannot be stored, counted per feed, reason and season."""
     documents = props_plan.parse_odds_payloads_quarantine(spark, root).join(

@@ -241,6 +241,9 @@ DIM_PLAYER = T.StructType(
         T.StructField("last_team", T.StringType()),
     ]
 )
+PLAYER_TEAMS = T.StructType(
+    [DIM_PLAYER["player_id"], T.StructField("valid_from", T.IntegerType()), T.StructField("valid_to", T.IntegerType()), *DIM_PLAYER.fields[1:]]
+)
 DIM_TIMESLOT = T.StructType(
     [T.StructField("timeslot_key", T.ShortType()), T.StructField("time_slot", T.StringType())]
 )

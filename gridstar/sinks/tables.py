@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from gridstar import schemas
 from gridstar.functions.columns import identity_key
 from gridstar.operators.common import pick_per_key
+from gridstar.operators.history import table_changes
 from gridstar.sinks.store import StoredTable, null_safe_anti
 
 FACT_TABLE = "fact_player_timeslot"
@@ -23,10 +24,11 @@ PROPS_TABLE = "fact_player_prop_lines"
 TEAM_TABLE = "dim_team"
 PLAYER_TABLE = "dim_player"
 SLOT_TABLE = "dim_timeslot"
+HISTORY_TABLE = "dim_player_team"
 
 
 class StarSchema:
-    """The six stored tables under one folder, plus quarantine tables for rows that cannot be stored."""
+    """The six stored tables and the players' team history under one folder, plus quarantine tables for rows that cannot be stored."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -40,6 +42,7 @@ class StarSchema:
             TEAM_TABLE: (schemas.DIM_TEAM, None),
             PLAYER_TABLE: (schemas.DIM_PLAYER, None),
             SLOT_TABLE: (schemas.DIM_TIMESLOT, None),
+            HISTORY_TABLE: (schemas.PLAYER_TEAMS, None),
         }
         schema, part = layout[name]
         return StoredTable(self.spark, f"{self.root}/{name}", schema, part)
@@ -268,3 +271,13 @@ def read_published(spark: SparkSession, path: str, schema) -> DataFrame:
             for f in schema.fields
         ]
     )
+
+
+def publish_changes(published: DataFrame, target: DataFrame, key: Sequence[str], path: str) -> DataFrame:
+    """Export what turns the published table into ``target`` as bulk-load CSV under ``path``, and read it back.
+
+    The first column tells whether a row is to be inserted, updated or deleted.
+    """
+    changes = table_changes(published, target, key)
+    publish_csv(changes, path)
+    return read_published(published.sparkSession, path, changes.schema)
