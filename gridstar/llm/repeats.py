@@ -142,9 +142,9 @@ def _windows(window: int):
             ids, anchors, copies = batch.column("row").to_pylist(), batch.column("positions"), []
             for at, words in _texts(batch.column("text")):
                 places = anchors[at].values.to_numpy()
-                if len(places) and places.min() == WHOLE:
+                if places.min() == WHOLE:
                     copies.append(ids[at])
-                    continue
+                    places = places[places != WHOLE]  # other texts may have a part of this one
                 count = len(words) - window + 1
                 change = np.zeros(count + 1, np.int64)  # windows from PERIOD - 1 words before an anchor up to it have it inside
                 np.add.at(change, np.maximum(places - PERIOD + 1, 0), 1)

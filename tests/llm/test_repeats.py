@@ -53,6 +53,13 @@ def test_repeated_rows_and_missing_ids(spark):
     assert found == [(1, 40, 40, ""), (1, 40, 40, ""), (None, 0, 0, ""), (None, 41, 40, "x")]
 
 
+def test_part_of_a_text_that_has_copies(spark):
+    words = [f"w{i}" for i in range(90)]
+    texts = [" ".join(words), " ".join(words), "x " + " ".join(words[20:60]) + " y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, repeats.drop_repeats(docs).collect())) == [(0, 90, 90, ""), (1, 90, 90, ""), (2, 42, 40, "x y")]
+
+
 def test_empty_table(spark):
     assert repeats.drop_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
