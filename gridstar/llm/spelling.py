@@ -118,10 +118,10 @@ def near_words(words: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     def pieces(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_words)).cast("int").alias(name))
 
-    sizes = pieces(placed, "rows").join(pieces(visits, "columns"), "block")
+    sizes = pieces(placed, "rows").join(pieces(visits, "columns").hint("merge"), "block")
 
     def dealt(rows: DataFrame, home: str, own: str, other: str, resident: bool) -> DataFrame:
-        return rows.join(sizes, "block").select(
+        return rows.join(sizes.hint("merge"), "block").select(
             "word", "n", "block", F.col(home).alias("home"), F.lit(resident).alias("resident"),
             F.pmod(F.xxhash64("word"), F.col(own)).cast("int").alias(own[:-1]), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1]),
         )
@@ -140,19 +140,20 @@ def group_variants(docs: DataFrame, shortest: int = 5, least: int = 3, factor: i
     chain of forms, the word itself without one), ``n``, ``n_near`` (words one
     edit apart) and ``form_n``.
     """
+    # The vocabulary grows with the texts, so none of these joins may gather it in one process.
     words = stored(count_words(docs, shortest, least), "vocabulary")
     near = near_words(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("best")
     )
     is_form = -F.col("best.order") >= F.lit(factor) * F.col("n")
     forms = stored(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"), F.when(is_form, F.col("best.near")).alias("form"),
             F.when(is_form, -F.col("best.order")).alias("form_n"),
         ),
         "forms",
     )
-    return forms.join(_roots(forms), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(_roots(forms).hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = forms.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         following = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        ahead = stored(roots.join(following, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        ahead = stored(roots.join(following.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         roots = ahead.select("word", "root")
         if ahead.where("moved").isEmpty():
             return roots

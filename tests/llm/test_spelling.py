@@ -68,5 +68,11 @@ def test_blocks_cut_in_pieces_lose_no_pair(spark):
     assert found == sorted((a, b) for a in words for b in words if one_apart(a, b))
 
 
+def test_no_join_gathers_the_vocabulary(spark, docs):
+    words = spark.createDataFrame([("hello", 9), ("hallo", 3)], "word string, n bigint")
+    for found in (near_words(words), group_variants(docs)):
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_words(spark):
     assert group_variants(spark.createDataFrame([(None,), ("",)], "text string")).collect() == []
