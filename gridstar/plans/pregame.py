@@ -20,9 +20,11 @@ def kickoffs(spark: SparkSession, root: str) -> DataFrame:
 
 def pregame_player_features(spark: SparkSession, root: str) -> DataFrame:
     """Training table for player forecasts: every player's game with what was known before its kickoff."""
-    return pregame_op.pregame_player_features(
-        facts_plan.player_fact(spark, root), kickoffs(spark, root), lines_plan.stored_lines(spark, root)
-    )
+    return _features(spark, root, facts_plan.stored_player_fact(spark, root))
+
+
+def _features(spark: SparkSession, root: str, fact: DataFrame) -> DataFrame:
+    return pregame_op.pregame_player_features(fact, kickoffs(spark, root), lines_plan.stored_lines(spark, root))
 
 
 def prop_form_backtest(spark: SparkSession, root: str) -> DataFrame:
