@@ -29,9 +29,8 @@ def _features(spark: SparkSession, root: str, fact: DataFrame) -> DataFrame:
 
 def prop_form_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Returns per season, market and book of betting player props on the player's form."""
-    return pregame_op.prop_form_backtest(
-        props_plan.stored_props(spark, root), facts_plan.player_fact(spark, root), pregame_player_features(spark, root), kickoffs(spark, root)
-    )
+    fact = facts_plan.stored_player_fact(spark, root)
+    return pregame_op.prop_form_backtest(props_plan.stored_props(spark, root), fact, _features(spark, root, fact), kickoffs(spark, root))
 
 
 def moneyline_arbitrage(spark: SparkSession, root: str) -> DataFrame:

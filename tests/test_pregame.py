@@ -176,3 +176,9 @@ def test_jobs_run_over_the_feeds(spark, small):
     assert plans.prop_form_backtest(spark, small).count() > 0
     linked = plans.link_prop_players(spark, small)
     assert linked.count() == props.stored_props(spark, small).select("game_id", "player_name").distinct().count()
+
+
+@pytest.mark.parametrize("job", [plans.pregame_player_features, plans.prop_form_backtest])
+def test_fact_is_built_once(spark, small, job):
+    assert "weekly_stats" not in job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+
