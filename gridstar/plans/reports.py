@@ -72,25 +72,26 @@ def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters_op.identity_clusters(feeds.scan_rosters(spark, root))
 
 
-def _props_vs_results(spark: SparkSession, root: str, keep_fact_key: bool = False) -> DataFrame:
+def _props_vs_results(spark: SparkSession, root: str, fact: DataFrame, keep_fact_key: bool = False) -> DataFrame:
     latest = props_op.latest_prop_lines(props_plan.stored_props(spark, root))
-    return props_op.props_vs_results(latest, _fact(spark, root), keep_fact_key)
+    return props_op.props_vs_results(latest, fact, keep_fact_key)
 
 
 def props_vs_results(spark: SparkSession, root: str) -> DataFrame:
     """Latest prop lines settled against the player's averaged output in that game."""
-    return _props_vs_results(spark, root)
+    return _props_vs_results(spark, root, _fact(spark, root))
 
 
 def prop_hit_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often each player beats their prop lines, per market."""
-    return props_op.prop_hit_rates(_props_vs_results(spark, root))
+    return props_op.prop_hit_rates(_props_vs_results(spark, root, _fact(spark, root)))
 
 
 def prop_over_model(spark: SparkSession, root: str) -> DataFrame:
     """Chance of going over each 2025-2026 prop line, learned on 2020-2024."""
-    results = _props_vs_results(spark, root, keep_fact_key=True).where(F.col("result") != "push")
-    form = analytics_op.player_rolling_form(_fact(spark, root))
+    fact = facts_plan.stored_player_fact(spark, root)
+    results = _props_vs_results(spark, root, fact, keep_fact_key=True).where(F.col("result") != "push")
+    form = analytics_op.player_rolling_form(fact)
     key = ["game_id", "season", "week", "team_abbr", "opponent_abbr", "time_slot", "player_id", "position"]
     labelled = results.join(form, key, "left")
     return models_op.prop_over_model(labelled, range(2020, 2025), [2025, 2026])
