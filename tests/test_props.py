@@ -1,5 +1,7 @@
 import pytest
 
+from gridstar import schemas
+from gridstar.operators import odds as odds_op
 from gridstar.plans import props as jobs
 from gridstar.plans import props_sql as sql
 from gridstar.plans import reports
@@ -35,3 +37,11 @@ def test_matches_sql(spark, request, which, name, job, query):
 def test_each_document_is_parsed_once(spark, small):
     plan = jobs.build_prop_lines(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_documents_are_not_joined_before_they_are_flattened(spark):
+    payloads = spark.createDataFrame([("e", None, "{}")], schemas.ODDS_PAYLOADS)
+    matched = spark.createDataFrame([("e", "g", 2024, 1, "in_band")], "event_id string, game_id string, season int, week int, match_kind string")
+    found = odds_op.build_prop_lines(odds_op.parsed_from_payloads(payloads), matched)
+    assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
+
