@@ -20,6 +20,7 @@ from gridstar.sinks.store import stored
 COMMON_IN = 4_000_000  # shingles that a task counts at a time to find common ones
 COMMON_FROM = 3  # a shingle found in so many texts of one such count is common
 COMMON_KEPT = 200_000  # common shingles that every task knows; the rest only makes the order less even
+CROWDED_KEPT = 1_000_000  # the same for shingles that put unrelated sets in one group
 NEIGHBOURS = 32  # sets sharing a shingle are compared with so many neighbours; farther ones are grouped unseen
 TREE_SHINGLES = 1_000_000  # shingles in one prefix tree, about; larger groups are cut in blocks
 
@@ -257,7 +258,8 @@ def _meetings(percent: int):
     """Pairs of neighbours, in order of size, among the sets that share a shingle.
 
     Pairs beyond ``NEIGHBOURS`` apart aren't listed. Instead, the ``sure``
-    pairs chain every set with all that lie so far from it.
+    pairs chain every set with all that lie so far from it.  A row without
+    ``b`` names a shingle, in ``a``, whose sets were chained.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,7 +280,14 @@ def _meetings(percent: int):
                 found.append(np.stack([key[high], key[low], sure], axis=1)[near])
             pairs = np.unique(np.concatenate(found), axis=0)
             last = [x[-NEIGHBOURS:] for x in columns]
-            yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1]), "sure": pa.array(pairs[:, 2].astype(bool))})
+            chained = np.unique(shingle[crowded])
+            yield pa.record_batch(
+                {
+                    "a": pa.array(np.append(pairs[:, 0], chained)),
+                    "b": pa.array(np.append(pairs[:, 1], chained), mask=np.arange(len(pairs) + len(chained)) >= len(pairs)),
+                    "sure": pa.array(np.append(pairs[:, 2], np.ones(len(chained), np.int64)).astype(bool)),
+                }
+            )
 
     return run
 
@@ -303,6 +312,52 @@ def _tree_links(n: int, percent: int):
     return run
 
 
+def _candidates(texts: DataFrame, chosen: DataFrame, n: int, percent: int, common: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """Sets in groups that no link leaves, and the shingles whose sets were grouped unseen.
+
+    ``chosen`` has one row with size and sketch for each distinct set.
+    """
+    meeting = stored(
+        texts.select("text").mapInArrow(_prefixes(n, percent, common), "shingle bigint, size int, set_key bigint")
+        .repartition("shingle").sortWithinPartitions("shingle", "size", "set_key")
+        .mapInArrow(_meetings(percent), "a bigint, b bigint, sure boolean").groupBy("a", "b").agg(F.max("sure").alias("sure")),
+        "meetings",
+    )
+    seen = meeting.where("not sure")
+    for side in ("a", "b"):
+        seen = seen.join(chosen.select(F.col("set_key").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    groups = connected_components(
+        meeting.where("sure and b is not null").select("a", "b").unionByName(seen.mapInArrow(_promising(percent), "a bigint, b bigint"))
+    )
+    members = groups.join(chosen, groups["node"] == chosen["set_key"]).select("root", "set_key", "row_key", "size")
+    return stored(members, "candidates"), meeting.where("b is null").select(F.col("a").alias("shingle"))
+
+
+def _split_candidates(texts: DataFrame, chosen: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
+    """Groups of sets that no link leaves, as small as shared shingles allow: ``root``, ``set_key``, ``row_key`` and ``size``.
+
+    In a large table many shingles are in more than ``NEIGHBOURS`` unrelated
+    sets, which chains most sets into one group.  Sets of groups too large for
+    one tree are therefore grouped again, with those shingles last in order,
+    for as long as that makes such groups much smaller.
+    """
+    members, crowded = _candidates(texts, chosen, n, percent, common)
+    done, before = None, None
+    while True:
+        large = members.groupBy("root").agg(F.sum("size").alias("total")).where(F.col("total") > TREE_SHINGLES)
+        held = large.agg(F.sum("total")).first()[0]
+        if held is None or (before is not None and 2 * held > before):
+            return members if done is None else done.unionByName(members)
+        before = held
+        small = members.join(large, "root", "left_anti")
+        done = small if done is None else done.unionByName(small)
+        again = stored(members.join(large, "root", "left_semi"), "large-candidates")
+        found = crowded.limit(CROWDED_KEPT).toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)
+        common = np.concatenate([np.setdiff1d(found, common), common])
+        rows = mark_likely(texts, again, "row_key").where("_likely")
+        members, crowded = _candidates(rows, chosen.join(again, "set_key", "left_semi"), n, percent, common)
+
+
 def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``row_key``, ``doc_id``, ``size`` of the set and ``class`` (null without shingles) of every row."""
     spark = docs.sparkSession
@@ -317,23 +372,11 @@ def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
         .orderBy(F.desc("texts"), "shingle").limit(COMMON_KEPT).toPandas()
     )
     common = common["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
-    meeting = stored(
-        texts.select("text").mapInArrow(_prefixes(n, percent, common), "shingle bigint, size int, set_key bigint")
-        .repartition("shingle").sortWithinPartitions("shingle", "size", "set_key")
-        .mapInArrow(_meetings(percent), "a bigint, b bigint, sure boolean").groupBy("a", "b").agg(F.max("sure").alias("sure")),
-        "meetings",
-    )
     chosen = (
         survey.where("size > 0").groupBy("set_key")
         .agg(F.min_by(F.struct("row_key", "size", "sketch"), "row_key").alias("one")).select("set_key", "one.*")
     )
-    seen = meeting.where("not sure")
-    for side in ("a", "b"):
-        seen = seen.join(chosen.select(F.col("set_key").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
-    groups = connected_components(
-        meeting.where("sure").select("a", "b").unionByName(seen.mapInArrow(_promising(percent), "a bigint, b bigint"))
-    )
-    members = stored(groups.join(chosen, groups["node"] == chosen["set_key"]).select("root", "set_key", "row_key", "size"), "candidates")
+    members = _split_candidates(texts, chosen, n, percent, common)
     blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / F.lit(TREE_SHINGLES)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     placed = members.join(blocks, "root").select(

@@ -3,6 +3,7 @@
 import random
 import re
 
+from gridstar.llm import ngram_join
 from gridstar.llm.ngram_join import drop_similar
 from gridstar.llm.ngram_join import similar_documents
 
@@ -84,3 +85,23 @@ def test_one_document_of_each_group_stays(spark):
     groups = brute_force(rows)
     kept = sorted(r.doc_id for r in drop_similar(docs).collect() if r.doc_id is not None)
     assert kept == sorted({c for d, n, c in groups if c is not None and n} | {d for d, n, c in groups if d is not None and not n})
+
+
+def test_phrases_of_many_texts_leave_unrelated_ones_apart(spark, monkeypatch):
+    """Made-up texts of words of their own and a few phrases that many share."""
+    compared = []
+    mark_likely = ngram_join.mark_likely
+    monkeypatch.setattr(ngram_join, "mark_likely", lambda df, keys, column: compared.append(keys) or mark_likely(df, keys, column))
+    monkeypatch.setattr(ngram_join, "NEIGHBOURS", 2)
+    monkeypatch.setattr(ngram_join, "COMMON_FROM", 1000)
+    monkeypatch.setattr(ngram_join, "TREE_SHINGLES", 1000)
+    rng = random.Random(3)
+    phrases = [" ".join(f"p{i}x{j}" for j in range(5)) for i in range(30)]
+    rows = []
+    for i in range(200):
+        parts = [*rng.sample(phrases, 5), *(" ".join(f"w{i}x{k}x{j}" for j in range(6)) for k in range(5))]
+        rows.append((i, " ".join(rng.sample(parts, len(parts)))))
+    rows += [(i + 1000, text + " end") for i, text in rows[::20]]
+    assert result(spark, rows) == brute_force(rows)
+    largest = compared[-1].groupBy("root").agg({"size": "sum"}).agg({"sum(size)": "max"}).first()[0]
+    assert largest <= 1000
