@@ -18,6 +18,7 @@ from gridstar.sinks.store import stored
 
 
 SLICE = 256  # rows handled at a time
+SLICE_TOKENS = 100_000  # tokens aligned at a time, about, so that long texts take no more memory; a longer text is aligned alone
 KNOWN_PAIRS = 500_000  # the most frequent id pairs, which every task knows (about 10 MB); links of other pairs are joined
 
 # How the byte vocabulary's pre-tokenizer splits a text: contractions, letters, digits, other signs, white space.
@@ -131,8 +132,12 @@ def _slices(batches: Iterator[pa.RecordBatch], a_bytes: list[bytes], b_bytes: li
     """Some rows at a time: the rows, both lists of ids laid end to end with each row's offsets, and their alignment."""
     a_size, b_size = np.array([len(t) for t in a_bytes]), np.array([len(t) for t in b_bytes])
     for batch in batches:
-        for low in range(0, len(batch), SLICE):
-            part = batch.slice(low, SLICE)
+        ends = np.cumsum(sum(pc.list_value_length(batch.column(c)).to_numpy() for c in ("a_ids", "b_ids")), dtype=np.int64)
+        high = 0
+        while high < len(batch):
+            low, before = high, ends[high - 1] if high else 0
+            high = max(low + 1, min(low + SLICE, int(np.searchsorted(ends, before + SLICE_TOKENS, "right"))))
+            part = batch.slice(low, high - low)
             a, b = (part.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("a_ids", "b_ids"))
             a_at, b_at = (np.append(0, np.cumsum(pc.list_value_length(part.column(c)).to_numpy())) for c in ("a_ids", "b_ids"))
             yield part, a, b, a_at, b_at, Alignment(a_size[a], b_size[b])

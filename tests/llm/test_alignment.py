@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -62,3 +63,11 @@ def test_empty_table(spark):
     tokens = alignment.encode_twice(spark.createDataFrame([], "doc_id long, text string"), BYTES, PIECES)
     assert alignment.token_groups(tokens, BYTES, PIECES).collect() == []
     assert alignment.link_strengths(tokens, BYTES, PIECES).collect() == []
+
+
+def test_long_texts_are_aligned_few_at_a_time():
+    ids = pa.array([[0] * 9_000] * 30 + [[0] * 70_000, []], pa.list_(pa.int32()))
+    batch = pa.record_batch({"a_ids": ids, "b_ids": ids})
+    found = [(len(part), len(a) + len(b)) for part, a, b, *_ in alignment._slices(iter([batch]), [b"x"], [b"x"])]
+    assert sum(rows for rows, _ in found) == 32 and sum(tokens for _, tokens in found) == 680_000
+    assert all(tokens <= 100_000 or rows <= 2 for rows, tokens in found)
