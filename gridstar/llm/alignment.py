@@ -56,6 +56,20 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*values, np.empty(0, np.int32)]), pa.int32()))
 
 
+def _id_type(vocabulary: list[bytes]) -> np.dtype:
+    return np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], a_bytes: list[bytes], b_bytes: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Some rows at a time with their ids as lists, copied, so that no more than one batch as it came is in memory."""
+    for batch in batches:
+        for low in range(0, len(batch), SLICE):
+            row, doc_id, *packed = (batch.column(c).slice(low, SLICE).to_pylist() for c in ("row", "doc_id", "a_ids", "b_ids"))
+            a_ids, b_ids = (_lists([np.frombuffer(x, _id_type(v)) for x in ids]) for ids, v in zip(packed, (a_bytes, b_bytes), strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(doc_id, pa.int64()), a_ids, b_ids], ["row", "doc_id", "a_ids", "b_ids"])
+        del batch  # before the next one is read
+
+
 def _files(docs: DataFrame, *paths: str) -> list[str]:
     """Send the vocabularies to all executors; returns the names they have there."""
     for path in paths:
@@ -70,7 +84,9 @@ def encode_twice(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     encode the text with a space before it.  Null and empty texts have no
     tokens, nor has a text that either vocabulary spells differently (the
     pieces do, where a text has their own space mark).  ``row`` tells rows
-    apart, as ids may repeat.
+    apart, as ids may repeat.  The ids of a text are packed in one binary
+    value, two little-endian bytes each (four, if the vocabulary has more than
+    65,536), which takes half the memory of an array on the way to Python.
     """
     byte_name, piece_name = _files(docs, byte_path, piece_path)
 
@@ -86,14 +102,14 @@ def encode_twice(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
                     a = encoder.encode_ordinary(" " + text) if text else []
                     spelled = b" " + text.encode() if text else b""
                     same = b"".join(map(a_bytes.__getitem__, a)) == spelled == b"".join(map(b_bytes.__getitem__, b))
-                    a_ids.append(np.array(a if same else [], np.int32))
-                    b_ids.append(np.array(b if same else [], np.int32))
+                    a_ids.append(np.array(a if same else [], _id_type(a_bytes)).tobytes())
+                    b_ids.append(np.array(b if same else [], _id_type(b_bytes)).tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("doc_id"), _lists(a_ids), _lists(b_ids)], ["row", "doc_id", "a_ids", "b_ids"]
+                    [part.column("row"), part.column("doc_id"), pa.array(a_ids, pa.binary()), pa.array(b_ids, pa.binary())], ["row", "doc_id", "a_ids", "b_ids"]
                 )
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return stored(rows.mapInArrow(run, "row bigint, doc_id bigint, a_ids array<int>, b_ids array<int>"), "tokens")
+    return stored(rows.mapInArrow(run, "row bigint, doc_id bigint, a_ids binary, b_ids binary"), "tokens")
 
 
 class Alignment:
@@ -160,7 +176,7 @@ def token_groups(tokens: DataFrame, byte_path: str, piece_path: str) -> DataFram
         a_bytes, b_bytes = byte_tokenizer(SparkFiles.get(byte_name))[1], piece_tokenizer(SparkFiles.get(piece_name))[1]
         # An id with what follows it: another id of its side, the other side, or the next group.
         spelled = [f"{i}{end}" for names, ends in ((a_bytes, ",|"), (b_bytes, ",;")) for end in ends for i in range(len(names))]
-        for part, a, b, a_at, b_at, found in _slices(batches, a_bytes, b_bytes):
+        for part, a, b, a_at, b_at, found in _slices(_unpacked(batches, a_bytes, b_bytes), a_bytes, b_bytes):
             a_in, b_in = np.bincount(found.a_group, minlength=found.groups), np.bincount(found.b_group, minlength=found.groups)
             a_last = np.append(found.a_group[1:] != found.a_group[:-1], True)[: len(a)]
             order = np.empty(len(a) + len(b), np.int64)
@@ -183,7 +199,7 @@ def pair_counts(tokens: DataFrame, byte_path: str, piece_path: str) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = byte_tokenizer(SparkFiles.get(byte_name))[1], piece_tokenizer(SparkFiles.get(piece_name))[1]
-        for _, a, b, _, _, found in _slices(batches, *vocabularies):
+        for _, a, b, _, _, found in _slices(_unpacked(batches, *vocabularies), *vocabularies):
             i, j = found.links()
             pairs = pc.value_counts(pa.array(a[i] << 32 | b[j]))
             pair = pairs.field("values").to_numpy()
@@ -213,7 +229,7 @@ def link_strengths(tokens: DataFrame, byte_path: str, piece_path: str, known_pai
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = byte_tokenizer(SparkFiles.get(byte_name))[1], piece_tokenizer(SparkFiles.get(piece_name))[1]
-        for part, a, b, a_at, _, found in _slices(batches, *vocabularies):
+        for part, a, b, a_at, _, found in _slices(_unpacked(batches, *vocabularies), *vocabularies):
             i, j = found.links()
             row = _row_of(i, a_at)
             pair = pa.array(a[i] << 32 | b[j]).dictionary_encode()

@@ -1,8 +1,10 @@
 """Aligned tokens against a plain comparison of byte ranges, with the public libraries' own encoders."""
 
 import os
+import weakref
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -71,3 +73,19 @@ def test_long_texts_are_aligned_few_at_a_time():
     found = [(len(part), len(a) + len(b)) for part, a, b, *_ in alignment._slices(iter([batch]), [b"x"], [b"x"])]
     assert sum(rows for rows, _ in found) == 32 and sum(tokens for _, tokens in found) == 680_000
     assert all(tokens <= 100_000 or rows <= 2 for rows, tokens in found)
+
+
+def test_a_batch_is_released_before_the_next_is_read():
+    ids = np.arange(3, dtype="<u2").tobytes()
+    held = []
+
+    def batches():
+        for _ in range(3):
+            batch = pa.record_batch({"row": [1, 2], "doc_id": [1, None], "a_ids": pa.array([ids, b""]), "b_ids": pa.array([b"", ids])})
+            held.append(weakref.ref(batch))
+            yield batch
+            del batch
+            assert held[-1]() is None
+
+    found = [part.to_pylist() for part in alignment._unpacked(batches(), [b"x"] * 3, [b"x"] * 3)]
+    assert found == [[{"row": 1, "doc_id": 1, "a_ids": [0, 1, 2], "b_ids": []}, {"row": 2, "doc_id": None, "a_ids": [], "b_ids": [0, 1, 2]}]] * 3
