@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from gridstar.operators import odds
+from gridstar import schemas
+from gridstar.operators import facts, odds
 from gridstar.operators.common import deal
 
 
@@ -24,6 +25,14 @@ def test_small_feeds_and_rows_without_files_are_left_to_spark(spark, tmp_path):
         assert sorted(r["id"] for r in deal(rows, ["id"], 50).collect()) == list(range(100))
 
 
+def test_stat_lines_of_a_large_feed_are_averaged_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(facts, "LINES_TOGETHER", 50)
+    lines = spark.range(2_000).select(*[F.col("id").cast("string").alias(c) for c in schemas.GROUP_KEY], *[F.lit(1.0).alias(m) for m in schemas.AVERAGED])
+    lines.write.parquet(f"{tmp_path}/lines")
+    averages = facts.player_slot_averages(spark.read.parquet(f"{tmp_path}/lines"))
+    assert averages.count() == 2_000 and most_together(averages) < 120
+
+
 def test_documents_of_a_large_feed_are_parsed_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(odds, "DOCUMENTS_TOGETHER", 50)
     # Documents without offers, made up for the test.
