@@ -109,6 +109,17 @@ def test_backfill_keeps_the_real_row_on_collision(spark, scratch):
                    ("g4", "00-9", "Pat Doe")]
 
 
+def test_id_repair_leaves_rows_with_real_ids_where_they_are(spark):
+    facts = [_fact_row(f"g{i}", "00-9" if i % 4 else f"legacy_{i}", "Pat Doe") for i in range(40)] + [_fact_row("g1", "legacy_x", "Pat Doe")]
+    placed = spark.createDataFrame(spark.sparkContext.parallelize(facts, 5), schemas.STORED_FACT)
+    lookup = spark.createDataFrame([("pat doe|KC|QB", "00-9")], "k string, resolved_id string")
+    part = F.spark_partition_id().alias("part")
+    real = rows(placed.select("game_id", "player_id", part).where("player_id = '00-9'"), "game_id", "part")
+    found = rows(tables.repaired_ids(placed, lookup).select("game_id", "player_id", part), "game_id", "player_id", "part")
+    assert [(g, p) for g, _, p in found if int(g[1:]) % 4] == real
+    assert len(found) == 40 and {i for _, i, _ in found} == {"00-9"}
+
+
 def test_published_csv_round_trips(spark, scratch):
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("x", T.DoubleType()),
                            T.StructField("flag", T.BooleanType()), T.StructField("ts", T.TimestampType())])
