@@ -151,6 +151,15 @@ def test_clustered_layout_partitions_by_season(spark, scratch):
     assert pruned and "2024" in pruned[0]
 
 
+def test_a_large_feed_is_clustered_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_TOGETHER", 50)
+    spark.range(1_000).selectExpr("2024 as season", "cast(id as int) as week").write.parquet(f"{scratch}/landed")
+    tables.write_clustered(spark.read.parquet(f"{scratch}/landed"), f"{scratch}/clustered", ["week"])
+    files = spark.read.parquet(f"{scratch}/clustered").groupBy(F.input_file_name()).agg(F.count("*").alias("n"), (F.max("week") - F.min("week")).alias("span")).collect()
+    assert len(files) == 20 and sum(f["n"] for f in files) == 1_000
+    assert all(f["span"] == f["n"] - 1 for f in files)
+
+
 def test_loads_keep_every_season_and_bring_old_tables_up_to_date(spark, scratch):
     old = T.StructType([f for f in schemas.STORED_LINES.fields if f.name != "favorite_team"])
     StoredTable(spark, f"{scratch}/{tables.LINES_TABLE}", old, "season").create()
